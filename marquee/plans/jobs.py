@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import reports
+from marquee.operators import catalog, reports
 from marquee.sources.tables import load_tables
 
 
@@ -56,3 +56,45 @@ def revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return reports.payment_reconciliation(load_tables(spark, location))
+
+
+def filter_movies(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.filter_movies(load_tables(spark, location))
+
+
+def search_movies(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.search_movies(load_tables(spark, location))
+
+
+def movies_by_id(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.movies_by_id(load_tables(spark, location))
+
+
+def local_movies(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.local_movies(load_tables(spark, location))
+
+
+def international_movies(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.international_movies(load_tables(spark, location))
+
+
+def list_halls(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.list_halls(load_tables(spark, location))
+
+
+def seat_price_list(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.seat_price_list(load_tables(spark, location))
+
+
+def schedulable_movies(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.schedulable_movies(load_tables(spark, location))
+
+
+def home_shelves(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.home_shelves(load_tables(spark, location))
+
+
+def archive_movies(spark: SparkSession, location: str) -> DataFrame:
+    """Archive the ended movies; returns id, is_deleted and status of every movie."""
+    movies, _ = catalog.archive_movies(load_tables(spark, location))
+    return movies.select("id", "is_deleted", "status")
