@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import catalog, reports
+from marquee.operators import accounts, bookings, catalog, reports, tickets
 from marquee.sources.tables import load_tables
 
 
@@ -98,3 +98,47 @@ def archive_movies(spark: SparkSession, location: str) -> DataFrame:
     """Archive the ended movies; returns id, is_deleted and status of every movie."""
     movies, _ = catalog.archive_movies(load_tables(spark, location))
     return movies.select("id", "is_deleted", "status")
+
+
+def seat_labels(spark: SparkSession, location: str) -> DataFrame:
+    return bookings.seat_labels(load_tables(spark, location))
+
+
+def booking_details(spark: SparkSession, location: str) -> DataFrame:
+    return bookings.booking_details(load_tables(spark, location))
+
+
+def user_booking_history(spark: SparkSession, location: str) -> DataFrame:
+    return bookings.user_booking_history(load_tables(spark, location))
+
+
+def booking_register(spark: SparkSession, location: str) -> DataFrame:
+    return bookings.booking_register(load_tables(spark, location))
+
+
+def recent_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return bookings.recent_bookings(load_tables(spark, location))
+
+
+def ticket_manifest(spark: SparkSession, location: str) -> DataFrame:
+    return tickets.ticket_manifest(load_tables(spark, location))
+
+
+def ticket_lines(spark: SparkSession, location: str) -> DataFrame:
+    return tickets.ticket_lines(load_tables(spark, location))
+
+
+def user_directory(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.user_directory(load_tables(spark, location))
+
+
+def users_by_email(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.users_by_email(load_tables(spark, location))
+
+
+def audit_trail(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.audit_trail(load_tables(spark, location))
+
+
+def register_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.register_users(load_tables(spark, location))
