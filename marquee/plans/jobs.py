@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import accounts, bookings, catalog, reports, tickets
+from marquee.operators import accounts, bookings, catalog, reports, scheduling, tickets
 from marquee.sources.tables import load_tables
 
 
@@ -142,3 +142,44 @@ def audit_trail(spark: SparkSession, location: str) -> DataFrame:
 
 def register_users(spark: SparkSession, location: str) -> DataFrame:
     return accounts.register_users(load_tables(spark, location))
+
+
+def showtime_details(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.showtime_details(load_tables(spark, location))
+
+
+def showtimes_for_movie(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.showtimes_for_movie(load_tables(spark, location))
+
+
+def showtime_listing(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.showtime_listing(load_tables(spark, location))
+
+
+def showtimes_by_date(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.showtimes_by_date(load_tables(spark, location))
+
+
+def shows_per_day(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.shows_per_day(load_tables(spark, location))
+
+
+def showtime_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.showtime_conflicts(load_tables(spark, location))
+
+
+def admit_showtimes(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.admit_showtimes(load_tables(spark, location))
+
+
+def deactivate_showtimes(spark: SparkSession, location: str) -> DataFrame:
+    """Deactivate shows whose end is not after their start; id and is_active of every show."""
+    return scheduling.deactivate_showtimes(load_tables(spark, location)).select("id", "is_active")
+
+
+def expire_showtimes(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.expire_showtimes(load_tables(spark, location)).select("id", "is_active")
+
+
+def fill_schedule(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.fill_schedule(load_tables(spark, location)).drop("_slot")
