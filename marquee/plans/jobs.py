@@ -9,8 +9,11 @@ parameters, so callers with other inputs use them directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.operators import accounts, bookings, catalog, reports, scheduling, tickets
+from marquee.operators import accounts, bookings, catalog, inventory, reports, scheduling, tickets
+from marquee.session import work_dir
+from marquee.sources import requests
 from marquee.sources.tables import load_tables
 
 
@@ -183,3 +186,69 @@ def expire_showtimes(spark: SparkSession, location: str) -> DataFrame:
 
 def fill_schedule(spark: SparkSession, location: str) -> DataFrame:
     return scheduling.fill_schedule(load_tables(spark, location)).drop("_slot")
+
+
+def active_holds(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.active_holds(load_tables(spark, location))
+
+
+def hall_seat_layout(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.hall_seat_layout(load_tables(spark, location))
+
+
+def booked_seats(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.booked_seats(load_tables(spark, location))
+
+
+def double_sold_seats(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.double_sold_seats(load_tables(spark, location))
+
+
+def seat_map(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.seat_map(load_tables(spark, location))
+
+
+def seat_grid(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.seat_grid(load_tables(spark, location))
+
+
+def seat_status_counts(spark: SparkSession, location: str) -> DataFrame:
+    return inventory.seat_status_counts(load_tables(spark, location))
+
+
+def seat_map_export(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Write upcoming seat maps as JSON lines to a fresh folder under the
+    session's work folder (or ``folder``); returns the written records."""
+    records = inventory.seat_map_records(load_tables(spark, location))
+    target = work_dir(spark, "seat-maps", folder)
+    inventory.export_seat_maps(records, target)
+    return spark.read.text(target).select(
+        F.get_json_object("value", "$.showtime_id").cast("bigint").alias("showtime_id"),
+        F.col("value").alias("json"),
+    )
+
+
+def parse_requests(spark: SparkSession, location: str) -> DataFrame:
+    return requests.parse_requests(load_tables(spark, location).commands)
+
+
+def _parsed(spark: SparkSession, location: str):
+    t = load_tables(spark, location)
+    return t, requests.parse_requests(t.commands)
+
+
+def price_quotes(spark: SparkSession, location: str) -> DataFrame:
+    t, parsed = _parsed(spark, location)
+    return inventory.price_quotes(t, parsed.filter(F.col("kind") == "BOOK"))
+
+
+def check_hold_requests(spark: SparkSession, location: str) -> DataFrame:
+    t, parsed = _parsed(spark, location)
+    return inventory.check_hold_requests(t, parsed.filter((F.col("kind") == "HOLD") & F.col("valid")))
+
+
+def check_booking_requests(spark: SparkSession, location: str) -> DataFrame:
+    t, parsed = _parsed(spark, location)
+    return inventory.check_booking_requests(
+        t, parsed.filter((F.col("kind") == "BOOK") & F.col("valid"))
+    )
