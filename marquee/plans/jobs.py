@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import accounts, bookings, catalog, inventory, reports, scheduling, tickets
+from marquee.operators import (
+    accounts,
+    bookings,
+    catalog,
+    inventory,
+    reports,
+    reservations,
+    scheduling,
+    tickets,
+)
 from marquee.session import work_dir
 from marquee.sources import requests
 from marquee.sources.tables import load_tables
@@ -252,3 +261,53 @@ def check_booking_requests(spark: SparkSession, location: str) -> DataFrame:
     return inventory.check_booking_requests(
         t, parsed.filter((F.col("kind") == "BOOK") & F.col("valid"))
     )
+
+
+def purge_expired_holds(spark: SparkSession, location: str) -> DataFrame:
+    return reservations.purge_expired_holds(load_tables(spark, location)).select(
+        "id", "showtime_id", "seat_id", "session_id", "expires_at"
+    )
+
+
+def place_holds(spark: SparkSession, location: str) -> DataFrame:
+    t, parsed = _parsed(spark, location)
+    holds = parsed.filter((F.col("kind") == "HOLD") & F.col("valid"))
+    ok = inventory.check_hold_requests(t, holds).filter("accepted").select("command_id")
+    return reservations.place_holds(t, holds.join(ok, "command_id"))
+
+
+def _accepted_sales(spark: SparkSession, location: str):
+    t, parsed = _parsed(spark, location)
+    return t, parsed, reservations.accepted_by_check(t, parsed, None)
+
+
+def create_bookings(spark: SparkSession, location: str) -> DataFrame:
+    _, _, sales = _accepted_sales(spark, location)
+    return reservations.create_bookings(sales)
+
+
+def record_payments(spark: SparkSession, location: str) -> DataFrame:
+    _, _, sales = _accepted_sales(spark, location)
+    return reservations.record_payments(sales)
+
+
+def release_holds(spark: SparkSession, location: str) -> DataFrame:
+    t, _, sales = _accepted_sales(spark, location)
+    return reservations.release_holds(t, sales)
+
+
+def append_audit_events(spark: SparkSession, location: str) -> DataFrame:
+    """CREATED_BOOKING rows for the sales accepted by the independent check."""
+    _, _, sales = _accepted_sales(spark, location)
+    return reservations.audit_events(sales)
+
+
+def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
+    t, parsed = _parsed(spark, location)
+    return reservations.cancel_bookings(t, parsed).select("id", "booking_status", "payment_status")
+
+
+def resolve_reservations(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Decisions of the ordered request log (the fold is persisted under the work folder)."""
+    t = load_tables(spark, location)
+    return reservations.resolve_reservations(t, folder=folder).decisions

@@ -35,6 +35,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) ->
         .appName("marquee")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in {**SESSION_CONF, **extra}.items():
@@ -47,9 +48,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) ->
 def work_dir(spark: SparkSession, purpose: str, folder: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``folder`` if given, else
     under the session's ``spark.checkpoint.dir``."""
-    base = folder or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = folder or spark.sparkContext.getCheckpointDir() or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not base:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or pass a folder explicitly"

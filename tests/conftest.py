@@ -27,8 +27,7 @@ def data_root() -> str:
 def spark():
     session = local_session(cores=4, shuffle_partitions=4)
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(scratch)
     yield session
 
