@@ -31,7 +31,7 @@ from marquee.functions.exprs import (
     ts_lit,
 )
 from marquee.functions.ordering import with_global_position
-from marquee.operators.fold import FOLD_INPUT, FOLD_OUTPUT, resolve_fold
+from marquee.operators.fold import FOLD_INPUT, FOLD_OUTPUT, make_resolve_fold
 from marquee.operators.inventory import price_quotes
 from marquee.session import work_dir
 from marquee.sources.requests import parse_requests
@@ -281,7 +281,7 @@ def _static_checks(t: Tables, parsed: DataFrame) -> DataFrame:
         "decimal(20,2)"
     )
     return j.select(
-        "command_id", "ts", "kind", "showtime_id", "session_id",
+        "command_id", "ts", "kind", "showtime_id", "session_id", "booking_source",
         F.when(F.col("kind") == "HOLD", hold_reason).otherwise(book_reason).alias("static_reason"),
         F.coalesce(F.col("_seats.seat_id"), F.array().cast("array<bigint>")).alias("fold_seats"),
         F.coalesce(F.col("_seats.seat_number"), F.array().cast("array<string>")).alias("fold_labels"),
@@ -290,6 +290,121 @@ def _static_checks(t: Tables, parsed: DataFrame) -> DataFrame:
     )
 
 
+_NONE = {
+    "bigint": lambda: F.lit(None).cast("bigint"),
+    "string": lambda: F.lit(None).cast("string"),
+    "ts": lambda: F.lit(None).cast("timestamp_ntz"),
+    "labels": lambda: F.lit(None).cast("array<string>"),
+    "total": lambda: F.lit(None).cast("decimal(20,2)"),
+}
+
+
+def _fold_row(**cols) -> list[F.Column]:
+    """A fold input row: given columns, the rest null, in input order."""
+    defaults = {
+        "showtime_id": _NONE["bigint"], "phase": lambda: F.lit(1), "ts": _NONE["ts"],
+        "command_id": _NONE["bigint"], "kind": _NONE["string"],
+        "seat_ids": lambda: F.array().cast("array<bigint>"), "seat_numbers": _NONE["labels"],
+        "session_id": _NONE["string"], "expires_at": _NONE["ts"], "booking_id": _NONE["bigint"],
+        "total": _NONE["total"], "bad_show": lambda: F.lit(False),
+        "booking_source": _NONE["string"],
+    }
+    out = []
+    for f in FOLD_INPUT.fields:
+        c = cols[f.name] if f.name in cols else defaults[f.name]()
+        c = F.col(c) if isinstance(c, str) else c
+        out.append(c.cast(f.dataType).alias(f.name))
+    return out
+
+
+def state_rows(t: Tables, shows: DataFrame | None = None, phase: int = 0) -> DataFrame:
+    """Snapshot state as fold rows: live tickets, live bookings and holds,
+    optionally only for the shows in ``shows`` (a ``showtime_id`` column)."""
+    live = t.bookings.filter(is_live("booking_status")).select(
+        F.col("id").alias("booking_id"), "showtime_id", "created_at", "booking_source",
+        "total_amount_lkr",
+    )
+    holds = t.seat_holds
+    if shows is not None:
+        live = live.join(shows, "showtime_id", "left_semi")
+        holds = holds.join(shows, "showtime_id", "left_semi")
+    tickets = t.booking_seats.select("booking_id", "seat_id").join(
+        live.select("booking_id", "showtime_id"), "booking_id"
+    )
+    return (
+        tickets.select(*_fold_row(showtime_id="showtime_id", phase=F.lit(phase),
+                                  kind=F.lit("S_TICKET"), seat_ids=F.array("seat_id"),
+                                  booking_id="booking_id"))
+        .unionByName(live.select(*_fold_row(
+            showtime_id="showtime_id", phase=F.lit(phase), kind=F.lit("S_BOOKING"),
+            ts="created_at", booking_id="booking_id", total="total_amount_lkr",
+            booking_source="booking_source")))
+        .unionByName(holds.select(*_fold_row(
+            showtime_id="showtime_id", phase=F.lit(phase), kind=F.lit("S_HOLD"),
+            seat_ids=F.array("seat_id"), session_id="session_id", expires_at="expires_at")))
+    )
+
+
+def command_rows(
+    t: Tables, parsed: DataFrame, book_targets: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split requests into fold rows and decisions that need no fold.
+
+    Returns ``(rows, decided)``: ``rows`` are fold input rows for requests
+    whose outcome depends on earlier requests; ``decided`` are decisions of
+    requests settled by order-independent checks (parse verdict, no seats,
+    unknown or inactive show, seats outside the hall or of no tier) and of
+    cancellations naming no known booking.  A CANCEL is routed to the show
+    of the booking it names: an existing booking, a sale request in
+    ``parsed``, or one in ``book_targets`` (``booking_id``, ``showtime_id``).
+    """
+    static = _static_checks(t, parsed)
+    holdbook = static.filter(F.col("static_reason").isNull())
+    cancels = parsed.filter(F.col("kind") == "CANCEL").select("command_id", "ts", "booking_id")
+    targets = t.bookings.select(F.col("id").alias("booking_id"), "showtime_id").unionByName(
+        parsed.filter(F.col("kind") == "BOOK").select(
+            F.col("command_id").alias("booking_id"), "showtime_id"
+        )
+    )
+    if book_targets is not None:
+        targets = targets.unionByName(book_targets.select("booking_id", "showtime_id"))
+    routed = cancels.join(targets.filter(F.col("showtime_id").isNotNull()).distinct(), "booking_id")
+    rows = holdbook.select(*_fold_row(
+        showtime_id="showtime_id", ts="ts", command_id="command_id", kind="kind",
+        seat_ids="fold_seats", seat_numbers="fold_labels", session_id="session_id",
+        total="total", bad_show="bad_show", booking_source="booking_source",
+    )).unionByName(routed.select(*_fold_row(
+        showtime_id="showtime_id", ts="ts", command_id="command_id", kind=F.lit("CANCEL"),
+        booking_id="booking_id",
+    )))
+    none_s, none_ts, none_l = _NONE["string"](), _NONE["ts"](), _NONE["bigint"]()
+    rejected = static.filter(F.col("static_reason").isNotNull()).select(
+        "command_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
+        none_s.alias("conflict_seat"), none_ts.alias("expires_at"), none_l.alias("booking_id"),
+        F.lit(None).cast(MONEY).alias("total_amount_lkr"),
+    )
+    unrouted = cancels.join(routed.select("command_id"), "command_id", "left_anti").select(
+        "command_id", F.lit(True).alias("accepted"), none_s.alias("reason"),
+        none_s.alias("conflict_seat"), none_ts.alias("expires_at"), none_l.alias("booking_id"),
+        F.lit(None).cast(MONEY).alias("total_amount_lkr"),
+    )
+    return rows, rejected.unionByName(unrouted)
+
+
+def run_fold(rows: DataFrame, horizon=None) -> DataFrame:
+    """Fold the rows of every show in ``(ts, command_id)`` order.
+
+    Rows are hash-partitioned by show and sorted within partitions, so the
+    fold streams through each partition with the state of one show at a
+    time.  A show's requests are inherently sequential and stay in one task.
+    """
+    return (
+        rows.repartition("showtime_id")
+        .sortWithinPartitions("showtime_id", "phase", "ts", "command_id")
+        .mapInPandas(make_resolve_fold(horizon), FOLD_OUTPUT)
+    )
+
+
 @dataclass
 class Resolution:
     """Outcome of ``resolve_reservations``; every frame reads the persisted fold."""
@@ -297,6 +412,7 @@ class Resolution:
     decisions: DataFrame
     fold: DataFrame
     parsed: DataFrame
+    horizon: object = None
 
     def fold_records(self, rec: str) -> DataFrame:
         return self.fold.filter(F.col("rec") == rec)
@@ -307,89 +423,42 @@ def resolve_reservations(
 ) -> Resolution:
     """Decide the ordered request log against the snapshot (see module notes).
 
-    The fold input is partitioned by show and sorted by ``(ts, command_id)``;
-    its output is written to a fresh folder under ``folder`` (default: the
-    session's ``spark.checkpoint.dir``) and read back, which cuts lineage and
-    makes the derived tables share one set of decisions.
+    The fold output is written to a fresh folder under ``folder`` (default:
+    the session's checkpoint folder) and read back, which cuts lineage and
+    makes every derived table share one set of decisions.  Holds expiring
+    by the last request time are reported as lapsed.
     """
     spark = t.spark
     parsed = parsed if parsed is not None else parse_requests(t.commands)
-    static = _static_checks(t, parsed)
-
-    holdbook = static.filter(F.col("static_reason").isNull())
-    # A CANCEL is routed to the show of the booking it names: an existing
-    # booking's show or the show of the sale request whose id it names.
-    cancels = parsed.filter(F.col("kind") == "CANCEL").select("command_id", "ts", "booking_id")
-    targets = t.bookings.select(F.col("id").alias("booking_id"), "showtime_id").unionByName(
-        parsed.filter(F.col("kind") == "BOOK").select(
-            F.col("command_id").alias("booking_id"), "showtime_id"
-        )
-    )
-    routed_cancels = cancels.join(targets, "booking_id")
-    active_shows = holdbook.select("showtime_id").unionByName(
-        routed_cancels.select("showtime_id")
-    ).filter(F.col("showtime_id").isNotNull()).distinct()
-
-    none_l, none_s = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    none_ts, none_arr_s = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("array<string>")
-    none_total = F.lit(None).cast("decimal(20,2)")
-    tickets = (
-        t.booking_seats.select("booking_id", "seat_id")
-        .join(t.bookings.filter(is_live("booking_status")).select(
-            F.col("id").alias("booking_id"), "showtime_id"), "booking_id")
-        .join(active_shows, "showtime_id", "left_semi")
-        .select("showtime_id", F.lit(0).alias("phase"), none_ts.alias("ts"),
-                none_l.alias("command_id"), F.lit("S_TICKET").alias("kind"),
-                F.array("seat_id").alias("seat_ids"), none_arr_s.alias("seat_numbers"),
-                none_s.alias("session_id"), none_ts.alias("expires_at"), "booking_id",
-                none_total.alias("total"), F.lit(False).alias("bad_show"))
-    )
-    holds = (
-        t.seat_holds.join(active_shows, "showtime_id", "left_semi")
-        .select("showtime_id", F.lit(0).alias("phase"), none_ts.alias("ts"),
-                none_l.alias("command_id"), F.lit("S_HOLD").alias("kind"),
-                F.array("seat_id").alias("seat_ids"), none_arr_s.alias("seat_numbers"),
-                "session_id", "expires_at", none_l.alias("booking_id"),
-                none_total.alias("total"), F.lit(False).alias("bad_show"))
-    )
-    commands = holdbook.select(
-        "showtime_id", F.lit(1).alias("phase"), "ts", "command_id", "kind",
-        F.col("fold_seats").alias("seat_ids"), F.col("fold_labels").alias("seat_numbers"),
-        "session_id", none_ts.alias("expires_at"), none_l.alias("booking_id"), "total",
-        "bad_show",
-    ).unionByName(
-        routed_cancels.select(
-            "showtime_id", F.lit(1).alias("phase"), "ts", "command_id",
-            F.lit("CANCEL").alias("kind"), F.array().cast("array<bigint>").alias("seat_ids"),
-            none_arr_s.alias("seat_numbers"), none_s.alias("session_id"),
-            none_ts.alias("expires_at"), "booking_id", none_total.alias("total"),
-            F.lit(False).alias("bad_show"),
-        )
-    )
-    fold_in = tickets.unionByName(holds).unionByName(commands).select(*FOLD_INPUT.fieldNames())
-    folded = (
-        fold_in.repartition("showtime_id")
-        .sortWithinPartitions("showtime_id", "phase", "ts", "command_id")
-        .mapInPandas(resolve_fold, FOLD_OUTPUT)
-    )
+    rows, decided = command_rows(t, parsed)
+    shows = rows.select("showtime_id").distinct()
+    horizon = parsed.agg(F.max("ts")).first()[0]
+    folded = run_fold(state_rows(t, shows).unionByName(rows), horizon)
     target = work_dir(spark, "reservation-fold", folder)
     folded.write.mode("overwrite").parquet(target)
     fold = spark.read.parquet(target)
+    decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS).unionByName(decided)
+    return Resolution(decisions=decisions, fold=fold, parsed=parsed, horizon=horizon)
 
-    decided = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS)
-    rejected = static.filter(F.col("static_reason").isNotNull()).select(
-        "command_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
-        none_s.alias("conflict_seat"), none_ts.alias("expires_at"), none_l.alias("booking_id"),
-        F.lit(None).cast(MONEY).alias("total_amount_lkr"),
+
+def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
+    """Holds that lapse without a refresh or a sale ending them, up to the
+    last request time; snapshot holds only if they lapse after ``as_of``."""
+    when = ts_lit(as_datetime(as_of))
+    folded = r.fold_records("L").select(
+        "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"
     )
-    unrouted_cancels = cancels.join(routed_cancels.select("command_id"), "command_id", "left_anti")
-    cancel_ok = unrouted_cancels.select(
-        "command_id", F.lit(True).alias("accepted"), none_s.alias("reason"),
-        none_s.alias("conflict_seat"), none_ts.alias("expires_at"), none_l.alias("booking_id"),
-        F.lit(None).cast(MONEY).alias("total_amount_lkr"),
+    touched = r.fold.select("showtime_id").distinct()
+    untouched = t.seat_holds.join(touched, "showtime_id", "left_anti").select(
+        "showtime_id", "seat_id", "session_id", "expires_at", F.lit(True).alias("from_snapshot")
+    )
+    horizon = ts_lit(r.horizon) if r.horizon is not None else F.lit(None).cast("timestamp_ntz")
+    return (
+        folded.unionByName(untouched)
+        .filter((F.col("expires_at") <= horizon)
+                & (~F.col("from_snapshot") | (F.col("expires_at") > when)))
+        .select("showtime_id", "seat_id", "session_id", "expires_at")
     )
-    decisions = decided.unionByName(rejected).unionByName(cancel_ok)
-    return Resolution(decisions=decisions, fold=fold, parsed=parsed)
 
 
 def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:

@@ -419,21 +419,21 @@ WHERE s.is_active
 
 SHOWTIMES_FOR_MOVIE_SQL = """
 SELECT s.id AS showtime_id, s.movie_id, s.hall_id, h.name AS hall_name, s.show_date,
-       CASE WHEN length(s.start_time) = 5 THEN s.start_time || ':00' ELSE s.start_time END AS st,
+       CASE WHEN length(s.start_time) = 5 THEN s.start_time || ':00' ELSE s.start_time END AS start_time,
        CASE WHEN length(s.end_time) = 5 THEN s.end_time || ':00' ELSE s.end_time END AS end_time
 FROM showtimes s JOIN halls h ON h.id = s.hall_id
 WHERE s.is_active AND s.show_date >= DATE '2026-12-15'
-ORDER BY s.show_date, st, s.id
+ORDER BY s.show_date, start_time, s.id
 """
 
 SHOWTIME_LISTING_SQL = """
 SELECT s.id AS showtime_id, s.movie_id, m.title, s.hall_id, h.name AS hall_name, s.show_date,
-       CASE WHEN length(s.start_time) = 5 THEN s.start_time || ':00' ELSE s.start_time END AS st,
+       CASE WHEN length(s.start_time) = 5 THEN s.start_time || ':00' ELSE s.start_time END AS start_time,
        CASE WHEN length(s.end_time) = 5 THEN s.end_time || ':00' ELSE s.end_time END AS end_time
 FROM showtimes s JOIN movies m ON m.id = s.movie_id JOIN halls h ON h.id = s.hall_id
 WHERE s.is_active AND m.is_deleted = false AND m.status = 'NOW SHOWING'
   AND s.show_date >= DATE '2026-12-15'
-ORDER BY s.show_date, st, s.id
+ORDER BY s.show_date, start_time, s.id
 """
 
 SHOWS_PER_DAY_SQL = """

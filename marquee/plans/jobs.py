@@ -19,6 +19,7 @@ from marquee.operators import (
     reports,
     reservations,
     scheduling,
+    seeding,
     tickets,
 )
 from marquee.session import work_dir
@@ -311,3 +312,8 @@ def resolve_reservations(spark: SparkSession, location: str, folder: str | None
     """Decisions of the ordered request log (the fold is persisted under the work folder)."""
     t = load_tables(spark, location)
     return reservations.resolve_reservations(t, folder=folder).decisions
+
+
+def generate_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Seat grid of every hall's row and column counts, all in tier 1."""
+    return seeding.generate_seats(load_tables(spark, location).halls)

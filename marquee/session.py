@@ -7,6 +7,7 @@ state and written snapshots come from the session's ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) ->
 
 def work_dir(spark: SparkSession, purpose: str, folder: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``folder`` if given, else
-    under the session's ``spark.checkpoint.dir``."""
+    under the session's checkpoint folder (``spark.checkpoint.dir``).  Only a
+    local-mode session without one falls back to a new temporary folder."""
     base = folder or spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A local session has no cluster: its executors share this machine's disk.
+        base = tempfile.mkdtemp(prefix="marquee-")
     if not base:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or pass a folder explicitly"
