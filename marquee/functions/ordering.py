@@ -54,3 +54,53 @@ def with_global_position(
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def with_prefix_max(
+    df: DataFrame, order: Sequence[Column], value: str, name: str = "prefix_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows strictly earlier in the
+    total order ``order`` (null for the first row).
+
+    Same plan as ``with_global_position``: running maxima inside
+    range partitions plus the maximum of all earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    vtype = df.schema[value].dataType
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_before", vtype, True)])
+
+    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            pdf = pdf.copy()
+            vals = pdf[value]
+            run = vals.cummax()
+            if best is not None:
+                run = run.where(run >= best, best)
+            before = run.shift(1)
+            if len(pdf):
+                before.iloc[0] = best
+                best = run.iloc[-1]
+            pdf["_before"] = before
+            yield pdf
+
+    local = ranged.mapInPandas(running, out_schema)
+    tops = local.groupBy("_pid").agg(F.max(value).alias("_top"))
+    offsets = tops.select(
+        "_pid",
+        F.max("_top").over(
+            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_earlier"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.greatest("_before", "_earlier"))
+        .drop("_pid", "_before", "_earlier")
+    )

@@ -307,7 +307,7 @@ def _fold_row(**cols) -> list[F.Column]:
         "seat_ids": lambda: F.array().cast("array<bigint>"), "seat_numbers": _NONE["labels"],
         "session_id": _NONE["string"], "expires_at": _NONE["ts"], "booking_id": _NONE["bigint"],
         "total": _NONE["total"], "bad_show": lambda: F.lit(False),
-        "booking_source": _NONE["string"],
+        "booking_source": _NONE["string"], "show_end": _NONE["ts"],
     }
     out = []
     for f in FOLD_INPUT.fields:
@@ -317,9 +317,13 @@ def _fold_row(**cols) -> list[F.Column]:
     return out
 
 
-def state_rows(t: Tables, shows: DataFrame | None = None, phase: int = 0) -> DataFrame:
+def state_rows(
+    t: Tables, shows: DataFrame | None = None, phase: int = 0, as_of=None
+) -> DataFrame:
     """Snapshot state as fold rows: live tickets, live bookings and holds,
-    optionally only for the shows in ``shows`` (a ``showtime_id`` column)."""
+    optionally only for the shows in ``shows`` (a ``showtime_id`` column).
+    State rows carry the snapshot time as their event time."""
+    snap = ts_lit(as_datetime(as_of))
     live = t.bookings.filter(is_live("booking_status")).select(
         F.col("id").alias("booking_id"), "showtime_id", "created_at", "booking_source",
         "total_amount_lkr",
@@ -332,15 +336,15 @@ def state_rows(t: Tables, shows: DataFrame | None = None, phase: int = 0) -> Dat
         live.select("booking_id", "showtime_id"), "booking_id"
     )
     return (
-        tickets.select(*_fold_row(showtime_id="showtime_id", phase=F.lit(phase),
+        tickets.select(*_fold_row(showtime_id="showtime_id", phase=F.lit(phase), ts=snap,
                                   kind=F.lit("S_TICKET"), seat_ids=F.array("seat_id"),
                                   booking_id="booking_id"))
         .unionByName(live.select(*_fold_row(
-            showtime_id="showtime_id", phase=F.lit(phase), kind=F.lit("S_BOOKING"),
-            ts="created_at", booking_id="booking_id", total="total_amount_lkr",
+            showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_BOOKING"),
+            expires_at="created_at", booking_id="booking_id", total="total_amount_lkr",
             booking_source="booking_source")))
         .unionByName(holds.select(*_fold_row(
-            showtime_id="showtime_id", phase=F.lit(phase), kind=F.lit("S_HOLD"),
+            showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_HOLD"),
             seat_ids=F.array("seat_id"), session_id="session_id", expires_at="expires_at")))
     )
 

@@ -27,8 +27,11 @@ COMMAND_COLUMNS = (
 )
 
 
-def typed_commands(raw: DataFrame, walk_in_email: str = WALK_IN_EMAIL) -> DataFrame:
-    """Per-row parsing: seat list, trimmed contacts, channel defaults, verdict."""
+def typed_commands(
+    raw: DataFrame, walk_in_email: str = WALK_IN_EMAIL, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per-row parsing: seat list, trimmed contacts, channel defaults, verdict.
+    Columns named in ``keep`` are carried through unchanged."""
     book = F.col("kind") == "BOOK"
     online = book & F.coalesce(F.col("booking_source") == "ONLINE", F.lit(False))
     counter = book & ~online
@@ -58,6 +61,7 @@ def typed_commands(raw: DataFrame, walk_in_email: str = WALK_IN_EMAIL) -> DataFr
         "booking_id",
         (~no_contact).alias("valid"),
         F.when(no_contact, F.lit("MISSING_CONTACT")).alias("reason"),
+        *keep,
     )
 
 
