@@ -33,10 +33,24 @@ def check_constraints(t: Tables, tables=CHECKED_TABLES) -> DataFrame:
     parts: list[DataFrame] = []
     for name in tables:
         df = t[name]
-        for c in REQUIRED.get(name, ()):
-            parts.append(_breach(df.filter(F.col(c).isNull()), name, "NOT_NULL", c))
-        for c, limit in MAX_LENGTH.get(name, {}).items():
-            parts.append(_breach(df.filter(F.char_length(c) > limit), name, "TOO_LONG", c))
+        # NOT_NULL and TOO_LONG breaches of a table come from one scan: each
+        # row yields an array of the rules it breaks, exploded into rows.
+        checks = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("NOT_NULL").alias("rule"),
+                                               F.lit(c).alias("column_name")))
+            for c in REQUIRED.get(name, ())
+        ] + [
+            F.when(F.char_length(c) > limit, F.struct(F.lit("TOO_LONG").alias("rule"),
+                                                      F.lit(c).alias("column_name")))
+            for c, limit in MAX_LENGTH.get(name, {}).items()
+        ]
+        if checks:
+            parts.append(
+                df.select("id", F.explode(F.array_compact(F.array(*checks))).alias("b")).select(
+                    F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                    F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"),
+                )
+            )
         for key in [("id",), *UNIQUE_KEYS.get(name, [])]:
             cols = list(key)
             cond = F.col(cols[0]).isNotNull()
@@ -47,7 +61,7 @@ def check_constraints(t: Tables, tables=CHECKED_TABLES) -> DataFrame:
             parts.append(_breach(present.join(dups, cols, "left_semi"), name, "DUPLICATE",
                                  "+".join(cols)))
     for child, column, parent in FOREIGN_KEYS:
-        if child not in tables:
+        if child not in tables or parent not in t:
             continue
         ids = t[parent].select(F.col("id").alias(column)).filter(F.col(column).isNotNull())
         orphans = t[child].filter(F.col(column).isNotNull()).join(ids, column, "left_anti")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -320,9 +321,11 @@ def _fold_row(**cols) -> list[F.Column]:
 def state_rows(
     t: Tables, shows: DataFrame | None = None, phase: int = 0, as_of=None
 ) -> DataFrame:
-    """Snapshot state as fold rows: live tickets, live bookings and holds,
+    """Snapshot state as fold rows: one row per live booking (with the seats
+    of its tickets, aggregated per booking first) and one per hold,
     optionally only for the shows in ``shows`` (a ``showtime_id`` column).
-    State rows carry the snapshot time as their event time."""
+    State rows carry the snapshot time as their event time; a booking's
+    purchase time rides in ``expires_at``."""
     snap = ts_lit(as_datetime(as_of))
     live = t.bookings.filter(is_live("booking_status")).select(
         F.col("id").alias("booking_id"), "showtime_id", "created_at", "booking_source",
@@ -332,21 +335,16 @@ def state_rows(
     if shows is not None:
         live = live.join(shows, "showtime_id", "left_semi")
         holds = holds.join(shows, "showtime_id", "left_semi")
-    tickets = t.booking_seats.select("booking_id", "seat_id").join(
-        live.select("booking_id", "showtime_id"), "booking_id"
-    )
-    return (
-        tickets.select(*_fold_row(showtime_id="showtime_id", phase=F.lit(phase), ts=snap,
-                                  kind=F.lit("S_TICKET"), seat_ids=F.array("seat_id"),
-                                  booking_id="booking_id"))
-        .unionByName(live.select(*_fold_row(
-            showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_BOOKING"),
-            expires_at="created_at", booking_id="booking_id", total="total_amount_lkr",
-            booking_source="booking_source")))
-        .unionByName(holds.select(*_fold_row(
-            showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_HOLD"),
-            seat_ids=F.array("seat_id"), session_id="session_id", expires_at="expires_at")))
-    )
+    seats = t.booking_seats.groupBy("booking_id").agg(F.collect_list("seat_id").alias("_seats"))
+    sales = live.join(seats, "booking_id", "left")
+    return sales.select(*_fold_row(
+        showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_BOOKING"),
+        seat_ids=F.coalesce("_seats", F.array().cast("array<bigint>")),
+        expires_at="created_at", booking_id="booking_id", total="total_amount_lkr",
+        booking_source="booking_source",
+    )).unionByName(holds.select(*_fold_row(
+        showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_HOLD"),
+        seat_ids=F.array("seat_id"), session_id="session_id", expires_at="expires_at")))
 
 
 def command_rows(
@@ -416,7 +414,6 @@ class Resolution:
     decisions: DataFrame
     fold: DataFrame
     parsed: DataFrame
-    horizon: object = None
 
     def fold_records(self, rec: str) -> DataFrame:
         return self.fold.filter(F.col("rec") == rec)
@@ -434,15 +431,20 @@ def resolve_reservations(
     """
     spark = t.spark
     parsed = parsed if parsed is not None else parse_requests(t.commands)
+    # The parsed log feeds several branches (checks, routing, decisions);
+    # persisting it once avoids re-reading and re-de-duplicating the log.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rows, decided = command_rows(t, parsed)
     shows = rows.select("showtime_id").distinct()
-    horizon = parsed.agg(F.max("ts")).first()[0]
-    folded = run_fold(state_rows(t, shows).unionByName(rows), horizon)
+    folded = run_fold(state_rows(t, shows).unionByName(rows))
     target = work_dir(spark, "reservation-fold", folder)
-    folded.write.mode("overwrite").parquet(target)
+    folded.unionByName(decided.select(
+        F.lit("D").alias("rec"), *[F.col(c) for c in DECISION_COLUMNS]
+    ), allowMissingColumns=True).write.mode("overwrite").parquet(target)
     fold = spark.read.parquet(target)
-    decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS).unionByName(decided)
-    return Resolution(decisions=decisions, fold=fold, parsed=parsed, horizon=horizon)
+    parsed.unpersist()
+    decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS)
+    return Resolution(decisions=decisions, fold=fold, parsed=parsed)
 
 
 def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
@@ -456,10 +458,17 @@ def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
     untouched = t.seat_holds.join(touched, "showtime_id", "left_anti").select(
         "showtime_id", "seat_id", "session_id", "expires_at", F.lit(True).alias("from_snapshot")
     )
-    horizon = ts_lit(r.horizon) if r.horizon is not None else F.lit(None).cast("timestamp_ntz")
+    # Lapses are reported up to the last request time, the latest decision.
+    horizon = r.fold.filter(F.col("rec") == "D").agg(
+        F.max("ts").alias("_horizon"), F.lit(1).alias("_k"))
+    remaining = r.fold_records("H").select(
+        "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"
+    )
     return (
-        folded.unionByName(untouched)
-        .filter((F.col("expires_at") <= horizon)
+        folded.unionByName(remaining).unionByName(untouched)
+        .withColumn("_k", F.lit(1))
+        .join(F.broadcast(horizon), "_k")
+        .filter((F.col("expires_at") <= F.col("_horizon"))
                 & (~F.col("from_snapshot") | (F.col("expires_at") > when)))
         .select("showtime_id", "seat_id", "session_id", "expires_at")
     )
