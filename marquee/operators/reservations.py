@@ -57,31 +57,44 @@ def purge_expired_holds(t: Tables, as_of=None) -> DataFrame:
 
 
 def place_holds(t: Tables, accepted: DataFrame) -> DataFrame:
-    """New holds after upserting accepted hold requests.
+    """New ``seat_holds`` after upserting accepted hold requests.
 
     Each request holds its distinct seats until ``ts`` + 5 minutes (whole
     seconds).  Per (show, seat) the latest request by ``(ts, command_id)``
     wins over older requests and over the existing hold; the session's other
-    holds keep their expiry.
+    holds keep their expiry.  A replaced hold keeps its id; a new one gets
+    an id after the largest existing id and ``created_at`` = its request time.
     """
     new = accepted.select(
         "showtime_id", F.explode(F.array_distinct("seat_ids")).alias("seat_id"), "session_id",
-        hold_expiry(F.col("ts")).alias("expires_at"),
+        hold_expiry(F.col("ts")).alias("expires_at"), F.col("ts").alias("created_at"),
         F.lit(1).alias("_src"), F.col("ts").alias("_ts"), F.col("command_id").alias("_cid"),
     )
     old = t.seat_holds.select(
-        "showtime_id", "seat_id", "session_id", "expires_at", F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp_ntz").alias("_ts"), F.lit(None).cast("bigint").alias("_cid"),
+        "showtime_id", "seat_id", "session_id", "expires_at", "created_at",
+        F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("_ts"),
+        F.lit(None).cast("bigint").alias("_cid"),
     )
     w = Window.partitionBy("showtime_id", "seat_id").orderBy(
         F.col("_src").desc(), F.col("_ts").desc(), F.col("_cid").desc()
     )
-    return (
+    kept = (
         new.unionByName(old)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
-        .select("showtime_id", "seat_id", "session_id", "expires_at")
+        .drop("_rn", "_src", "_ts", "_cid")
     )
+    ids = t.seat_holds.select("id", "showtime_id", "seat_id")
+    with_ids = kept.join(ids, ["showtime_id", "seat_id"], "left")
+    fresh = with_ids.filter(F.col("id").isNull()).drop("id")
+    top = t.seat_holds.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
+    numbered = with_global_position(
+        fresh, [F.col("showtime_id").asc(), F.col("seat_id").asc()], "_n"
+    ).withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").withColumn(
+        "id", F.col("_top") + F.col("_n"))
+    cols = ["id", "showtime_id", "seat_id", "session_id", "expires_at", "created_at"]
+    return with_ids.filter(F.col("id").isNotNull()).select(*cols).unionByName(
+        numbered.select(*cols))
 
 
 def booking_ref(prefix: str, ts_col, id_col) -> F.Column:
@@ -144,6 +157,19 @@ def record_payments(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
     )
 
 
+def append_payments(t: Tables, new: DataFrame) -> DataFrame:
+    """New ``payments``: existing rows plus ``new`` payments, whose ids follow
+    the largest existing id in booking order."""
+    top = t.payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
+    numbered = with_global_position(new, [F.col("booking_id").asc()], "_n")
+    return t.payments.unionByName(
+        numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
+            (F.col("_top") + F.col("_n")).alias("id"), "booking_id", "payment_method",
+            "transaction_ref", "amount_lkr", "payment_status", "paid_at",
+        )
+    )
+
+
 def release_holds(t: Tables, accepted: DataFrame) -> DataFrame:
     """Holds left after accepted sales end the buyer session's holds on the
     show and anyone's holds on the sold seats."""
@@ -497,23 +523,25 @@ def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:
         new_bookings.withColumnRenamed("booking_id", "id").select(*t.bookings.columns)
     )
     tickets = t.booking_seats.unionByName(create_tickets(t, sales))
-    pays = record_payments(sales, prefix)
-    top_pay = t.payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    pays = pays.withColumn("_k", F.lit(1)).join(
-        F.broadcast(top_pay.withColumn("_k", F.lit(1))), "_k"
-    )
-    payments = t.payments.unionByName(
-        pays.select((F.col("_top") + F.col("booking_id")).alias("id"), "booking_id",
-                    "payment_method", "transaction_ref", "amount_lkr", "payment_status",
-                    "paid_at")
-    )
+    payments = append_payments(t, record_payments(sales, prefix))
     touched = r.fold_records("H").select("showtime_id").distinct()
-    kept = t.seat_holds.join(touched, "showtime_id", "left_anti").select(
-        "showtime_id", "seat_id", "session_id", "expires_at"
-    )
-    holds = kept.unionByName(
-        r.fold_records("H").select("showtime_id", "seat_id", "session_id", "expires_at")
+    untouched = t.seat_holds.join(touched, "showtime_id", "left_anti")
+    final = r.fold_records("H").select(
+        "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"
     )
+    old = t.seat_holds.select("showtime_id", "seat_id", "id", "created_at")
+    kept = final.filter("from_snapshot").join(old, ["showtime_id", "seat_id"])
+    # A hold placed by a request starts at its expiry minus the hold lifetime.
+    fresh = final.filter(~F.col("from_snapshot")).withColumn(
+        "created_at", F.col("expires_at") - F.expr(f"INTERVAL {HOLD_SECONDS} SECONDS"))
+    top = t.seat_holds.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
+    fresh = with_global_position(
+        fresh, [F.col("showtime_id").asc(), F.col("seat_id").asc()], "_n"
+    ).withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").withColumn(
+        "id", F.col("_top") + F.col("_n"))
+    cols = ["id", "showtime_id", "seat_id", "session_id", "expires_at", "created_at"]
+    holds = untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(
+        fresh.select(*cols))
     audit = append_audit_events(t, audit_events(sales, prefix))
     return t.replace(bookings=bookings, booking_seats=tickets, payments=payments,
                      seat_holds=holds, audit_logs=audit)

@@ -24,6 +24,7 @@ from marquee.operators import (
 )
 from marquee.session import work_dir
 from marquee.sources import requests
+from marquee.sources.snapshot import write_changed
 from marquee.sources.tables import load_tables
 
 
@@ -108,9 +109,12 @@ def home_shelves(spark: SparkSession, location: str) -> DataFrame:
 
 
 def archive_movies(spark: SparkSession, location: str) -> DataFrame:
-    """Archive the ended movies; returns id, is_deleted and status of every movie."""
-    movies, _ = catalog.archive_movies(load_tables(spark, location))
-    return movies.select("id", "is_deleted", "status")
+    """Archive the ended movies and deactivate their shows, writing new
+    ``movies`` and ``showtimes``; returns id, is_deleted and status of every movie."""
+    t = load_tables(spark, location)
+    movies, shows = catalog.archive_movies(t)
+    t2 = write_changed(t, work_dir(spark, "archive"), movies=movies, showtimes=shows)
+    return t2.movies.select("id", "is_deleted", "status")
 
 
 def seat_labels(spark: SparkSession, location: str) -> DataFrame:
@@ -154,7 +158,14 @@ def audit_trail(spark: SparkSession, location: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.register_users(load_tables(spark, location))
+    """Verdicts on guest sign-ups; accepted accounts are appended to a new ``users``."""
+    t = load_tables(spark, location)
+    target = work_dir(spark, "register-users")
+    verdicts = accounts.register_users(t)
+    verdicts.write.mode("overwrite").parquet(f"{target}/verdicts")
+    verdicts = spark.read.parquet(f"{target}/verdicts")
+    write_changed(t, target, users=t.users.unionByName(accounts.new_accounts(t, verdicts)))
+    return verdicts
 
 
 def showtime_details(spark: SparkSession, location: str) -> DataFrame:
@@ -186,12 +197,19 @@ def admit_showtimes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def deactivate_showtimes(spark: SparkSession, location: str) -> DataFrame:
-    """Deactivate shows whose end is not after their start; id and is_active of every show."""
-    return scheduling.deactivate_showtimes(load_tables(spark, location)).select("id", "is_active")
+    """Deactivate shows whose end is not after their start, writing a new
+    ``showtimes``; returns id and is_active of every show."""
+    t = load_tables(spark, location)
+    t2 = write_changed(t, work_dir(spark, "deactivate"),
+                       showtimes=scheduling.deactivate_showtimes(t))
+    return t2.showtimes.select("id", "is_active")
 
 
 def expire_showtimes(spark: SparkSession, location: str) -> DataFrame:
-    return scheduling.expire_showtimes(load_tables(spark, location)).select("id", "is_active")
+    """Deactivate shows dated before today, writing a new ``showtimes``."""
+    t = load_tables(spark, location)
+    t2 = write_changed(t, work_dir(spark, "expire"), showtimes=scheduling.expire_showtimes(t))
+    return t2.showtimes.select("id", "is_active")
 
 
 def fill_schedule(spark: SparkSession, location: str) -> DataFrame:
@@ -265,53 +283,90 @@ def check_booking_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def purge_expired_holds(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.purge_expired_holds(load_tables(spark, location)).select(
-        "id", "showtime_id", "seat_id", "session_id", "expires_at"
-    )
+    """Drop expired holds, writing a new ``seat_holds``."""
+    t = load_tables(spark, location)
+    t2 = write_changed(t, work_dir(spark, "purge"),
+                       seat_holds=reservations.purge_expired_holds(t))
+    return t2.seat_holds.select("id", "showtime_id", "seat_id", "session_id", "expires_at")
 
 
 def place_holds(spark: SparkSession, location: str) -> DataFrame:
+    """Upsert the holds of accepted hold requests, writing a new ``seat_holds``."""
     t, parsed = _parsed(spark, location)
     holds = parsed.filter((F.col("kind") == "HOLD") & F.col("valid"))
     ok = inventory.check_hold_requests(t, holds).filter("accepted").select("command_id")
-    return reservations.place_holds(t, holds.join(ok, "command_id"))
+    new = reservations.place_holds(t, holds.join(ok, "command_id"))
+    t2 = write_changed(t, work_dir(spark, "place-holds"), seat_holds=new)
+    return t2.seat_holds.select("showtime_id", "seat_id", "session_id", "expires_at")
 
 
 def _accepted_sales(spark: SparkSession, location: str):
+    """Sales accepted by the independent check, persisted once so that
+    bookings, tickets, payments and audit rows derive from one decision set."""
     t, parsed = _parsed(spark, location)
-    return t, parsed, reservations.accepted_by_check(t, parsed, None)
+    target = work_dir(spark, "accepted-sales")
+    reservations.accepted_by_check(t, parsed, None).write.mode("overwrite").parquet(target)
+    return t, parsed, spark.read.parquet(target), target
 
 
 def create_bookings(spark: SparkSession, location: str) -> DataFrame:
-    _, _, sales = _accepted_sales(spark, location)
-    return reservations.create_bookings(sales)
+    """New bookings and tickets of accepted sales, appended into a new snapshot."""
+    t, _, sales, target = _accepted_sales(spark, location)
+    new = reservations.create_bookings(sales)
+    write_changed(
+        t, target + "-tables",
+        bookings=t.bookings.unionByName(new.withColumnRenamed("booking_id", "id"),
+                                        allowMissingColumns=True),
+        booking_seats=t.booking_seats.unionByName(reservations.create_tickets(t, sales)),
+    )
+    return new
 
 
 def record_payments(spark: SparkSession, location: str) -> DataFrame:
-    _, _, sales = _accepted_sales(spark, location)
-    return reservations.record_payments(sales)
+    """Payments of the accepted sales, appended into a new ``payments``."""
+    t, _, sales, target = _accepted_sales(spark, location)
+    new = reservations.record_payments(sales)
+    write_changed(t, target + "-tables", payments=reservations.append_payments(t, new))
+    return new
 
 
 def release_holds(spark: SparkSession, location: str) -> DataFrame:
-    t, _, sales = _accepted_sales(spark, location)
-    return reservations.release_holds(t, sales)
+    """Holds left after the accepted sales, written as a new ``seat_holds``."""
+    t, _, sales, target = _accepted_sales(spark, location)
+    kept = t.seat_holds.join(reservations.release_holds(t, sales).select("id"), "id", "left_semi")
+    t2 = write_changed(t, target + "-tables", seat_holds=kept)
+    return t2.seat_holds.select("id", "showtime_id", "seat_id", "session_id", "expires_at")
 
 
 def append_audit_events(spark: SparkSession, location: str) -> DataFrame:
-    """CREATED_BOOKING rows for the sales accepted by the independent check."""
-    _, _, sales = _accepted_sales(spark, location)
-    return reservations.audit_events(sales)
+    """CREATED_BOOKING rows for the accepted sales, appended into a new ``audit_logs``."""
+    t, _, sales, target = _accepted_sales(spark, location)
+    events = reservations.audit_events(sales)
+    write_changed(t, target + "-tables",
+                  audit_logs=reservations.append_audit_events(t, events))
+    return events
 
 
 def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Cancel the bookings named by CANCEL requests, writing a new ``bookings``."""
     t, parsed = _parsed(spark, location)
-    return reservations.cancel_bookings(t, parsed).select("id", "booking_status", "payment_status")
+    t2 = write_changed(t, work_dir(spark, "cancel"),
+                       bookings=reservations.cancel_bookings(t, parsed))
+    return t2.bookings.select("id", "booking_status", "payment_status")
 
 
 def resolve_reservations(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Decisions of the ordered request log (the fold is persisted under the work folder)."""
+    """Decide the ordered request log; the fold is persisted once and the new
+    bookings, tickets, payments, holds and audit rows are written to a new
+    snapshot beside it.  Returns the decisions."""
     t = load_tables(spark, location)
-    return reservations.resolve_reservations(t, folder=folder).decisions
+    r = reservations.resolve_reservations(t, folder=folder)
+    new = reservations.apply_resolution(t, r)
+    write_changed(
+        t, work_dir(spark, "reservation-snapshot", folder),
+        **{n: new[n] for n in ("bookings", "booking_seats", "payments", "seat_holds", "audit_logs")},
+    )
+    return r.decisions
 
 
 def generate_seats(spark: SparkSession, location: str) -> DataFrame:

@@ -77,3 +77,19 @@ def write_tables(t: Tables, target: str, names=None) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def write_changed(t: Tables, target: str, **frames: DataFrame) -> Tables:
+    """Write the changed tables of a new snapshot to ``target`` and return the
+    bundle in which they are read back from there (unchanged tables still
+    come from the original location).  Overwrite semantics make a rerun
+    into the same target replace, never append."""
+    if t.location and (_inside(target, t.location) or _inside(t.location, target)):
+        raise ValueError("the snapshot target must not overlap the input location")
+    spark = t.spark
+    read_back = {}
+    for name, df in frames.items():
+        path = f"{target.rstrip('/')}/{name}.parquet"
+        df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        read_back[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return t.replace(**read_back)
