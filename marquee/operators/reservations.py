@@ -461,6 +461,7 @@ def resolve_reservations(
     # persisting it once avoids re-reading and re-de-duplicating the log.
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rows, decided = command_rows(t, parsed)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     shows = rows.select("showtime_id").distinct()
     folded = run_fold(state_rows(t, shows).unionByName(rows))
     target = work_dir(spark, "reservation-fold", folder)
@@ -468,6 +469,7 @@ def resolve_reservations(
         F.lit("D").alias("rec"), *[F.col(c) for c in DECISION_COLUMNS]
     ), allowMissingColumns=True).write.mode("overwrite").parquet(target)
     fold = spark.read.parquet(target)
+    rows.unpersist()
     parsed.unpersist()
     decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS)
     return Resolution(decisions=decisions, fold=fold, parsed=parsed)

@@ -68,8 +68,9 @@ def typed_commands(
 def parse_requests(commands: DataFrame, walk_in_email: str = WALK_IN_EMAIL) -> DataFrame:
     """Typed commands, one per ``command_id`` (repeated deliveries count once).
 
-    Repeated deliveries are identical rows, so keeping any one row per
-    ``command_id`` is exact; the de-duplication is a hash aggregate with a
-    map-side partial step.
+    Repeated deliveries are identical rows, so a row-level ``distinct`` is
+    exact; it plans as a hash aggregate with a map-side partial step (a
+    ``dropDuplicates`` on the id alone would keep ``first`` of every string
+    column, which falls back to a sort-based aggregate).
     """
-    return typed_commands(commands.dropDuplicates(["command_id"]), walk_in_email)
+    return typed_commands(commands.distinct(), walk_in_email)
