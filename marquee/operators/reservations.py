@@ -374,7 +374,8 @@ def state_rows(
 
 
 def command_rows(
-    t: Tables, parsed: DataFrame, book_targets: DataFrame | None = None
+    t: Tables, parsed: DataFrame, book_targets: DataFrame | None = None,
+    static: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split requests into fold rows and decisions that need no fold.
 
@@ -386,7 +387,7 @@ def command_rows(
     of the booking it names: an existing booking, a sale request in
     ``parsed``, or one in ``book_targets`` (``booking_id``, ``showtime_id``).
     """
-    static = _static_checks(t, parsed)
+    static = static if static is not None else _static_checks(t, parsed)
     holdbook = static.filter(F.col("static_reason").isNull())
     cancels = parsed.filter(F.col("kind") == "CANCEL").select("command_id", "ts", "booking_id")
     targets = t.bookings.select(F.col("id").alias("booking_id"), "showtime_id").unionByName(
@@ -460,7 +461,8 @@ def resolve_reservations(
     # The parsed log feeds several branches (checks, routing, decisions);
     # persisting it once avoids re-reading and re-de-duplicating the log.
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, decided = command_rows(t, parsed)
+    static = _static_checks(t, parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, decided = command_rows(t, parsed, static=static)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     shows = rows.select("showtime_id").distinct()
     folded = run_fold(state_rows(t, shows).unionByName(rows))
@@ -470,6 +472,7 @@ def resolve_reservations(
     ), allowMissingColumns=True).write.mode("overwrite").parquet(target)
     fold = spark.read.parquet(target)
     rows.unpersist()
+    static.unpersist()
     parsed.unpersist()
     decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS)
     return Resolution(decisions=decisions, fold=fold, parsed=parsed)
