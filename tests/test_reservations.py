@@ -62,3 +62,37 @@ def test_bulk_jobs(spark, small):
     assert audit.details.startswith("Booking TKT-") and "seats, Total: LKR " in audit.details
     assert reservations.purge_expired_holds(t).filter(
         F.col("expires_at") <= dt.datetime(2026, 12, 15, 12)).count() == 0
+
+
+def test_golden_command_log(spark):
+    from tests import golden
+
+    t = golden.cinema(spark)
+    t = t.replace(commands=golden.command_log(spark))
+    r = reservations.resolve_reservations(t)
+    got = {row.command_id: (row.accepted, row.reason, row.conflict_seat, row.expires_at,
+                            row.booking_id, row.total_amount_lkr) for row in r.decisions.collect()}
+    def at(m, s=0):
+        return golden.AS_OF + dt.timedelta(minutes=m, seconds=s)
+
+    assert got[1] == (True, None, None, at(5), None, None)
+    assert got[2] == (False, "HELD_BY_OTHER", "A2", None, None, None)
+    assert got[3] == (True, None, None, at(7), None, None)
+    assert got[4] == (True, None, None, at(8), None, None)
+    assert got[5] == (True, None, None, at(10), None, None)
+    assert got[6] == (True, None, None, None, 6, Decimal("900.00"))
+    assert got[7] == (False, "ALREADY_BOOKED", "A3", None, None, None)
+    assert got[8][:2] == (False, "SEAT_NOT_IN_HALL")
+    assert got[9][:2] == (False, "SEAT_NOT_IN_HALL")
+    assert got[10] == (True, None, None, None, 10, Decimal("850.00"))
+    assert got[11][:2] == (True, None)
+    assert got[12] == (True, None, None, at(13, 30), None, None)
+    assert got[13][:2] == (False, "NO_SEATS")
+    new = reservations.apply_resolution(t, r)
+    holds = {(h.seat_id, h.session_id) for h in new.seat_holds.collect()
+             if h.expires_at > at(9)}
+    assert holds == {(golden.seat_id("A", 2), "s2"), (golden.seat_id("A", 3), "s3")}
+    live = [b.id for b in new.bookings.collect() if b.booking_status != "CANCELLED"]
+    assert live == [10]
+    lapsed = {(h.seat_id, h.session_id) for h in reservations.lapsed_holds(t, r, golden.AS_OF).collect()}
+    assert (golden.seat_id("A", 2), "s1") in lapsed
