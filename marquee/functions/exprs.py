@@ -126,3 +126,9 @@ def blank_to_null(c: str | Column) -> Column:
 def money_text(c: str | Column) -> Column:
     """Money with two decimals and comma thousands groups, e.g. ``1,750.00``."""
     return F.format_number(col(c), 2)
+
+
+def max_id(df) -> Column:
+    """The largest ``id`` of ``df`` (0 when empty) as a scalar subquery: the
+    one-row aggregate runs once and is used as a value, with no join."""
+    return df.select(F.coalesce(F.max("id"), F.lit(0)).alias("top")).scalar()

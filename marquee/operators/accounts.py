@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import strip_ws
+from marquee.functions.exprs import max_id, strip_ws
 from marquee.functions.ordering import with_global_position
 from marquee.sources.schemas import ROLE_NAMES
 from marquee.sources.tables import Tables, role_name
@@ -114,12 +114,11 @@ def new_accounts(t: Tables, verdicts: DataFrame) -> DataFrame:
     """``users`` rows for accepted sign-ups; ids follow the largest existing id
     in order of sign-up time, then e-mail."""
     accepted = verdicts.filter(F.col("accepted"))
-    top = t.users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     numbered = with_global_position(
         accepted, [F.col("created_at").asc_nulls_last(), F.col("email").asc()], "_n"
     )
-    return numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
-        (F.col("_top") + F.col("_n")).alias("id"), "full_name", "email", "phone",
+    return numbered.select(
+        (max_id(t.users) + F.col("_n")).alias("id"), "full_name", "email", "phone",
         F.col("role_id").cast("bigint").alias("role_id"), "created_at",
     )
 

@@ -140,19 +140,16 @@ def schedulable_movies(t: Tables, fallback: int = 5) -> DataFrame:
 
     Unarchived now-showing movies; when there is none, the ``fallback``
     unarchived movies with the smallest ids.  The fallback branch is gated
-    by an anti join against a one-row "any now showing?" flag, so the
-    choice is made on the executors, not on the driver.
+    by a NOT EXISTS subquery on the now-showing set, so the choice is made
+    in the plan, not on the driver.
     """
     showing = _now_showing(t).select(F.col("id").alias("movie_id"))
-    any_showing = showing.select(F.lit(1).alias("_k")).limit(1)
     spare = (
         t.movies.filter(is_false("is_deleted"))
         .select(F.col("id").alias("movie_id"))
         .orderBy("movie_id")
         .limit(fallback)
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(any_showing), "_k", "left_anti")
-        .drop("_k")
+        .filter(~showing.exists())
     )
     chosen = showing.unionByName(spare)
     return with_global_position(chosen, [F.col("movie_id").asc()]).select(

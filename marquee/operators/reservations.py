@@ -27,6 +27,7 @@ from marquee.functions.exprs import (
     HOLD_SECONDS,
     MONEY,
     as_datetime,
+    max_id,
     is_live,
     is_true,
     ts_lit,
@@ -87,11 +88,9 @@ def place_holds(t: Tables, accepted: DataFrame) -> DataFrame:
     ids = t.seat_holds.select("id", "showtime_id", "seat_id")
     with_ids = kept.join(ids, ["showtime_id", "seat_id"], "left")
     fresh = with_ids.filter(F.col("id").isNull()).drop("id")
-    top = t.seat_holds.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     numbered = with_global_position(
         fresh, [F.col("showtime_id").asc(), F.col("seat_id").asc()], "_n"
-    ).withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").withColumn(
-        "id", F.col("_top") + F.col("_n"))
+    ).withColumn("id", max_id(t.seat_holds) + F.col("_n"))
     cols = ["id", "showtime_id", "seat_id", "session_id", "expires_at", "created_at"]
     return with_ids.filter(F.col("id").isNotNull()).select(*cols).unionByName(
         numbered.select(*cols))
@@ -134,10 +133,9 @@ def create_tickets(t: Tables, accepted: DataFrame) -> DataFrame:
         F.col("command_id").alias("booking_id"),
         F.posexplode(F.array_distinct("seat_ids")).alias("pos", "seat_id"),
     ).join(prices, "seat_id")
-    top = t.booking_seats.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     numbered = with_global_position(new, [F.col("booking_id").asc(), F.col("pos").asc()], "_n")
-    return numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
-        (F.col("_top") + F.col("_n")).alias("id"),
+    return numbered.select(
+        (max_id(t.booking_seats) + F.col("_n")).alias("id"),
         "booking_id",
         "seat_id",
         F.col("base_price_lkr").alias("price_lkr"),
@@ -160,11 +158,10 @@ def record_payments(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 def append_payments(t: Tables, new: DataFrame) -> DataFrame:
     """New ``payments``: existing rows plus ``new`` payments, whose ids follow
     the largest existing id in booking order."""
-    top = t.payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     numbered = with_global_position(new, [F.col("booking_id").asc()], "_n")
     return t.payments.unionByName(
-        numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
-            (F.col("_top") + F.col("_n")).alias("id"), "booking_id", "payment_method",
+        numbered.select(
+            (max_id(t.payments) + F.col("_n")).alias("id"), "booking_id", "payment_method",
             "transaction_ref", "amount_lkr", "payment_status", "paid_at",
         )
     )
@@ -222,13 +219,12 @@ def audit_events(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 def append_audit_events(t: Tables, events: DataFrame) -> DataFrame:
     """New ``audit_logs``: existing rows unchanged plus ``events`` with fresh
     ids after the largest existing id, numbered by time then details."""
-    top = t.audit_logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     numbered = with_global_position(
         events, [F.col("created_at").asc(), F.col("details").asc()], "_n"
-    ).withColumn("_k", F.lit(1))
+    )
     return t.audit_logs.unionByName(
-        numbered.join(F.broadcast(top), "_k").select(
-            (F.col("_top") + F.col("_n")).alias("id"), "user_id", "action", "details",
+        numbered.select(
+            (max_id(t.audit_logs) + F.col("_n")).alias("id"), "user_id", "action", "details",
             "ip_address", "created_at",
         )
     )
@@ -490,16 +486,13 @@ def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
         "showtime_id", "seat_id", "session_id", "expires_at", F.lit(True).alias("from_snapshot")
     )
     # Lapses are reported up to the last request time, the latest decision.
-    horizon = r.fold.filter(F.col("rec") == "D").agg(
-        F.max("ts").alias("_horizon"), F.lit(1).alias("_k"))
+    horizon = r.fold.filter(F.col("rec") == "D").select(F.max("ts")).scalar()
     remaining = r.fold_records("H").select(
         "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"
     )
     return (
         folded.unionByName(remaining).unionByName(untouched)
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(horizon), "_k")
-        .filter((F.col("expires_at") <= F.col("_horizon"))
+        .filter((F.col("expires_at") <= horizon)
                 & (~F.col("from_snapshot") | (F.col("expires_at") > when)))
         .select("showtime_id", "seat_id", "session_id", "expires_at")
     )
@@ -539,11 +532,9 @@ def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:
     # A hold placed by a request starts at its expiry minus the hold lifetime.
     fresh = final.filter(~F.col("from_snapshot")).withColumn(
         "created_at", F.col("expires_at") - F.expr(f"INTERVAL {HOLD_SECONDS} SECONDS"))
-    top = t.seat_holds.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
     fresh = with_global_position(
         fresh, [F.col("showtime_id").asc(), F.col("seat_id").asc()], "_n"
-    ).withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").withColumn(
-        "id", F.col("_top") + F.col("_n"))
+    ).withColumn("id", max_id(t.seat_holds) + F.col("_n"))
     cols = ["id", "showtime_id", "seat_id", "session_id", "expires_at", "created_at"]
     holds = untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(
         fresh.select(*cols))

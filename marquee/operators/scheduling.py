@@ -12,7 +12,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import as_datetime, date_lit, hms, is_false, is_true, ts_lit
+from marquee.functions.exprs import (
+    as_datetime,
+    date_lit,
+    hms,
+    is_false,
+    is_true,
+    max_id,
+    ts_lit,
+)
 from marquee.functions.intervals import admit_in_order, count_overlaps
 from marquee.operators.catalog import schedulable_movies
 from marquee.sources.tables import Tables
@@ -348,10 +356,9 @@ def fill_schedule(t: Tables, as_of=None, days: int = 7) -> DataFrame:
                       F.lit(None).cast("bigint").alias("h"))
         .unionByName(halls.select(F.col("position").alias("p"), F.lit(None).cast("bigint").alias("m"),
                                   F.col("hall_id").alias("h")))
-        .agg(*[F.max(F.when(F.col("p") == i, F.col(c))).alias(f"{c}{i}") for c in ("m", "h")
-               for i in (1, 2, 3)])
-        .filter(F.col("m1").isNotNull() & F.col("h1").isNotNull())
-        .withColumn("_k", F.lit(1))
+        .select(F.struct(*[F.max(F.when(F.col("p") == i, F.col(c))).alias(f"{c}{i}")
+                           for c in ("m", "h") for i in (1, 2, 3)]).alias("pick"))
+        .scalar()
     )
     slots = F.explode(
         F.array(*[
@@ -360,24 +367,28 @@ def fill_schedule(t: Tables, as_of=None, days: int = 7) -> DataFrame:
             for i, (m, h, s, e) in enumerate(FILL_SLOTS)
         ])
     )
-    days_slots = empty.select("show_date", slots.alias("x")).withColumn("_k", F.lit(1))
 
     def choose(prefix: str, pos: F.Column) -> F.Column:
-        one = F.col(f"{prefix}1")
+        one = pick[f"{prefix}1"]
         return (
             F.when(pos == 1, one)
-            .when(pos == 2, F.coalesce(F.col(f"{prefix}2"), one))
-            .otherwise(F.coalesce(F.col(f"{prefix}3"), one))
+            .when(pos == 2, F.coalesce(pick[f"{prefix}2"], one))
+            .otherwise(F.coalesce(pick[f"{prefix}3"], one))
         )
 
-    return days_slots.join(F.broadcast(pick), "_k").select(
-        choose("m", F.col("x.mp")).alias("movie_id"),
-        choose("h", F.col("x.hp")).alias("hall_id"),
-        "show_date",
-        F.col("x.start_time").alias("start_time"),
-        F.col("x.end_time").alias("end_time"),
-        F.lit(True).alias("is_active"),
-        F.col("x.slot").alias("_slot"),
+    # The picks are one row of at most six ids, read as a scalar subquery.
+    return (
+        empty.select("show_date", slots.alias("x"))
+        .select(
+            choose("m", F.col("x.mp")).alias("movie_id"),
+            choose("h", F.col("x.hp")).alias("hall_id"),
+            "show_date",
+            F.col("x.start_time").alias("start_time"),
+            F.col("x.end_time").alias("end_time"),
+            F.lit(True).alias("is_active"),
+            F.col("x.slot").alias("_slot"),
+        )
+        .filter(F.col("movie_id").isNotNull() & F.col("hall_id").isNotNull())
     )
 
 
@@ -393,14 +404,11 @@ def schedule_maintenance(t: Tables, as_of=None, days: int = 7) -> DataFrame:
     expired = expire_showtimes(t, when)
     t2 = t.replace(showtimes=expired)
     new = fill_schedule(t2, when, days)
-    top = expired.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
     # Bounded: at most five new shows per horizon day.
     w = Window.orderBy("show_date", "_slot")
     added = (
-        new.withColumn("_k", F.lit(1))
-        .join(F.broadcast(top), "_k")
-        .select(
-            (F.col("_top") + F.row_number().over(w)).cast("bigint").alias("id"),
+        new.select(
+            (max_id(expired) + F.row_number().over(w)).cast("bigint").alias("id"),
             "movie_id", "hall_id", "show_date", "start_time", "end_time", "is_active",
             ts_lit(when).alias("created_at"),
         )
