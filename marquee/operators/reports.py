@@ -371,3 +371,53 @@ WITH p AS (
 )
 SELECT * FROM i WHERE issue IS NOT NULL
 """
+
+
+def show_occupancy(t: Tables) -> DataFrame:
+    """Per show: the hall's seats, the seats sold to live bookings (seats of
+    that hall only, each once) and the occupancy share.
+
+    Sold seats are counted per show with a partial aggregate before they
+    meet ``showtimes``; seat counts are aggregated per hall.
+    """
+    from marquee.operators.inventory import booked_seats
+
+    seat_hall = t.seats.select(F.col("id").alias("seat_id"), F.col("hall_id").alias("_seat_hall"))
+    shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id", "hall_id", "show_date")
+    sold = (
+        booked_seats(t)
+        .join(seat_hall, "seat_id")
+        .join(shows.select("showtime_id", "hall_id"), "showtime_id")
+        .filter(F.col("_seat_hall") == F.col("hall_id"))
+        .groupBy("showtime_id")
+        .agg(F.count(F.lit(1)).alias("sold"))
+    )
+    capacity = t.seats.groupBy("hall_id").agg(F.count(F.lit(1)).alias("seats"))
+    return (
+        shows.join(capacity, "hall_id", "left")
+        .join(sold, "showtime_id", "left")
+        .select(
+            "showtime_id", "movie_id", "hall_id", "show_date",
+            F.coalesce("seats", F.lit(0)).cast("bigint").alias("seats"),
+            F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
+            F.when(F.col("seats") > 0, F.coalesce("sold", F.lit(0)) / F.col("seats"))
+            .alias("occupancy"),
+        )
+    )
+
+
+SHOW_OCCUPANCY_SQL = """
+WITH sold AS (
+  SELECT b.showtime_id, count(DISTINCT bs.seat_id) AS sold
+  FROM booking_seats bs JOIN bookings b ON b.id = bs.booking_id
+  JOIN seats s ON s.id = bs.seat_id
+  JOIN showtimes sh ON sh.id = b.showtime_id AND sh.hall_id = s.hall_id
+  WHERE b.booking_status IS NOT NULL AND b.booking_status <> 'CANCELLED'
+  GROUP BY b.showtime_id
+), cap AS (SELECT hall_id, count(*) AS seats FROM seats GROUP BY hall_id)
+SELECT sh.id AS showtime_id, sh.movie_id, sh.hall_id, sh.show_date,
+       coalesce(cap.seats, 0) AS seats, coalesce(sold.sold, 0) AS sold,
+       CASE WHEN cap.seats > 0 THEN coalesce(sold.sold, 0) / cap.seats END AS occupancy
+FROM showtimes sh LEFT JOIN cap ON cap.hall_id = sh.hall_id
+LEFT JOIN sold ON sold.showtime_id = sh.id
+"""

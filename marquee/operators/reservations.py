@@ -541,3 +541,40 @@ def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:
     audit = append_audit_events(t, audit_events(sales, prefix))
     return t.replace(bookings=bookings, booking_seats=tickets, payments=payments,
                      seat_holds=holds, audit_logs=audit)
+
+
+def hold_conversion(r: Resolution) -> DataFrame:
+    """Per show: sessions whose hold was accepted, how many of them then
+    bought on that show, the conversion share, and the median seconds from a
+    session's first accepted hold to its first sale after it.
+
+    Built from the resolved decisions: accepted holds and sales are reduced
+    to one row per (show, session) with partial aggregates before the join.
+    """
+    ok = r.decisions.filter(F.col("accepted")).select("command_id", "booking_id")
+    reqs = r.parsed.select("command_id", "kind", "showtime_id", "session_id", "ts").join(
+        ok, "command_id"
+    ).filter(F.col("session_id").isNotNull())
+    holds = reqs.filter(F.col("kind") == "HOLD").groupBy("showtime_id", "session_id").agg(
+        F.min("ts").alias("first_hold"))
+    sales = reqs.filter((F.col("kind") == "BOOK") & F.col("booking_id").isNotNull()).select(
+        "showtime_id", "session_id", F.col("ts").alias("sale_ts"))
+    converted = (
+        holds.join(sales, ["showtime_id", "session_id"])
+        .filter(F.col("sale_ts") >= F.col("first_hold"))
+        .groupBy("showtime_id", "session_id", "first_hold")
+        .agg(F.min("sale_ts").alias("first_sale"))
+        .select("showtime_id", "session_id",
+                (F.unix_micros(F.col("first_sale").cast("timestamp"))
+                 - F.unix_micros(F.col("first_hold").cast("timestamp"))).alias("_us"))
+    )
+    return (
+        holds.join(converted, ["showtime_id", "session_id"], "left")
+        .groupBy("showtime_id")
+        .agg(
+            F.count(F.lit(1)).alias("holding_sessions"),
+            F.count("_us").alias("buying_sessions"),
+            F.percentile_approx(F.col("_us") / F.lit(1_000_000.0), 0.5).alias("median_seconds"),
+        )
+        .withColumn("conversion", F.col("buying_sessions") / F.col("holding_sessions"))
+    )

@@ -372,3 +372,13 @@ def resolve_reservations(spark: SparkSession, location: str, folder: str | None
 def generate_seats(spark: SparkSession, location: str) -> DataFrame:
     """Seat grid of every hall's row and column counts, all in tier 1."""
     return seeding.generate_seats(load_tables(spark, location).halls)
+
+
+def show_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    return reports.show_occupancy(load_tables(spark, location))
+
+
+def hold_conversion(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Hold-to-sale conversion per show, from the resolved request log."""
+    t = load_tables(spark, location)
+    return reservations.hold_conversion(reservations.resolve_reservations(t, folder=folder))

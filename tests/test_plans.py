@@ -20,7 +20,7 @@ PLAIN = [
     reports.today_sales, reports.customer_count, reports.active_movie_count,
     reports.sales_by_source, reports.sales_by_day_and_source, reports.top_movies,
     reports.daily_sales, reports.movie_box_office, reports.admin_dashboard,
-    reports.revenue_reconciliation, reports.payment_reconciliation,
+    reports.revenue_reconciliation, reports.payment_reconciliation, reports.show_occupancy,
     catalog.filter_movies, catalog.search_movies, catalog.movies_by_id, catalog.local_movies,
     catalog.international_movies, catalog.list_halls, catalog.seat_price_list,
     catalog.home_shelves, bookings.seat_labels, bookings.booking_details,

@@ -17,6 +17,7 @@ CASES = [
     (reports.movie_box_office, reports.MOVIE_BOX_OFFICE_SQL, True),
     (reports.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL, False),
     (reports.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL, False),
+    (reports.show_occupancy, reports.SHOW_OCCUPANCY_SQL, False),
 ]
 
 

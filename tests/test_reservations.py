@@ -96,3 +96,13 @@ def test_golden_command_log(spark):
     assert live == [10]
     lapsed = {(h.seat_id, h.session_id) for h in reservations.lapsed_holds(t, r, golden.AS_OF).collect()}
     assert (golden.seat_id("A", 2), "s1") in lapsed
+
+
+def test_hold_conversion_golden(spark):
+    from tests import golden
+
+    t = golden.cinema(spark).replace(commands=golden.command_log(spark))
+    row = reservations.hold_conversion(reservations.resolve_reservations(t)).first()
+    # s1, s2 and s3 held seats; only s1 bought, six minutes after its first hold.
+    assert (row.holding_sessions, row.buying_sessions) == (3, 1)
+    assert row.median_seconds == 360.0
