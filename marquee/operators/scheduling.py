@@ -237,19 +237,23 @@ def admit_showtimes(t: Tables) -> DataFrame:
     return decided.select(F.col("pid").alias("showtime_id"), "admitted", "reason")
 
 
-def reschedule_showtimes(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move shows unless the new slot overlaps another show.
+def _last_changes(changes: DataFrame) -> DataFrame:
+    w = Window.partitionBy("showtime_id").orderBy(F.col("seq").desc())
+    return changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def reschedule_decisions(t: Tables, changes: DataFrame) -> DataFrame:
+    """Decide moves of shows to a new movie, hall, date or time.
 
     ``changes`` has ``seq``, ``showtime_id`` and the new ``movie_id``,
     ``hall_id``, ``show_date``, ``start_time``, ``end_time``.  The last change
     per show wins.  A move is rejected (OVERLAP) when its slot overlaps an
     active show other than itself, or a move admitted earlier in the batch
     (by ``seq``); a slot vacated in this batch frees up only in the next.
-    Unknown shows are rejected as UNKNOWN_SHOW.  Returns the decisions and
-    the new ``showtimes`` table.
+    Unknown shows are rejected as UNKNOWN_SHOW, moves ending before they
+    start as BAD_INTERVAL.  Returns ``showtime_id``, ``accepted``, ``reason``.
     """
-    w = Window.partitionBy("showtime_id").orderBy(F.col("seq").desc())
-    last = changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    last = _last_changes(changes)
     known = last.join(t.showtimes.select(F.col("id").alias("showtime_id")), "showtime_id",
                       "left_semi")
     probes = known.select(
@@ -263,38 +267,45 @@ def reschedule_showtimes(t: Tables, changes: DataFrame) -> tuple[DataFrame, Data
             clear.select(F.col("showtime_id").alias("pid"), "seq"), "pid"),
         order=(F.col("seq"), F.col("pid")),
     ).select(F.col("pid").alias("showtime_id"), "admitted", F.col("reason").alias("_r2"))
-    decisions = (
+    return (
         last.select("showtime_id")
         .join(conflicts, "showtime_id", "left")
         .join(folded, "showtime_id", "left")
-        .join(known.select("showtime_id", F.lit(True).alias("_known")), "showtime_id", "left")
         .select(
             "showtime_id",
             F.coalesce("admitted", F.lit(False)).alias("accepted"),
-            F.when(F.col("_known").isNull(), "UNKNOWN_SHOW")
+            F.when(F.col("bad_interval").isNull(), "UNKNOWN_SHOW")
             .when(F.col("bad_interval"), "BAD_INTERVAL")
             .when(F.col("conflicts") > 0, "OVERLAP")
             .otherwise(F.col("_r2"))
             .alias("reason"),
         )
     )
-    moves = known.join(
+
+
+def apply_reschedule(t: Tables, changes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """New ``showtimes`` with the accepted moves of ``reschedule_decisions``
+    applied (pass its result after persisting it, to decide only once)."""
+    moved_cols = ("movie_id", "hall_id", "show_date", "start_time", "end_time")
+    moves = _last_changes(changes).join(
         decisions.filter(F.col("accepted")).select("showtime_id"), "showtime_id", "left_semi"
     ).select(
-        F.col("showtime_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in
-                                           ("movie_id", "hall_id", "show_date", "start_time",
-                                            "end_time")],
+        F.col("showtime_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in moved_cols],
         F.lit(True).alias("_moved"),
     )
-    moved_cols = {"movie_id", "hall_id", "show_date", "start_time", "end_time"}
-    new_shows = t.showtimes.join(moves, "id", "left").select(
+    return t.showtimes.join(moves, "id", "left").select(
         *[
             F.when(F.col("_moved"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
             if c in moved_cols else F.col(c)
             for c in t.showtimes.columns
         ]
     )
-    return decisions, new_shows
+
+
+def reschedule_showtimes(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decisions and the new ``showtimes`` of a batch of moves."""
+    decisions = reschedule_decisions(t, changes)
+    return decisions, apply_reschedule(t, changes, decisions)
 
 
 def _set_inactive(t: Tables, hit: DataFrame) -> DataFrame:
