@@ -83,3 +83,58 @@ def command_log(spark):
     for r in rows:
         r["received_at"] = r["ts"]
     return frame(spark, "commands", rows)
+
+
+def sales_cinema(spark) -> Tables:
+    """The cinema with a third hall (5 x 10, rows A-B premium, C-E VIP), four
+    movies (Alpha and Beta showing, Gamma archived, Delta coming soon), shows
+    1-3 and five made-up bookings."""
+    base = cinema(spark)
+    hall3 = frame(spark, "halls", [dict(id=3, name="Three", hall_type="Premium", capacity=50,
+                                        rows_count=5, cols_count=10, is_active=True)])
+    seats3 = generate_seats(hall3, {3: [2, 2, 3, 3, 3]}).withColumn(
+        "id", F.col("hall_id") * 1000 + (F.ascii("row_label") - 65) * 100 + F.col("col_number")
+    ).select(*SCHEMAS["seats"].fieldNames())
+    movies = frame(spark, "movies", [
+        dict(id=1, title="Alpha", status="NOW SHOWING", is_deleted=False),
+        dict(id=2, title="Beta", status="NOW SHOWING", is_deleted=False),
+        dict(id=3, title="Gamma", status="ENDED", is_deleted=True),
+        dict(id=4, title="Delta", status="COMING SOON", is_deleted=False),
+    ])
+    shows = frame(spark, "showtimes", [
+        dict(id=1, movie_id=1, hall_id=1, show_date=dt.date(2024, 1, 25), start_time="18:30:00",
+             end_time="21:00:00", is_active=True),
+        dict(id=2, movie_id=2, hall_id=2, show_date=dt.date(2024, 1, 25), start_time="14:00:00",
+             end_time="16:30:00", is_active=True),
+        dict(id=3, movie_id=3, hall_id=3, show_date=dt.date(2024, 1, 24), start_time="18:30:00",
+             end_time="21:30:00", is_active=False),
+    ])
+
+    def when(day, hour, minute=0):
+        return dt.datetime(2024, 1, day, hour, minute)
+
+    bookings = frame(spark, "bookings", [
+        dict(id=1, booking_ref="R1", showtime_id=1, booking_source="ONLINE",
+             booking_status="CONFIRMED", created_at=when(24, 9), total_amount_lkr=Decimal("1750")),
+        dict(id=2, booking_ref="R2", showtime_id=1, booking_source="CASHIER",
+             booking_status="CONFIRMED", created_at=when(25, 10), total_amount_lkr=Decimal("3000")),
+        dict(id=3, booking_ref="R3", showtime_id=1, booking_source="ONLINE",
+             booking_status="CANCELLED", created_at=when(25, 10, 30),
+             total_amount_lkr=Decimal("900")),
+        dict(id=4, booking_ref="R4", showtime_id=2, booking_source="ONLINE",
+             booking_status="PENDING", created_at=when(25, 11), total_amount_lkr=Decimal("1250")),
+        dict(id=5, booking_ref="R5", showtime_id=3, booking_source="CASHIER",
+             booking_status="COMPLETED", created_at=when(22, 15), total_amount_lkr=Decimal("3600")),
+    ])
+    price = {"A": Decimal("850"), "H": Decimal("1200"), "J": Decimal("1800"),
+             "F": Decimal("1200"), "C": Decimal("1800")}
+    tickets = [(1, "A", 2, 1), (1, "A", 10, 1), (2, "H", 1, 1), (2, "J", 1, 1), (3, "A", 3, 1),
+               (4, "F", 1, 2), (5, "C", 1, 3), (5, "C", 2, 3)]
+    booking_seats = frame(spark, "booking_seats", [
+        dict(id=i, booking_id=b, seat_id=seat_id(r, c, h), price_lkr=price[r])
+        for i, (b, r, c, h) in enumerate(tickets, start=1)
+    ])
+    return base.replace(
+        halls=base.halls.unionByName(hall3), seats=base.seats.unionByName(seats3),
+        movies=movies, showtimes=shows, bookings=bookings, booking_seats=booking_seats,
+    )

@@ -46,3 +46,31 @@ def test_two_revenues_reconcile(spark, small):
         F.coalesce(F.sum("difference"), F.lit(0))
     ).first()[0]
     assert row.booked - row.tickets - bad == 50 * row.online
+
+
+def test_golden_reports(spark):
+    from decimal import Decimal as D
+
+    from marquee.operators.bookings import seat_labels
+    from tests import golden
+
+    t = golden.sales_cinema(spark)
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    assert rows(reports.today_sales(t, golden.AS_OF)) == [(2, D("4250.00"))]
+    assert sorted(rows(reports.sales_by_source(t))) == [
+        ("CASHIER", 2, D("6600.00")), ("ONLINE", 2, D("3000.00"))]
+    assert [(r.title, r.tickets_sold, r.revenue) for r in reports.top_movies(t).collect()] == [
+        ("Alpha", 4, D("4700.00")), ("Gamma", 2, D("3600.00")), ("Beta", 1, D("1200.00"))]
+    assert [(str(r.sale_date), r.bookings_count, r.revenue)
+            for r in reports.daily_sales(t).collect()] == [
+        ("2024-01-25", 2, D("4250.00")), ("2024-01-24", 1, D("1750.00")),
+        ("2024-01-22", 1, D("3600.00"))]
+    assert [(r.title, r.total_bookings, r.total_tickets, r.total_revenue)
+            for r in reports.movie_box_office(t).collect()] == [
+        ("Alpha", 2, 4, D("4700.00")), ("Beta", 1, 1, D("1200.00")), ("Delta", 0, 0, D("0.00"))]
+    labels = {r.booking_id: r.seat_labels for r in seat_labels(t).collect()}
+    assert labels[1] == "A10, A2"
+    assert reports.revenue_reconciliation(t).count() == 0
