@@ -124,21 +124,28 @@ def create_bookings(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 
 def create_tickets(t: Tables, accepted: DataFrame) -> DataFrame:
     """One ticket per distinct seat of each accepted sale, at the tier's current
-    price; new ticket ids follow the largest existing id."""
+    price.  Ticket ids follow the largest existing id: the sale's offset
+    among the new booking ids times the widest sale, plus the seat's position
+    in its sale — unique, and the same on every rerun."""
     prices = t.seats.select(F.col("id").alias("seat_id"), "seat_type_id").join(
         F.broadcast(t.seat_types.select(F.col("id").alias("seat_type_id"), "base_price_lkr")),
         "seat_type_id",
     )
-    new = accepted.select(
-        F.col("command_id").alias("booking_id"),
-        F.posexplode(F.array_distinct("seat_ids")).alias("pos", "seat_id"),
-    ).join(prices, "seat_id")
-    numbered = with_global_position(new, [F.col("booking_id").asc(), F.col("pos").asc()], "_n")
-    return numbered.select(
-        (max_id(t.booking_seats) + F.col("_n")).alias("id"),
-        "booking_id",
-        "seat_id",
-        F.col("base_price_lkr").alias("price_lkr"),
+    first = accepted.select(F.min("command_id")).scalar()
+    width = accepted.select(F.max(F.size(F.array_distinct("seat_ids")))).scalar()
+    return (
+        accepted.select(
+            F.col("command_id").alias("booking_id"),
+            F.posexplode(F.array_distinct("seat_ids")).alias("pos", "seat_id"),
+        )
+        .join(prices, "seat_id")
+        .select(
+            (max_id(t.booking_seats) + (F.col("booking_id") - first) * width + F.col("pos") + 1)
+            .alias("id"),
+            "booking_id",
+            "seat_id",
+            F.col("base_price_lkr").alias("price_lkr"),
+        )
     )
 
 
@@ -156,13 +163,13 @@ def record_payments(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 
 
 def append_payments(t: Tables, new: DataFrame) -> DataFrame:
-    """New ``payments``: existing rows plus ``new`` payments, whose ids follow
-    the largest existing id in booking order."""
-    numbered = with_global_position(new, [F.col("booking_id").asc()], "_n")
+    """New ``payments``: existing rows plus ``new`` payments (one per new
+    booking), whose ids follow the largest existing id in booking order."""
+    first = new.select(F.min("booking_id")).scalar()
     return t.payments.unionByName(
-        numbered.select(
-            (max_id(t.payments) + F.col("_n")).alias("id"), "booking_id", "payment_method",
-            "transaction_ref", "amount_lkr", "payment_status", "paid_at",
+        new.select(
+            (max_id(t.payments) + F.col("booking_id") - first + 1).alias("id"), "booking_id",
+            "payment_method", "transaction_ref", "amount_lkr", "payment_status", "paid_at",
         )
     )
 
@@ -200,7 +207,8 @@ def cancel_bookings(t: Tables, commands: DataFrame) -> DataFrame:
 
 
 def audit_events(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
-    """CREATED_BOOKING audit rows for new bookings (no address)."""
+    """CREATED_BOOKING audit rows for new bookings (no address), with the
+    booking id they record."""
     details = F.concat(
         F.lit("Booking "), booking_ref(prefix, F.col("ts"), F.col("command_id")),
         F.lit(" created for "), F.col("customer_name"),
@@ -208,6 +216,7 @@ def audit_events(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
         F.col("total").cast(MONEY).cast("string"), F.lit(")"),
     )
     return accepted.select(
+        F.col("command_id").alias("booking_id"),
         "user_id",
         F.lit("CREATED_BOOKING").alias("action"),
         details.alias("details"),
@@ -217,15 +226,14 @@ def audit_events(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 
 
 def append_audit_events(t: Tables, events: DataFrame) -> DataFrame:
-    """New ``audit_logs``: existing rows unchanged plus ``events`` with fresh
-    ids after the largest existing id, numbered by time then details."""
-    numbered = with_global_position(
-        events, [F.col("created_at").asc(), F.col("details").asc()], "_n"
-    )
+    """New ``audit_logs``: existing rows unchanged plus ``events`` (one per
+    new booking, carrying ``booking_id``) with ids after the largest existing
+    id, in booking order."""
+    first = events.select(F.min("booking_id")).scalar()
     return t.audit_logs.unionByName(
-        numbered.select(
-            (max_id(t.audit_logs) + F.col("_n")).alias("id"), "user_id", "action", "details",
-            "ip_address", "created_at",
+        events.select(
+            (max_id(t.audit_logs) + F.col("booking_id") - first + 1).alias("id"), "user_id",
+            "action", "details", "ip_address", "created_at",
         )
     )
 

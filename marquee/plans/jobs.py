@@ -344,7 +344,7 @@ def append_audit_events(spark: SparkSession, location: str) -> DataFrame:
     events = reservations.audit_events(sales)
     write_changed(t, target + "-tables",
                   audit_logs=reservations.append_audit_events(t, events))
-    return events
+    return events.drop("booking_id")
 
 
 def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
