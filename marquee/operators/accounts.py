@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.exprs import max_id, strip_ws
 from marquee.functions.ordering import with_global_position
+from marquee.sources.requests import WHITE_SPACE
 from marquee.sources.schemas import ROLE_NAMES
 from marquee.sources.tables import Tables, role_name
 
@@ -170,3 +171,22 @@ SELECT a.id, a.created_at, a.action, a.details, a.ip_address, a.user_id, u.full_
 FROM top a LEFT JOIN users u ON u.id = a.user_id
 ORDER BY a.created_at DESC, a.id DESC
 """
+
+REGISTER_USERS_SQL = f"""
+WITH s AS (
+  SELECT id, created_at, trim(customer_name, '{WHITE_SPACE}') AS full_name,
+         lower(trim(customer_email, '{WHITE_SPACE}')) AS email, trim(customer_phone, '{WHITE_SPACE}') AS phone
+  FROM bookings WHERE user_id IS NULL AND booking_source = 'ONLINE'
+),
+f AS (
+  SELECT * FROM s
+  WHERE coalesce(full_name, '') <> '' AND coalesce(email, '') <> '' AND coalesce(phone, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY created_at NULLS LAST, id) = 1
+),
+taken AS (SELECT DISTINCT lower(email) AS email FROM users)
+SELECT f.email, f.full_name, f.phone,
+       CASE WHEN taken.email IS NULL THEN CAST(1 AS BIGINT) END AS role_id, f.created_at,
+       taken.email IS NULL AS accepted,
+       CASE WHEN taken.email IS NOT NULL THEN 'EMAIL_TAKEN' END AS reason
+FROM f LEFT JOIN taken ON taken.email = f.email
+"""

@@ -356,3 +356,13 @@ ns AS (
 SELECT * FROM ns UNION ALL SELECT * FROM cs
 UNION ALL SELECT 'featured', position, movie_id, title, release_date FROM ns WHERE position = 1
 """
+
+ARCHIVE_MOVIES_SQL = """
+WITH hit AS (
+  SELECT id FROM movies WHERE status = 'ENDED' AND NOT coalesce(is_deleted, false)
+)
+SELECT m.id,
+       CASE WHEN hit.id IS NOT NULL THEN true ELSE m.is_deleted END AS is_deleted,
+       CASE WHEN hit.id IS NOT NULL THEN 'ENDED' ELSE m.status END AS status
+FROM movies m LEFT JOIN hit ON hit.id = m.id
+"""

@@ -22,6 +22,7 @@ from marquee.functions.exprs import (
     is_true,
     ts_lit,
 )
+from marquee.sources.requests import PARSE_REQUESTS_SQL
 from marquee.sources.tables import Tables
 
 DEFAULT_VIEWER = "POS-CASHIER-1"
@@ -375,3 +376,92 @@ SELECT showtime_id, count(*) AS seats,
        count(*) FILTER (WHERE status = 'AVAILABLE') AS available
 FROM ({SEAT_MAP_SQL}) GROUP BY showtime_id
 """
+
+SEAT_GRID_SQL = f"""
+WITH m AS ({SEAT_MAP_SQL}),
+up AS (SELECT m.* FROM m JOIN showtimes sh ON sh.id = m.showtime_id
+       WHERE sh.show_date >= DATE '2026-12-15')
+SELECT showtime_id, row_label, CAST(count(*) AS INTEGER) AS seat_count,
+       list({{'seat_id': seat_id, 'seat_number': seat_number, 'col_number': col_number,
+              'status': status}} ORDER BY col_number, seat_id) AS seats
+FROM up GROUP BY showtime_id, row_label
+"""
+
+PRICE_QUOTES_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+b AS (SELECT * FROM p WHERE kind = 'BOOK'),
+e AS (SELECT command_id, unnest(list_distinct(seat_ids)) AS seat_id FROM b),
+q AS (SELECT e.command_id, count(*) AS n, sum(t.base_price_lkr) AS sub
+      FROM e JOIN seats s ON s.id = e.seat_id JOIN seat_types t ON t.id = s.seat_type_id
+      GROUP BY e.command_id)
+SELECT b.command_id, CAST(coalesce(q.n, 0) AS INTEGER) AS ticket_count,
+       coalesce(q.sub, 0) AS subtotal,
+       CASE WHEN b.booking_source = 'ONLINE' AND coalesce(q.n, 0) > 0 THEN 50.00 ELSE 0.00 END
+         AS fee,
+       coalesce(q.sub, 0)
+         + CASE WHEN b.booking_source = 'ONLINE' AND coalesce(q.n, 0) > 0 THEN 50.00 ELSE 0.00 END
+         AS total
+FROM b LEFT JOIN q USING (command_id)
+"""
+
+CHECK_BOOKING_REQUESTS_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+b AS (SELECT * FROM p WHERE kind = 'BOOK' AND valid),
+booked AS ({BOOKED_SEATS_SQL}),
+e AS (SELECT command_id, showtime_id, unnest(list_distinct(seat_ids)) AS seat_id FROM b),
+a AS (
+  SELECT e.command_id, count(t.id) AS known,
+         min(CASE WHEN bk.seat_id IS NOT NULL THEN e.seat_id END) AS booked_id
+  FROM e LEFT JOIN seats s ON s.id = e.seat_id
+  LEFT JOIN seat_types t ON t.id = s.seat_type_id
+  LEFT JOIN booked bk ON bk.showtime_id = e.showtime_id AND bk.seat_id = e.seat_id
+  GROUP BY e.command_id
+),
+r AS (
+  SELECT b.command_id, a.booked_id,
+    CASE WHEN len(b.seat_ids) = 0 THEN 'NO_SEATS'
+         WHEN coalesce(a.known, 0) < len(b.seat_ids) THEN 'INVALID_SEATS'
+         WHEN a.booked_id IS NOT NULL THEN 'ALREADY_BOOKED'
+         WHEN NOT EXISTS (SELECT 1 FROM showtimes sh WHERE sh.id = b.showtime_id)
+           THEN 'BAD_SHOWTIME' END AS reason
+  FROM b LEFT JOIN a USING (command_id)
+)
+SELECT r.command_id, r.reason IS NULL AS accepted, r.reason,
+       CASE WHEN r.reason = 'ALREADY_BOOKED' THEN s.seat_number END AS conflict_seat
+FROM r LEFT JOIN seats s ON s.id = r.booked_id
+"""
+
+CHECK_HOLD_REQUESTS_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+h AS (SELECT * FROM p WHERE kind = 'HOLD' AND valid),
+booked AS ({BOOKED_SEATS_SQL}),
+holds AS ({ACTIVE_HOLDS_SQL}),
+e AS (SELECT command_id, showtime_id, session_id, unnest(list_distinct(seat_ids)) AS seat_id
+      FROM h),
+a AS (
+  SELECT e.command_id,
+         count(*) FILTER (WHERE s.hall_id = sh.hall_id) AS in_hall,
+         min(CASE WHEN bk.seat_id IS NOT NULL THEN e.seat_id END) AS booked_id,
+         min(CASE WHEN ah.session_id IS NOT NULL AND ah.session_id IS DISTINCT FROM e.session_id
+                  THEN e.seat_id END) AS held_id
+  FROM e LEFT JOIN showtimes sh ON sh.id = e.showtime_id
+  LEFT JOIN seats s ON s.id = e.seat_id
+  LEFT JOIN booked bk ON bk.showtime_id = e.showtime_id AND bk.seat_id = e.seat_id
+  LEFT JOIN holds ah ON ah.showtime_id = e.showtime_id AND ah.seat_id = e.seat_id
+  GROUP BY e.command_id
+),
+r AS (
+  SELECT h.command_id, a.booked_id, a.held_id,
+    CASE WHEN len(h.seat_ids) = 0 THEN 'NO_SEATS'
+         WHEN NOT coalesce((SELECT is_active FROM showtimes sh WHERE sh.id = h.showtime_id), false)
+           THEN 'BAD_SHOWTIME'
+         WHEN coalesce(a.in_hall, 0) < len(h.seat_ids) THEN 'SEAT_NOT_IN_HALL'
+         WHEN a.booked_id IS NOT NULL THEN 'ALREADY_BOOKED'
+         WHEN a.held_id IS NOT NULL THEN 'HELD_BY_OTHER' END AS reason
+  FROM h LEFT JOIN a USING (command_id)
+)
+SELECT r.command_id, r.reason IS NULL AS accepted, r.reason,
+       CASE WHEN r.reason = 'ALREADY_BOOKED' THEN sb.seat_number
+            WHEN r.reason = 'HELD_BY_OTHER' THEN sh.seat_number END AS conflict_seat
+FROM r LEFT JOIN seats sb ON sb.id = r.booked_id LEFT JOIN seats sh ON sh.id = r.held_id
+"""

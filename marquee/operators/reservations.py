@@ -36,7 +36,12 @@ from marquee.functions.ordering import with_global_position
 from marquee.operators.fold import FOLD_INPUT, FOLD_OUTPUT, make_resolve_fold
 from marquee.operators.inventory import price_quotes
 from marquee.session import work_dir
-from marquee.sources.requests import parse_requests
+from marquee.operators.inventory import (
+    CHECK_BOOKING_REQUESTS_SQL,
+    CHECK_HOLD_REQUESTS_SQL,
+    PRICE_QUOTES_SQL,
+)
+from marquee.sources.requests import PARSE_REQUESTS_SQL, parse_requests
 from marquee.sources.tables import Tables
 
 DECISION_COLUMNS = (
@@ -586,3 +591,85 @@ def hold_conversion(r: Resolution) -> DataFrame:
         )
         .withColumn("conversion", F.col("buying_sessions") / F.col("holding_sessions"))
     )
+
+
+PURGE_EXPIRED_HOLDS_SQL = """
+SELECT id, showtime_id, seat_id, session_id, expires_at FROM seat_holds
+WHERE expires_at > TIMESTAMP '2026-12-15 12:00:00'
+"""
+
+CANCEL_BOOKINGS_SQL = """
+WITH named AS (SELECT DISTINCT booking_id FROM commands WHERE kind = 'CANCEL')
+SELECT b.id,
+       CASE WHEN n.booking_id IS NOT NULL THEN 'CANCELLED' ELSE b.booking_status END
+         AS booking_status,
+       CASE WHEN n.booking_id IS NOT NULL THEN 'REFUNDED' ELSE b.payment_status END
+         AS payment_status
+FROM bookings b LEFT JOIN named n ON n.booking_id = b.id
+"""
+
+# Sales accepted by the independent check, with their parsed fields and total.
+_ACCEPTED_SALES_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+ok AS ({CHECK_BOOKING_REQUESTS_SQL}),
+q AS ({PRICE_QUOTES_SQL})
+SELECT p.*, q.total FROM p JOIN ok USING (command_id) JOIN q USING (command_id)
+WHERE ok.accepted
+"""
+
+CREATE_BOOKINGS_SQL = f"""
+SELECT command_id AS booking_id,
+       'TKT-' || strftime(ts, '%Y%m%d') || '-' || CAST(10000 + command_id AS VARCHAR)
+         AS booking_ref,
+       user_id, showtime_id, CAST(total AS DECIMAL(10,2)) AS total_amount_lkr,
+       'CONFIRMED' AS booking_status, 'PAID' AS payment_status, booking_source,
+       customer_name, customer_email, customer_phone, ts AS created_at
+FROM ({_ACCEPTED_SALES_SQL})
+"""
+
+RECORD_PAYMENTS_SQL = f"""
+SELECT command_id AS booking_id, payment_method,
+       'PAY-TKT-' || strftime(ts, '%Y%m%d') || '-' || CAST(10000 + command_id AS VARCHAR)
+         AS transaction_ref,
+       CAST(total AS DECIMAL(10,2)) AS amount_lkr, 'SUCCESS' AS payment_status, ts AS paid_at
+FROM ({_ACCEPTED_SALES_SQL})
+"""
+
+APPEND_AUDIT_EVENTS_SQL = f"""
+SELECT user_id, 'CREATED_BOOKING' AS action,
+       'Booking TKT-' || strftime(ts, '%Y%m%d') || '-' || CAST(10000 + command_id AS VARCHAR)
+         || ' created for ' || customer_name || ' (' || CAST(len(seat_ids) AS VARCHAR)
+         || ' seats, Total: LKR ' || printf('%.2f', total) || ')' AS details,
+       CAST(NULL AS VARCHAR) AS ip_address, ts AS created_at
+FROM ({_ACCEPTED_SALES_SQL})
+"""
+
+RELEASE_HOLDS_SQL = f"""
+WITH a AS ({_ACCEPTED_SALES_SQL}),
+seat AS (SELECT DISTINCT showtime_id, unnest(seat_ids) AS seat_id FROM a)
+SELECT h.id, h.showtime_id, h.seat_id, h.session_id, h.expires_at FROM seat_holds h
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.showtime_id = h.showtime_id
+                                   AND a.session_id = h.session_id)
+  AND NOT EXISTS (SELECT 1 FROM seat s WHERE s.showtime_id = h.showtime_id
+                                        AND s.seat_id = h.seat_id)
+"""
+
+PLACE_HOLDS_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+ok AS ({CHECK_HOLD_REQUESTS_SQL}),
+req AS (SELECT p.* FROM p JOIN ok USING (command_id) WHERE ok.accepted),
+new AS (
+  SELECT showtime_id, unnest(list_distinct(seat_ids)) AS seat_id, session_id,
+         date_trunc('second', ts + INTERVAL 5 MINUTE) AS expires_at, 1 AS src, ts,
+         command_id
+  FROM req
+),
+allh AS (
+  SELECT * FROM new
+  UNION ALL
+  SELECT showtime_id, seat_id, session_id, expires_at, 0, NULL, NULL FROM seat_holds
+)
+SELECT showtime_id, seat_id, session_id, expires_at FROM allh
+QUALIFY row_number() OVER (PARTITION BY showtime_id, seat_id
+                           ORDER BY src DESC, ts DESC NULLS LAST, command_id DESC NULLS LAST) = 1
+"""

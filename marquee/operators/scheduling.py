@@ -476,3 +476,27 @@ SELECT p.id AS showtime_id, NOT (p.et > p.st) AS bad_interval,
        END AS conflicts
 FROM s p
 """
+
+SHOWTIMES_BY_DATE_SQL = f"""
+WITH r AS ({SHOWTIMES_FOR_MOVIE_SQL})
+SELECT movie_id, show_date, CAST(count(*) AS INTEGER) AS show_count,
+       list({{'showtime_id': showtime_id, 'hall_id': hall_id, 'hall_name': hall_name,
+              'start_time': start_time, 'end_time': end_time}}
+            ORDER BY start_time, showtime_id) AS shows
+FROM r GROUP BY movie_id, show_date
+"""
+
+EXPIRE_SHOWTIMES_SQL = """
+SELECT id, CASE WHEN show_date < DATE '2026-12-15' THEN false ELSE is_active END AS is_active
+FROM showtimes
+"""
+
+DEACTIVATE_SHOWTIMES_SQL = """
+WITH s AS (
+  SELECT id, is_active,
+         CASE WHEN length(start_time) = 5 THEN start_time || ':00' ELSE start_time END AS st,
+         CASE WHEN length(end_time) = 5 THEN end_time || ':00' ELSE end_time END AS et
+  FROM showtimes
+)
+SELECT id, CASE WHEN NOT (et > st) THEN false ELSE is_active END AS is_active FROM s
+"""

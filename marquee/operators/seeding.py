@@ -108,3 +108,14 @@ def seed_tables(
             F.lit(None).cast("timestamp_ntz").alias("created_at"),
         )
     return t.replace(**out)
+
+
+GENERATE_SEATS_SQL = """
+WITH r AS (
+  SELECT id AS hall_id, unnest(range(rows_count)) AS i, cols_count FROM halls
+  WHERE rows_count > 0 AND cols_count > 0 AND rows_count <= 26
+)
+SELECT hall_id, chr(CAST(65 + i AS INTEGER)) || CAST(c AS VARCHAR) AS seat_number, chr(CAST(65 + i AS INTEGER)) AS row_label,
+       CAST(c AS INTEGER) AS col_number, CAST(1 AS BIGINT) AS seat_type_id
+FROM (SELECT hall_id, i, unnest(range(1, cols_count + 1)) AS c FROM r)
+"""

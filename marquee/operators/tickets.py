@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import money_text
-from marquee.operators.bookings import booking_details
+from marquee.operators.bookings import BOOKING_DETAILS_SQL, booking_details
 from marquee.sources.tables import Tables
 
 
@@ -55,3 +55,32 @@ def ticket_lines(t: Tables, details: DataFrame | None = None) -> DataFrame:
         F.col("line.tier").alias("tier"),
         F.concat(F.lit("Rs. "), money_text("line.amount")).alias("amount_text"),
     )
+
+
+TICKET_MANIFEST_SQL = f"""
+SELECT booking_id, booking_ref,
+       'BOXOFFICE|REF:' || booking_ref || '|BOOKING_ID:' || CAST(booking_id AS VARCHAR)
+         || '|STATUS:' || coalesce(booking_status, 'None') AS qr_text,
+       movie_title, language, duration_mins, hall_name, show_date,
+       substr(start_time, 1, 5) AS show_time, customer_name, customer_phone,
+       CASE WHEN coalesce(payment_method, '') = '' THEN 'ONLINE' ELSE payment_method END
+         AS payment_label,
+       booking_source
+FROM ({BOOKING_DETAILS_SQL})
+"""
+
+TICKET_LINES_SQL = f"""
+WITH d AS ({BOOKING_DETAILS_SQL}),
+seats AS (
+  SELECT booking_id, CAST(generate_subscripts(seats, 1) AS INTEGER) AS line_no,
+         unnest(seats) AS s
+  FROM d
+)
+SELECT booking_id, line_no, s.seat_number AS label, coalesce(s.seat_type_name, '') AS tier,
+       'Rs. ' || format('{{:,.2f}}', s.price_lkr) AS amount_text
+FROM seats
+UNION ALL
+SELECT booking_id, CAST(len(seats) + 1 AS INTEGER), 'TOTAL AMOUNT', '',
+       'Rs. ' || format('{{:,.2f}}', total_amount_lkr)
+FROM d
+"""

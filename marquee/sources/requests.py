@@ -74,3 +74,39 @@ def parse_requests(commands: DataFrame, walk_in_email: str = WALK_IN_EMAIL) -> D
     column, which falls back to a sort-based aggregate).
     """
     return typed_commands(commands.distinct(), walk_in_email)
+
+
+# Characters removed around contact fields: the same white space as the
+# column expression (ASCII blanks and controls 0x1c-0x1f, 0x85 and the
+# Unicode space separators).
+WHITE_SPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+          + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+# The parsed request log as a statement over the ``commands`` view (default walk-in address).
+PARSE_REQUESTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM commands),
+c AS (
+  SELECT *,
+    trim(customer_name, '{WHITE_SPACE}') AS n, trim(customer_email, '{WHITE_SPACE}') AS e,
+    trim(customer_phone, '{WHITE_SPACE}') AS p, trim(payment_method, '{WHITE_SPACE}') AS m,
+    kind = 'BOOK' AND coalesce(booking_source = 'ONLINE', false) AS online,
+    kind = 'BOOK' AND NOT coalesce(booking_source = 'ONLINE', false) AS counter
+  FROM d
+)
+SELECT command_id, ts, kind, showtime_id,
+  list_filter(list_transform(
+    list_filter(string_split(coalesce(seat_list, ''), ','),
+                lambda x: regexp_full_match(x, '[0-9]+')),
+    lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) AS seat_ids,
+  session_id, user_id, booking_source,
+  CASE WHEN counter THEN coalesce(n, '{WALK_IN_NAME}') ELSE n END AS customer_name,
+  CASE WHEN counter THEN coalesce(e, '{WALK_IN_EMAIL}') ELSE e END AS customer_email,
+  CASE WHEN counter THEN coalesce(p, '{WALK_IN_PHONE}') ELSE p END AS customer_phone,
+  CASE WHEN online THEN coalesce(nullif(m, ''), '{ONLINE_PAYMENT}')
+       WHEN counter THEN coalesce(nullif(m, ''), '{COUNTER_PAYMENT}') ELSE m END AS payment_method,
+  booking_id,
+  NOT (online AND (coalesce(n, '') = '' OR coalesce(e, '') = '' OR coalesce(p, '') = '')) AS valid,
+  CASE WHEN online AND (coalesce(n, '') = '' OR coalesce(e, '') = '' OR coalesce(p, '') = '')
+       THEN 'MISSING_CONTACT' END AS reason
+FROM c
+"""

@@ -138,3 +138,9 @@ def table_row_counts(tables: Tables, names: Iterable[str] = TABLE_NAMES) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Rows per table, over the tables registered as views (the request log included).
+LOAD_CINEMA_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES
+)
