@@ -127,17 +127,22 @@ def create_bookings(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
     )
 
 
-def create_tickets(t: Tables, accepted: DataFrame) -> DataFrame:
+def create_tickets(
+    t: Tables, accepted: DataFrame, first=None, width=None
+) -> DataFrame:
     """One ticket per distinct seat of each accepted sale, at the tier's current
     price.  Ticket ids follow the largest existing id: the sale's offset
-    among the new booking ids times the widest sale, plus the seat's position
-    in its sale — unique, and the same on every rerun."""
+    among the new booking ids (from ``first``, default the smallest) times
+    ``width`` (default the widest sale), plus the seat's position in its
+    sale — unique, and the same on every rerun."""
     prices = t.seats.select(F.col("id").alias("seat_id"), "seat_type_id").join(
         F.broadcast(t.seat_types.select(F.col("id").alias("seat_type_id"), "base_price_lkr")),
         "seat_type_id",
     )
-    first = accepted.select(F.min("command_id")).scalar()
-    width = accepted.select(F.max(F.size(F.array_distinct("seat_ids")))).scalar()
+    if first is None:
+        first = accepted.select(F.min("command_id")).scalar()
+    if width is None:
+        width = accepted.select(F.max(F.size(F.array_distinct("seat_ids")))).scalar()
     return (
         accepted.select(
             F.col("command_id").alias("booking_id"),
@@ -167,6 +172,18 @@ def record_payments(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
     )
 
 
+def payment_rows(t: Tables, new: DataFrame, first=None) -> DataFrame:
+    """``payments`` rows for ``new`` payments (one per new booking); ids follow
+    the largest existing id, offset by the booking id from ``first``
+    (default the smallest new booking id)."""
+    if first is None:
+        first = new.select(F.min("booking_id")).scalar()
+    return new.select(
+        (max_id(t.payments) + F.col("booking_id") - first + 1).alias("id"), "booking_id",
+        "payment_method", "transaction_ref", "amount_lkr", "payment_status", "paid_at",
+    )
+
+
 def append_payments(t: Tables, new: DataFrame) -> DataFrame:
     """New ``payments``: existing rows plus ``new`` payments (one per new
     booking), whose ids follow the largest existing id in booking order."""
