@@ -1,5 +1,5 @@
 """Shared fixtures: a local Spark session, the test tables and a DuckDB
-runner that evaluates the reference statements over the same Parquet files."""
+runner that evaluates the independent SQL statements over the same Parquet files."""
 
 from __future__ import annotations
 
