@@ -85,3 +85,69 @@ def test_maintenance_is_idempotent(spark, small):
     added = once.join(t.showtimes.select("id"), "id", "left_anti")
     per_day = {r[0]: r[1] for r in added.groupBy("show_date").count().collect()}
     assert all(v == 5 for v in per_day.values())
+
+
+def _admit_model(location):
+    import os
+
+    import pyarrow.parquet as pq
+
+    def hms(t):
+        return t + ":00" if t is not None and len(t) == 5 else t
+
+    rows = [r for r in pq.read_table(os.path.join(location, "showtimes.parquet")).to_pylist()
+            if r["is_active"] is True]
+    rows.sort(key=lambda r: (r["hall_id"], r["show_date"], r["created_at"] is None,
+                             r["created_at"] or dt.datetime.min, r["id"]))
+    out, admitted, group = {}, [], None
+    for r in rows:
+        if (r["hall_id"], r["show_date"]) != group:
+            group, admitted = (r["hall_id"], r["show_date"]), []
+        s, e = hms(r["start_time"]), hms(r["end_time"])
+        if not e > s:
+            out[r["id"]] = (False, "BAD_INTERVAL")
+        elif any(a < e and b > s for a, b in admitted):
+            out[r["id"]] = (False, "OVERLAP")
+        else:
+            admitted.append((s, e))
+            out[r["id"]] = (True, None)
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_admission_matches_serial_model(spark, request, which):
+    location = request.getfixturevalue(which)
+    got = {r.showtime_id: (r.admitted, r.reason)
+           for r in scheduling.admit_showtimes(load_tables(spark, location)).collect()}
+    assert got == _admit_model(location)
+
+
+def test_fill_schedule_fallbacks(spark):
+    # Made-up catalog: two movies showing, two active halls and one inactive.
+    from tests.golden import frame
+
+    movies = frame(spark, "movies", [
+        dict(id=20, title="B", status="NOW SHOWING", is_deleted=False),
+        dict(id=10, title="A", status="NOW SHOWING", is_deleted=False),
+        dict(id=30, title="C", status="NOW SHOWING", is_deleted=True),
+    ])
+    halls = frame(spark, "halls", [
+        dict(id=7, name="h7", is_active=True), dict(id=5, name="h5", is_active=True),
+        dict(id=3, name="h3", is_active=None),
+    ])
+    shows = frame(spark, "showtimes", [
+        dict(id=1, movie_id=10, hall_id=5, show_date=dt.date(2026, 12, 30), start_time="10:00",
+             end_time="12:00", is_active=True),
+        dict(id=2, movie_id=10, hall_id=5, show_date=dt.date(2026, 12, 31), start_time="10:00",
+             end_time="12:00", is_active=False),
+    ])
+    t = Tables(spark, frames={"movies": movies, "halls": halls, "showtimes": shows})
+    got = sorted((str(r.show_date), r.start_time, r.end_time, r.movie_id, r.hall_id)
+                 for r in scheduling.fill_schedule(t, dt.datetime(2026, 12, 29, 12), 3).collect())
+    slots = [("10:30:00", "13:00:00", 10, 5), ("18:30:00", "21:00:00", 10, 5),
+             ("14:00:00", "16:30:00", 20, 7), ("18:30:00", "21:30:00", 10, 5),
+             ("19:00:00", "22:00:00", 20, 7)]
+    want = sorted((d, *s) for d in ("2026-12-29", "2026-12-31") for s in slots)
+    assert got == want
+    none = t.replace(halls=halls.filter("id = 3"))
+    assert scheduling.fill_schedule(none, dt.datetime(2026, 12, 29, 12), 3).count() == 0
