@@ -237,6 +237,22 @@ def admit_showtimes(t: Tables) -> DataFrame:
     return decided.select(F.col("pid").alias("showtime_id"), "admitted", "reason")
 
 
+def admit_proposals(t: Tables, proposals: DataFrame) -> DataFrame:
+    """Admit new shows in order: each proposal (``seq``, ``hall_id``,
+    ``show_date``, ``start_time``, ``end_time``) is admitted unless it
+    overlaps an active show of the snapshot or a proposal admitted before it
+    (by ``seq``) in the same hall and date.  Rejections never block later
+    proposals.  Returns ``seq``, ``admitted`` and ``reason``."""
+    p = proposals.select(
+        F.col("seq").alias("pid"), "hall_id", "show_date",
+        hms("start_time").alias("start"), hms("end_time").alias("end"),
+    )
+    existing = _intervals(_active_shows(t)).drop("pid")
+    return admit_in_order(p, order=(F.col("pid"),), blocked=existing).select(
+        F.col("pid").alias("seq"), "admitted", "reason"
+    )
+
+
 def _last_changes(changes: DataFrame) -> DataFrame:
     w = Window.partitionBy("showtime_id").orderBy(F.col("seq").desc())
     return changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

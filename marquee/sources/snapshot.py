@@ -93,3 +93,9 @@ def write_changed(t: Tables, target: str, **frames: DataFrame) -> Tables:
         df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
         read_back[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return t.replace(**read_back)
+
+
+def export_json(df: DataFrame, folder: str) -> None:
+    """Write every row of ``df`` as one JSON object per line into ``folder``
+    (overwriting it), e.g. seat maps or search results for other clients."""
+    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(folder)

@@ -151,3 +151,29 @@ def test_fill_schedule_fallbacks(spark):
     assert got == want
     none = t.replace(halls=halls.filter("id = 3"))
     assert scheduling.fill_schedule(none, dt.datetime(2026, 12, 29, 12), 3).count() == 0
+
+
+def test_admit_proposals_against_existing(spark):
+    # Made-up: show 1 in hall 1 on 2024-01-25, 18:30-21:00, and four proposals.
+    t = _shows(spark, [dict(id=1, movie_id=1, hall_id=1, show_date=D, start_time="18:30",
+                            end_time="21:00", is_active=True)])
+    p = spark.createDataFrame(
+        [(1, 1, D, "09:00", "11:00"), (2, 1, D, "10:30", "12:30"), (3, 1, D, "12:00", "14:00"),
+         (4, 1, D, "20:00", "22:00"), (5, 1, D, "21:00", "23:00"), (6, 1, D, "23:00", "01:00")],
+        "seq long, hall_id long, show_date date, start_time string, end_time string",
+    )
+    got = {r.seq: (r.admitted, r.reason) for r in scheduling.admit_proposals(t, p).collect()}
+    assert got == {1: (True, None), 2: (False, "OVERLAP"), 3: (True, None),
+                   4: (False, "OVERLAP"), 5: (True, None), 6: (False, "BAD_INTERVAL")}
+
+
+def test_table_jobs_are_idempotent(spark, small):
+    from marquee.operators import reservations
+
+    t = load_tables(spark, small)
+    for job, name in ((scheduling.deactivate_showtimes, "showtimes"),
+                      (scheduling.expire_showtimes, "showtimes"),
+                      (reservations.purge_expired_holds, "seat_holds")):
+        once = job(t).cache()
+        twice = job(t.replace(**{name: once}))
+        assert_same(twice, rows_of(once))
