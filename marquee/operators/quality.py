@@ -75,3 +75,33 @@ def check_constraints(t: Tables, tables=CHECKED_TABLES) -> DataFrame:
 def violation_summary(violations: DataFrame) -> DataFrame:
     """Count of breaches per table and rule."""
     return violations.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
+def _constraint_statements() -> str:
+    parts = []
+    for name in CHECKED_TABLES:
+        for c in REQUIRED.get(name, ()):
+            parts.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'NOT_NULL', '{c}' "
+                         f"FROM {name} WHERE {c} IS NULL")
+        for c, limit in MAX_LENGTH.get(name, {}).items():
+            parts.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'TOO_LONG', '{c}' "
+                         f"FROM {name} WHERE length({c}) > {limit}")
+        for key in [("id",), *UNIQUE_KEYS.get(name, [])]:
+            cols = ", ".join(key)
+            present = " AND ".join(f"{k} IS NOT NULL" for k in key)
+            parts.append(
+                f"SELECT '{name}', CAST(id AS VARCHAR), 'DUPLICATE', '{'+'.join(key)}' "
+                f"FROM {name} WHERE {present} AND ({cols}) IN "
+                f"(SELECT {cols} FROM {name} WHERE {present} GROUP BY {cols} HAVING count(*) > 1)"
+            )
+    for child, column, parent in FOREIGN_KEYS:
+        parts.append(f"SELECT '{child}', CAST(id AS VARCHAR), 'FOREIGN_KEY', '{column}' "
+                     f"FROM {child} WHERE {column} IS NOT NULL "
+                     f"AND {column} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL)")
+    body = "\nUNION\n".join(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) v(table_name, row_id, rule, column_name)"
+
+
+# Every breach of the declared rules, as one statement over the tables
+# registered as views (built from the same rule lists as the scan above).
+CHECK_CONSTRAINTS_SQL = _constraint_statements()

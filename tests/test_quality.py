@@ -71,3 +71,26 @@ def test_defaults_keep_explicit_nulls(spark):
     assert row.booking_status == "CONFIRMED" and row.payment_status == "PAID"
     assert row.booking_source is None and row.created_at == dt.datetime(2026, 1, 2, 3, 4, 5)
     assert row.customer_name is None
+
+
+def test_scan_matches_sql_on_planted_rows(spark):
+    import os
+    import tempfile
+
+    from tests.conftest import assert_same, duck
+
+    # The made-up rows of the planted test, written out so both engines read them.
+    folder = tempfile.mkdtemp(prefix="marquee-planted-")
+    rows = {
+        "seat_types": [dict(id=1, name="Std", base_price_lkr=Decimal("1")),
+                       dict(id=2, name="Std", base_price_lkr=None)],
+        "halls": [dict(id=1, name="H" * 60, hall_type="x", capacity=1, rows_count=1, cols_count=1)],
+        "seats": [dict(id=1, hall_id=1, seat_number="A1", row_label="A", col_number=1, seat_type_id=1),
+                  dict(id=2, hall_id=1, seat_number="A1", row_label="A", col_number=1, seat_type_id=3)],
+    }
+    t = Tables(spark, frames={n: _frame(spark, n, r) for n, r in rows.items()})
+    for n in [x for x in quality.CHECKED_TABLES if x not in rows]:
+        t = t.replace(**{n: _frame(spark, n, [])})
+    for n in quality.CHECKED_TABLES:
+        t[n].write.mode("overwrite").parquet(os.path.join(folder, f"{n}.parquet"))
+    assert_same(quality.check_constraints(t), duck(quality.CHECK_CONSTRAINTS_SQL, folder))
