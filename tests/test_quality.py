@@ -94,3 +94,21 @@ def test_scan_matches_sql_on_planted_rows(spark):
     for n in quality.CHECKED_TABLES:
         t[n].write.mode("overwrite").parquet(os.path.join(folder, f"{n}.parquet"))
     assert_same(quality.check_constraints(t), duck(quality.CHECK_CONSTRAINTS_SQL, folder))
+
+
+def test_load_rejects_a_stored_type_mismatch(spark, small):
+    import os
+
+    import pytest
+
+    from marquee.sources.tables import SchemaMismatch
+
+    folder = tempfile.mkdtemp(prefix="marquee-mismatch-")
+    t = load_tables(spark, small)
+    t.halls.withColumn("capacity", F.col("capacity").cast("string")).write.parquet(
+        os.path.join(folder, "halls.parquet"))
+    t.seat_types.drop("color_code").write.parquet(os.path.join(folder, "seat_types.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "halls", verify=True)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "seat_types", verify=True)
