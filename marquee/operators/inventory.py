@@ -8,8 +8,6 @@ and sales; hold checks also look at the hall and rival holds.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -316,11 +314,6 @@ def parse_json_records(text: DataFrame) -> DataFrame:
     return text.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
-def json_record(showtime_id: int, seats: list[dict]) -> str:
-    """A seat-map record as text (used to build expected records in checks)."""
-    return json.dumps({"showtime_id": showtime_id, "seats": seats})
-
-
 ACTIVE_HOLDS_SQL = """
 SELECT id, showtime_id, seat_id, session_id, expires_at FROM seat_holds
 WHERE expires_at > TIMESTAMP '2026-12-15 12:00:00'

@@ -102,3 +102,38 @@ def test_parse_keeps_only_digit_tokens(spark):
     assert (got[3].valid, got[3].reason, got[3].customer_name) == (False, "MISSING_CONTACT", "A")
     assert got[4].valid and got[4].customer_name == "Walk-in Customer" and got[4].payment_method == "Card"
     assert len(got) == 4
+
+
+def test_seat_map_export_round_trip(spark, small):
+    import tempfile
+
+    t = load_tables(spark, small)
+    records = inventory.seat_map_records(t)
+    folder = tempfile.mkdtemp(prefix="marquee-export-")
+    inventory.export_seat_maps(records, folder)
+    back = inventory.parse_json_records(spark.read.text(folder))
+    seats = back.select("showtime_id", F.explode("seats").alias("s")).select(
+        "showtime_id", "s.seat_id", "s.seat_number", "s.row_label", "s.col_number", "s.status",
+        "s.price")
+    upcoming = inventory.seat_map(t, from_date=dt.date(2026, 12, 15)).select(
+        "showtime_id", "seat_id", "seat_number", "row_label", "col_number", "status",
+        "base_price_lkr")
+    assert seats.exceptAll(upcoming).count() == 0 and upcoming.exceptAll(seats).count() == 0
+    ordered = back.select(F.col("seats.row_label").alias("r"), F.col("seats.col_number").alias("c"))
+    for row in ordered.collect():
+        keys = list(zip(row.r, row.c))
+        assert keys == sorted(keys)
+
+
+def test_export_json_round_trip(spark, small):
+    import tempfile
+
+    from marquee.operators import catalog
+    from marquee.sources.snapshot import export_json
+
+    t = load_tables(spark, small)
+    found = catalog.filter_movies(t)
+    folder = tempfile.mkdtemp(prefix="marquee-json-")
+    export_json(found, folder)
+    back = spark.read.schema(found.schema).json(folder)
+    assert back.exceptAll(found).count() == 0 and found.exceptAll(back).count() == 0
