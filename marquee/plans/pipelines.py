@@ -21,12 +21,14 @@ def load_cinema_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Write the violations table to a fresh folder and return it; the per
-    table and rule counts are ``quality.violation_summary`` of it."""
+    """Write the violations table and its count per table and rule to a fresh
+    folder; returns the violations read back."""
     t = load_tables(spark, location)
     target = work_dir(spark, "violations", folder)
-    quality.check_constraints(t).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    quality.check_constraints(t).write.mode("overwrite").parquet(f"{target}/violations")
+    violations = spark.read.parquet(f"{target}/violations")
+    quality.violation_summary(violations).write.mode("overwrite").parquet(f"{target}/summary")
+    return violations
 
 
 def write_table_snapshot(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
