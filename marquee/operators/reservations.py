@@ -283,7 +283,7 @@ def accepted_by_check(t: Tables, parsed: DataFrame, verdicts: DataFrame) -> Data
 # ---------------------------------------------------------------- the fold
 
 
-def _static_checks(t: Tables, parsed: DataFrame) -> DataFrame:
+def static_checks(t: Tables, parsed: DataFrame) -> DataFrame:
     """Per HOLD/BOOK command: the checks that need no earlier request.
 
     Adds ``static_reason`` (first failing order-independent check, or null),
@@ -413,7 +413,7 @@ def command_rows(
     of the booking it names: an existing booking, a sale request in
     ``parsed``, or one in ``book_targets`` (``booking_id``, ``showtime_id``).
     """
-    static = static if static is not None else _static_checks(t, parsed)
+    static = static if static is not None else static_checks(t, parsed)
     holdbook = static.filter(F.col("static_reason").isNull())
     cancels = parsed.filter(F.col("kind") == "CANCEL").select("command_id", "ts", "booking_id")
     targets = t.bookings.select(F.col("id").alias("booking_id"), "showtime_id").unionByName(
@@ -487,7 +487,7 @@ def resolve_reservations(
     # The parsed log feeds several branches (checks, routing, decisions);
     # persisting it once avoids re-reading and re-de-duplicating the log.
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    static = _static_checks(t, parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    static = static_checks(t, parsed).persist(StorageLevel.MEMORY_AND_DISK)
     rows, decided = command_rows(t, parsed, static=static)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     shows = rows.select("showtime_id").distinct()
