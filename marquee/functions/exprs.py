@@ -27,10 +27,12 @@ def col(c: str | Column) -> Column:
 
 
 def ts_lit(value: datetime | str) -> Column:
-    """A TIMESTAMP_NTZ literal."""
+    """A TIMESTAMP_NTZ literal, built from text so that no time zone applies."""
     if isinstance(value, str):
         value = datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    if hasattr(value, "to_pydatetime"):
+        value = value.to_pydatetime()
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: date | datetime | str) -> Column:
