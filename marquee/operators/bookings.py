@@ -19,18 +19,27 @@ from marquee.functions.exprs import contains_ci, date_lit, hms
 from marquee.sources.tables import Tables
 
 
-def seat_labels(t: Tables) -> DataFrame:
-    """Each booking's seat numbers, sorted as text and joined by ", "."""
+def seat_labels(t: Tables, bookings: DataFrame | None = None) -> DataFrame:
+    """Each booking's seat numbers, sorted as text and joined by ", ".
+
+    With ``bookings`` (a frame with ``booking_id``) only those bookings are
+    labelled: their tickets are selected with a semi join before the seats
+    are looked up, so a filtered register does not label every booking.
+    """
+    ids = (
+        bookings.select("booking_id").distinct() if bookings is not None
+        else t.bookings.select(F.col("id").alias("booking_id"))
+    )
+    tickets = t.booking_seats.select("booking_id", "seat_id")
+    if bookings is not None:
+        tickets = tickets.join(ids, "booking_id", "left_semi")
     labels = (
-        t.booking_seats.select("booking_id", "seat_id")
-        .join(t.seats.select(F.col("id").alias("seat_id"), "seat_number"), "seat_id")
+        tickets.join(t.seats.select(F.col("id").alias("seat_id"), "seat_number"), "seat_id")
         .groupBy("booking_id")
         .agg(F.array_join(F.array_sort(F.collect_list("seat_number")), ", ").alias("seat_labels"))
     )
-    return (
-        t.bookings.select(F.col("id").alias("booking_id"))
-        .join(labels, "booking_id", "left")
-        .select("booking_id", F.coalesce("seat_labels", F.lit("")).alias("seat_labels"))
+    return ids.join(labels, "booking_id", "left").select(
+        "booking_id", F.coalesce("seat_labels", F.lit("")).alias("seat_labels")
     )
 
 
@@ -125,13 +134,14 @@ def user_booking_history(t: Tables, user_ids: Iterable[int] | None = None) -> Da
     b = t.bookings.filter(F.col("user_id").isNotNull())
     if user_ids is not None:
         b = b.filter(F.col("user_id").isin([int(u) for u in user_ids]))
+    chosen = b.select(
+        "user_id", F.col("id").alias("booking_id"), "booking_ref", "showtime_id",
+        "booking_status", "total_amount_lkr", "created_at",
+    )
     return (
-        b.select(
-            "user_id", F.col("id").alias("booking_id"), "booking_ref", "showtime_id",
-            "booking_status", "total_amount_lkr", "created_at",
-        )
+        chosen
         .join(show_dimension(t), "showtime_id")
-        .join(seat_labels(t), "booking_id", "left")
+        .join(seat_labels(t, chosen), "booking_id", "left")
         .select(
             "user_id", "booking_id", "booking_ref", "movie_title", "hall_name", "show_date",
             "start_time", "booking_status", "total_amount_lkr", "seat_labels", "created_at",
@@ -167,14 +177,17 @@ def booking_register(
     pays = t.payments.select(
         "booking_id", F.col("id").alias("payment_id"), "payment_method"
     )
+    chosen = b.select(
+        F.col("id").alias("booking_id"), "booking_ref", "customer_name", "customer_phone",
+        "showtime_id", "booking_status", "booking_source", "total_amount_lkr", "created_at",
+    )
+    filtered = any(v for v in (date_from, date_to, search, status, source))
+    labels = seat_labels(t, chosen) if filtered else seat_labels(t)
     return (
-        b.select(
-            F.col("id").alias("booking_id"), "booking_ref", "customer_name", "customer_phone",
-            "showtime_id", "booking_status", "booking_source", "total_amount_lkr", "created_at",
-        )
+        chosen
         .join(show_dimension(t), "showtime_id")
         .join(pays, "booking_id", "left")
-        .join(seat_labels(t), "booking_id", "left")
+        .join(labels, "booking_id", "left")
         .select(
             "booking_id", "payment_id", "booking_ref", "customer_name", "customer_phone",
             "movie_title", "hall_name", "show_date", "booking_status", "booking_source",

@@ -54,3 +54,16 @@ def test_register_users_rejects_taken_emails(spark, small):
     for r in rows:
         assert r.accepted == (r.email not in taken)
         assert r.email == r.email.lower().strip()
+
+
+def test_filtered_register_labels_only_its_bookings(spark, small):
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, small)
+    full = {(r.booking_id, r.payment_id): r for r in bookings.booking_register(t).collect()}
+    some = bookings.booking_register(t, search="a", status="CONFIRMED").collect()
+    assert some and all(r.booking_status == "CONFIRMED" for r in some)
+    assert all(full[(r.booking_id, r.payment_id)] == r for r in some)
+    hist = bookings.user_booking_history(t, user_ids=[1]).collect()
+    everyone = bookings.user_booking_history(t).filter(F.col("user_id") == 1).collect()
+    assert hist == everyone
