@@ -82,9 +82,21 @@ def booking_details(
     refs: Iterable[str] | None = None,
 ) -> DataFrame:
     """Full booking view with one payment method and the nested, sorted seats."""
+    b = _select_bookings(t, ids, refs).select(
+        F.col("id").alias("booking_id"), "booking_ref", "booking_status", "booking_source",
+        "total_amount_lkr", "customer_name", "customer_phone", "showtime_id",
+    )
+    ticket_rows = t.booking_seats.select(F.col("id").alias("ticket_id"), "booking_id", "seat_id",
+                                         "price_lkr")
+    payment_rows = t.payments
+    if ids is not None or refs is not None:
+        # Only the chosen bookings' tickets and payments are read further.
+        chosen = b.select("booking_id")
+        ticket_rows = ticket_rows.join(chosen, "booking_id", "left_semi")
+        payment_rows = payment_rows.join(chosen, "booking_id", "left_semi")
     tiers = t.seat_types.select(F.col("id").alias("seat_type_id"), F.col("name").alias("tier"))
     tickets = (
-        t.booking_seats.select(F.col("id").alias("ticket_id"), "booking_id", "seat_id", "price_lkr")
+        ticket_rows
         .join(t.seats.select(F.col("id").alias("seat_id"), "seat_number", "seat_type_id"), "seat_id")
         .join(tiers, "seat_type_id", "left")
         .groupBy("booking_id")
@@ -108,13 +120,9 @@ def booking_details(
             ).alias("seats"),
         )
     )
-    first_payment = t.payments.groupBy("booking_id").agg(
+    first_payment = payment_rows.groupBy("booking_id").agg(
         F.min_by("payment_method", "id").alias("payment_method")
     )
-    b = _select_bookings(t, ids, refs).select(
-        F.col("id").alias("booking_id"), "booking_ref", "booking_status", "booking_source",
-        "total_amount_lkr", "customer_name", "customer_phone", "showtime_id",
-    )
     empty = F.array().cast(tickets.schema["seats"].dataType)
     return (
         b.join(show_dimension(t), "showtime_id")

@@ -67,3 +67,14 @@ def test_filtered_register_labels_only_its_bookings(spark, small):
     hist = bookings.user_booking_history(t, user_ids=[1]).collect()
     everyone = bookings.user_booking_history(t).filter(F.col("user_id") == 1).collect()
     assert hist == everyone
+
+
+def test_details_by_id_and_ref(spark, small):
+    t = load_tables(spark, small)
+    full = {r.booking_id: r for r in bookings.booking_details(t).collect()}
+    some = list(full)[:7]
+    by_id = bookings.booking_details(t, ids=some).collect()
+    assert sorted(r.booking_id for r in by_id) == sorted(some)
+    assert all(full[r.booking_id] == r for r in by_id)
+    ref = full[some[0]].booking_ref
+    assert [r.booking_id for r in bookings.booking_details(t, refs=[ref]).collect()] == [some[0]]
