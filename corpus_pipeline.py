@@ -8,8 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import simhash
+from marquee.llm import bpe, decontaminate, quality, simhash
 from marquee.llm.common import read_table, stored
+from marquee.llm.queries import tokenizer_path
+
+
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents that the quality classifier rejects go."""
+    return quality.drop_poor(docs, read_table(spark, location, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -17,8 +23,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
     return simhash.keep_one(docs)
 
 
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents with benchmark passages in at least a twentieth of their words go."""
+    return decontaminate.drop_contaminated(docs, read_table(spark, location, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Every document that is left, with its token ids."""
+    return bpe.encode(docs, tokenizer_path())
+
+
 STAGES = [
+    ("quality classifier", drop_poor_documents),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_text),
+    ("token ids", encode_documents),
 ]
 
 

@@ -3,12 +3,48 @@ the folder that holds the tables, and returns one row per document or page."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import simhash
+from marquee.llm import bpe, decontaminate, quality, simhash
 from marquee.llm.common import read_table
 
 
 def simhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Each document's SimHash and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, location, "documents"))
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's quality score, learned from the labelled documents."""
+    scored = quality.score_documents(
+        read_table(spark, location, "documents"), read_table(spark, location, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.REJECT_BELOW).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = decontaminate.find_passages(
+        read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated().alias("contaminated"), "longest")
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file, in ``folder`` or where TOKENIZER_DIR points."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document as token ids and back; digests stand for both."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, tokenizer_path()).drop("text")
+    return bpe.decode(encoded, tokenizer_path()).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
