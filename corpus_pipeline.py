@@ -7,8 +7,9 @@ Run it with ``run(spark, folder)``, where the folder holds the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, quality, simhash
+from marquee.llm import bpe, decontaminate, lines, quality, simhash
 from marquee.llm.common import read_table, stored
 from marquee.llm.queries import tokenizer_path
 
@@ -18,6 +19,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, location: str) ->
     return quality.drop_poor(docs, read_table(spark, location, "labels"))
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Lines that occur earlier go, and with them documents of which nothing is left."""
+    cleaned = lines.dedupe_lines(docs)
+    emptied = F.col("removed").isNotNull() & (F.col("text") == "")
+    return cleaned.where(~emptied).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Of every group of near copies, one document stays."""
     return simhash.keep_one(docs)
@@ -35,6 +43,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 STAGES = [
     ("quality classifier", drop_poor_documents),
+    ("line dedup", drop_repeated_lines),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_text),
     ("token ids", encode_documents),

@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 LEXICON_WORDS = 50_000
 REMEMBERED_WORDS = 300_000
 
+NO_RANK = 1 << 40
+
 #: What counts as white space, as part of a character class.
 WHITE_SPACE = r"\t-\r\x20\x85\p{Z}"
 
@@ -73,27 +75,23 @@ class Vocabulary:
             yield from self.split(part) if odd else part.split()
 
     def merged(self, word: str) -> list[int]:
-        """Token ids of one word: in each piece, the pair of the lowest rank is
-        joined everywhere until no pair has a rank."""
+        """Token ids of one word: in each piece, the first pair of the lowest
+        rank is joined until no pair has a rank."""
         if word.startswith(" "):
             return [self.special[word[1:]]]
-        ids: list[int] = []
+        ids, rank = [], self.rank.get
         for piece in self.pieces.findall(word):
             parts = [self.letters[b] for b in piece.encode()]
             parts[-1] += self.ending
-            while len(parts) > 1:
-                rank, pair = min((self.rank.get(p, 1 << 40), p) for p in zip(parts, parts[1:], strict=False))
-                if rank == 1 << 40:
-                    break
-                joined, i = [], 0
-                while i < len(parts):
-                    if i + 1 < len(parts) and (parts[i], parts[i + 1]) == pair:
-                        joined.append(parts[i] + parts[i + 1])
-                        i += 2
-                    else:
-                        joined.append(parts[i])
-                        i += 1
-                parts = joined
+            ranks = [rank(p, NO_RANK) for p in zip(parts, parts[1:], strict=False)]
+            while ranks and (low := min(ranks)) != NO_RANK:
+                i = ranks.index(low)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_RANK)
+                if i < len(ranks):
+                    ranks[i] = rank((parts[i], parts[i + 1]), NO_RANK)
             ids += [self.ids[p] for p in parts]
         return ids
 
@@ -203,7 +201,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], settings, most: int) -> Iter
     for batch in batches:
         for text in batch.column(0):
             counts.update(vocabulary.words(text.as_py() or ""))
-        if len(counts) > 20 * most:
+        if len(counts) > 4 * most:
             yield out(counts.most_common(most))
             counts.clear()
     yield out(counts.most_common(most))

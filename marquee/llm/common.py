@@ -3,6 +3,9 @@ broadcast only what was counted first, and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +69,29 @@ def components(edges: DataFrame, purpose: str) -> DataFrame:
             break
         before = now
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key, rows: int = 200_000) -> Iterator[pa.Table]:
+    """Join batches that come sorted by ``key(table)``, an array, so that no
+    value of it is cut in two; each table has at least ``rows`` rows where the
+    batches allow it."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = key(table)
+        cut = int(keys.searchsorted(keys[-1]))
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut).combine_chunks().to_batches()
+        size, rows = table.num_rows - cut, max(rows, 2 * (table.num_rows - cut))
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def column(table: pa.Table, name: str):
+    return table.column(name).to_numpy(zero_copy_only=False)

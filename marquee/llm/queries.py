@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, quality, simhash
+from marquee.llm import bpe, decontaminate, lines, quality, simhash
 from marquee.llm.common import read_table
 
 
@@ -17,6 +17,12 @@ def simhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, location, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each document without the lines that an earlier place already has."""
+    cleaned = lines.dedupe_lines(read_table(spark, location, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)))
+
+
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality score, learned from the labelled documents."""
     scored = quality.score_documents(

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import components, join_counted, stored
+from marquee.llm.common import column, components, join_counted, stored, whole_groups
 
 #: Offset and width of the blocks of a fingerprint.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
@@ -56,7 +56,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
             [batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Give the ends of every link (a, b) the smaller of their labels, until
     all links agree.  Labels are positions, and a label's own label is itself."""
     while True:
@@ -82,7 +82,7 @@ def _links(key: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: int):
         for i in range(0, size, step):
             rows, cols = np.nonzero(
                 np.bitwise_count(own[i : i + step, None] ^ own[None, i:]) <= distance)
-            label = _merge(label, at[start + i + rows], at[start + i + cols])
+            label = merge_labels(label, at[start + i + rows], at[start + i + cols])
     room = np.repeat(np.where(sizes > SMALL_BUCKET, 0, starts + sizes), sizes)
     i = np.arange(len(key))
     for lag in range(1, SMALL_BUCKET):
@@ -90,30 +90,16 @@ def _links(key: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: int):
         if not len(i):
             break
         near = i[np.bitwise_count(bits[i] ^ bits[i + lag]) <= distance]
-        label = _merge(label, at[near], at[near + lag])
+        label = merge_labels(label, at[near], at[near + lag])
     moved = np.flatnonzero(label != np.arange(len(names)))
     return names[moved], names[label[moved]]
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Over rows sorted by key: whole buckets are compared as they fill."""
-
-    def out(rows):
-        a, b = _links(rows[0], rows[1].view(np.uint64), rows[2], distance)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    held = np.empty((3, 0), dtype=np.int64)
-    for batch in batches:
-        new = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        rows = np.concatenate([held, new], axis=1)
-        last = np.searchsorted(rows[0], rows[0][-1]) if rows.shape[1] else 0
-        if last < 200_000:
-            held = rows
-            continue
-        yield out(rows[:, :last])
-        held = rows[:, last:]
-    if held.shape[1]:
-        yield out(held)
+    for rows in whole_groups(batches, lambda t: column(t, "key")):
+        a, b = _links(column(rows, "key"), column(rows, "bits").view(np.uint64),
+                      column(rows, "node"), distance)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _block_pairs():
