@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, lines, quality, simhash
+from marquee.llm import bpe, decontaminate, kdtree, lines, merkle, quality, simhash
 from marquee.llm.common import read_table
 
 
@@ -54,3 +54,30 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fingerprinted_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's Merkle fingerprint, held against the next document's and
+    against that of the same text with its last quarter replaced."""
+    pairs = merkle.with_edited_text(merkle.with_next_text(read_table(spark, location, "documents")))
+    parts = pairs.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        merkle.tree(F.col("text")).alias("tree"), merkle.tree(F.col("edited")).alias("edited_tree"),
+        merkle.sketch(F.col("text")).alias("leaves"), merkle.sketch(F.col("edited")).alias("edited_leaves"),
+        merkle.sketch(F.col("next_text")).alias("next_leaves"))
+    return parts.select(
+        "doc_id", "n_chars", "edited_sha256",
+        merkle.fingerprint(merkle.root(F.col("tree")), F.col("leaves")).alias("fingerprint"),
+        merkle.fingerprint(merkle.root(F.col("edited_tree")), F.col("edited_leaves"))
+        .alias("edited_fingerprint"),
+        merkle.likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
+        merkle.likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
+        F.get(merkle.edited_branches(F.col("tree"), F.col("edited_tree")), F.lit(0))
+        .alias("first_edit"))
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's shard and slot, for 24 shards of nearly equal bytes."""
+    placed = kdtree.assign_shards(read_table(spark, location, "documents"))
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
