@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, kdtree, lines, merkle, quality, simhash
+from marquee.llm import bpe, decontaminate, html, kdtree, lines, merkle, quality, simhash, urls
 from marquee.llm.common import read_table
 
 
@@ -81,3 +81,21 @@ def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
     """Each document's shard and slot, for 24 shards of nearly equal bytes."""
     placed = kdtree.assign_shards(read_table(spark, location, "documents"))
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+#: Which parts of which sites are known to be wanted.
+URL_RULES = [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+    ("block", "net/es/"), ("block", "net/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the company it keeps."""
+    return urls.judge_urls(read_table(spark, location, "pages"), URL_RULES)
+
+
+def extracted_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page."""
+    return html.extract_text(read_table(spark, location, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
