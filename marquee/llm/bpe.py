@@ -15,9 +15,10 @@ import os
 import struct
 import tempfile
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words in the lexicon, and words a task remembers with their ids at a time.
+#: Words in the lexicon, and words a worker remembers with their ids at a time.
 LEXICON_WORDS = 50_000
 REMEMBERED_WORDS = 300_000
 
-NO_RANK = 1 << 40
+#: Token ids have at most so many bits.
+BITS = 20
+NO_RANK = 1 << 60
 
 #: What counts as white space, as part of a character class.
 WHITE_SPACE = r"\t-\r\x20\x85\p{Z}"
@@ -50,7 +53,9 @@ class Vocabulary:
         given = json.loads(settings)
         model = given["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.rank = {tuple(m): n for n, m in enumerate(model["merges"])}
+        # Each pair of ids, as one number, with its rank and the id it becomes.
+        self.joined = {self.ids[a] << BITS | self.ids[b]: n << BITS | self.ids[a + b]
+                       for n, (a, b) in enumerate(model["merges"])}
         self.ending = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in given["added_tokens"]}
         self.tokens = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
@@ -62,37 +67,43 @@ class Vocabulary:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
 
-    def words(self, text: str) -> Iterator[str]:
+    def words(self, text: str) -> list[str]:
         """Words between white space in composed lower case.  A special token
         that stands exactly so in the text comes with a space before it."""
-        for n, part in enumerate(self.marks.split(text)):
-            if n % 2:
-                yield " " + part
-                continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            # str.split() also parts words at four control characters.
-            odd = any(c in part for c in "\x1c\x1d\x1e\x1f")
-            yield from self.split(part) if odd else part.split()
+        if not any(token in text for token in self.special):
+            return self.plain_words(text)
+        parts = self.marks.split(text)
+        return [w for n, part in enumerate(parts)
+                for w in ([" " + part] if n % 2 else self.plain_words(part))]
+
+    def plain_words(self, text: str) -> list[str]:
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # str.split() also parts words at four control characters.
+        odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
+        return self.split(text) if odd else text.split()
 
     def merged(self, word: str) -> list[int]:
         """Token ids of one word: in each piece, the first pair of the lowest
         rank is joined until no pair has a rank."""
         if word.startswith(" "):
             return [self.special[word[1:]]]
-        ids, rank = [], self.rank.get
-        for piece in self.pieces.findall(word):
-            parts = [self.letters[b] for b in piece.encode()]
-            parts[-1] += self.ending
-            ranks = [rank(p, NO_RANK) for p in zip(parts, parts[1:], strict=False)]
+        ids, joined = [], self.joined.get
+        for piece in [word] if word.isalpha() else self.pieces.findall(word):
+            # Visible ASCII characters stand for themselves.
+            plain = piece.isascii() and piece.isprintable()
+            letters = piece if plain else [self.letters[b] for b in piece.encode()]
+            parts = [self.ids[c] for c in letters[:-1]]
+            parts.append(self.ids[letters[-1] + self.ending])
+            ranks = [joined(a << BITS | b, NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
             while ranks and (low := min(ranks)) != NO_RANK:
                 i = ranks.index(low)
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-                del ranks[i]
+                parts[i] = low & (1 << BITS) - 1
+                del parts[i + 1], ranks[i]
                 if i:
-                    ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_RANK)
+                    ranks[i - 1] = joined(parts[i - 1] << BITS | parts[i], NO_RANK)
                 if i < len(ranks):
-                    ranks[i] = rank((parts[i], parts[i + 1]), NO_RANK)
-            ids += [self.ids[p] for p in parts]
+                    ranks[i] = joined(parts[i] << BITS | parts[i + 1], NO_RANK)
+            ids += parts
         return ids
 
 
@@ -174,7 +185,7 @@ class Lexicon:
 
 
 class _Remembered(dict):
-    """Words of a task with their ids as bytes: from the lexicon, else merged."""
+    """Words met so far with their ids as bytes: from the lexicon, else merged."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         super().__init__()
@@ -182,14 +193,24 @@ class _Remembered(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.lexicon.get(word)
-        if ids is None:
-            ids = self.vocabulary.merged(word)
+        if ids is not None:
+            got = array("i", ids).tobytes()
+        elif not word.isalpha() and len(pieces := self.vocabulary.pieces.findall(word)) > 1 and word[0] != " ":
+            got = b"".join([self[p] for p in pieces])
+        else:
+            got = array("i", self.vocabulary.merged(word)).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = got = np.array(ids, dtype="<i4").tobytes()
+        self[word] = got
         return got
 
 
+@lru_cache(maxsize=1)
+def _remembered(settings: str, lexicon: bytes) -> _Remembered:
+    """One for all tasks that a worker process runs with the same lexicon."""
+    return _Remembered(Vocabulary(settings), Lexicon(lexicon))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], settings, most: int) -> Iterator[pa.RecordBatch]:
     vocabulary, counts = Vocabulary(settings.value), Counter()
 
@@ -218,8 +239,8 @@ def frequent_words(docs: DataFrame, settings, most: int = LEXICON_WORDS) -> list
 
 
 def _encode(batches: Iterator[pa.RecordBatch], settings, lexicon, text: int) -> Iterator[pa.RecordBatch]:
-    vocabulary = Vocabulary(settings.value)
-    ids_of = _Remembered(vocabulary, Lexicon(lexicon.value))
+    ids_of = _remembered(settings.value, lexicon.value)
+    vocabulary = ids_of.vocabulary
     for batch in batches:
         rows = [b"".join([ids_of[w] for w in vocabulary.words(t.as_py() or "")])
                 for t in batch.column(text)]
@@ -247,9 +268,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], settings, ids: int) -> Iterator[pa.RecordBatch]:
-    tokens = Vocabulary(settings.value).tokens
+    tokens = np.array(Vocabulary(settings.value).tokens, dtype=object)
     for batch in batches:
-        texts = [" ".join([tokens[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else None
+        texts = [" ".join(tokens[row.values.to_numpy()].tolist()) if row.is_valid else None
                  for row in batch.column(ids)]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
