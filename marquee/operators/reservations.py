@@ -552,7 +552,8 @@ def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:
     )
     tickets = t.booking_seats.unionByName(create_tickets(t, sales))
     payments = append_payments(t, record_payments(sales, prefix))
-    touched = r.fold_records("H").select("showtime_id").distinct()
+    # Every folded show counts, also one whose last hold a sale has ended.
+    touched = r.fold.select("showtime_id").distinct()
     untouched = t.seat_holds.join(touched, "showtime_id", "left_anti")
     final = r.fold_records("H").select(
         "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"

@@ -83,20 +83,19 @@ def seed_tables(
     start: date | str | None = None,
     days: int = 7,
 ) -> Tables:
-    """Fill empty tables: starter dimensions when ``users`` is empty, seats
-    when ``seats`` is empty, shows when ``showtimes`` is empty.
+    """Fill empty tables, each judged by itself: starter rows where a starter
+    table is empty, seats when ``seats`` is, shows when ``showtimes`` is.
 
     Each emptiness test reads at most one row.  Non-empty tables are
     returned unchanged, so seeding a populated snapshot is a no-op.
     """
-    out: dict[str, DataFrame] = {}
-    if t.users.isEmpty():
-        out.update(starter)
+    out = {name: rows for name, rows in starter.items() if getattr(t, name).isEmpty()}
     t2 = t.replace(**out)
     if t2.seats.isEmpty():
         seats = generate_seats(t2.halls, tiers)
         out["seats"] = seats.select(
-            (F.col("hall_id") * 1000 + (F.ascii("row_label") - 65) * 100
+            # Room for 26 rows of up to 9,999 seats in each hall.
+            (F.col("hall_id") * 1_000_000 + (F.ascii("row_label") - 65) * 10_000
              + F.col("col_number")).cast("bigint").alias("id"),
             "hall_id", "seat_number", "row_label", "col_number", "seat_type_id",
         )

@@ -40,6 +40,15 @@ def test_no_seat_sold_twice_by_accepted_requests(spark, small):
     assert t2.audit_logs.select("id").distinct().count() == t2.audit_logs.count()
 
 
+def test_ended_holds_do_not_return(spark, small):
+    t = load_tables(spark, small)
+    r = reservations.resolve_reservations(t)
+    left = reservations.apply_resolution(t, r).seat_holds.join(
+        r.fold.select("showtime_id").distinct(), "showtime_id", "left_semi")
+    want = r.fold_records("H").select("showtime_id", "seat_id")
+    assert sorted(left.select("showtime_id", "seat_id").collect()) == sorted(want.collect())
+
+
 def test_bulk_jobs(spark, small):
     t = load_tables(spark, small)
     parsed = parse_requests(t.commands)
