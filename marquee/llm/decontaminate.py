@@ -87,7 +87,10 @@ def _shard_matches(numbers: np.ndarray, items: Items) -> Iterator[tuple[np.ndarr
         own_raw, end = own.tobytes(), np.r_[own, 0]
         for word in range(len(own) - size + 1):
             probe = own_raw[4 * word : 4 * (word + size)]
-            key = lambda p, n=4 * size: raw[4 * p : 4 * p + n]
+
+            def key(p, n=4 * size):
+                return raw[4 * p : 4 * p + n]
+
             low = bisect_left(order, probe, key=key)
             if low == len(order) or key(order[low]) != probe:
                 continue
