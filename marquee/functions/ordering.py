@@ -4,54 +4,60 @@
 numbering a whole table in a total order we instead range-partition the
 rows, number them inside each partition, and add the row count of all
 earlier partitions (a table with one row per partition).
+
+The numbering passes Arrow batches through unchanged, so every value stays
+exact.  It also keeps Spark from pruning columns for the counts alone, which
+would give them other range bounds than the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_NOTHING = np.iinfo(np.int64).min
 
-def with_global_position(
-    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
-) -> DataFrame:
-    """Add ``name`` (1-based int) numbering ``df`` in the total order ``order``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+
+def _in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
     )
-    out_schema = T.StructType(
-        ranged.schema.fields + [T.StructField("_local", T.LongType(), False)]
-    )
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _before(value: Column) -> Column:
+    """An aggregate of ``value`` over all earlier partitions."""
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return value.over(earlier)
+
+
+def with_global_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` (1-based bigint) numbering ``df`` in the total order ``order``."""
+    ranged = _in_ranges(df, order, partitions)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_local"] = range(seen + 1, seen + 1 + len(pdf))
-            seen += len(pdf)
-            yield pdf
+        for batch in batches:
+            local = np.arange(seen + 1, seen + 1 + batch.num_rows)
+            seen += batch.num_rows
+            yield batch.append_column("_local", pa.array(local, pa.int64()))
 
-    local = ranged.mapInPandas(number, out_schema)
+    local = ranged.mapInArrow(
+        number, T.StructType([*ranged.schema.fields, T.StructField("_local", T.LongType())]))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total of the rows before it.
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    offsets = counts.select("_pid", F.coalesce(_before(F.sum("_n")), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(name, F.col("_local") + F.col("_offset"))
         .drop("_pid", "_local", "_offset")
     )
 
@@ -60,45 +66,28 @@ def with_prefix_max(
     df: DataFrame, order: Sequence[Column], value: str, name: str = "prefix_max",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the largest ``value`` among rows strictly earlier in the
-    total order ``order`` (null for the first row).
+    """Add ``name``: the largest ``value`` (a whole number or a time) among rows
+    strictly earlier in the total order ``order`` (null for the first row).
 
     Same plan as ``with_global_position``: running maxima inside
     range partitions plus the maximum of all earlier partitions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    vtype = df.schema[value].dataType
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_before", vtype, True)])
-
-    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            pdf = pdf.copy()
-            vals = pdf[value]
-            run = vals.cummax()
-            if best is not None:
-                run = run.where(run >= best, best)
-            before = run.shift(1)
-            if len(pdf):
-                before.iloc[0] = best
-                best = run.iloc[-1]
-            pdf["_before"] = before
-            yield pdf
-
-    local = ranged.mapInPandas(running, out_schema)
+    ranged = _in_ranges(df, order, partitions)
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _NOTHING
+        for batch in batches:
+            column = batch.column(value)
+            values = column.cast(pa.int64()).fill_null(_NOTHING).to_numpy(zero_copy_only=False)
+            top = np.maximum.accumulate(np.concatenate([[best], values]))
+            best = top[-1]
+            before = pa.array(top[:-1], pa.int64(), mask=top[:-1] == _NOTHING)
+            yield batch.append_column("_before", before.cast(column.type))
+
+    local = ranged.mapInArrow(running, T.StructType(
+        [*ranged.schema.fields, T.StructField("_before", df.schema[value].dataType)]))
     tops = local.groupBy("_pid").agg(F.max(value).alias("_top"))
-    offsets = tops.select(
-        "_pid",
-        F.max("_top").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_earlier"),
-    )
+    offsets = tops.select("_pid", _before(F.max("_top")).alias("_earlier"))
     return (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.greatest("_before", "_earlier"))

@@ -4,6 +4,7 @@ and profile or role changes."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import Formatter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,52 @@ def users_by_email(t: Tables, emails: Iterable[str] | DataFrame | None = None) -
     )
 
 
+# Text of each audited action; {name} stands for a field of the request.
+AUDIT_TEXTS = {
+    "ADD_MOVIE": "Added movie: {title} (ID: {id})",
+    "EDIT_MOVIE": "Updated movie ID {id}: {title}",
+    "DELETE_MOVIE": "Soft deleted movie ID {id}",
+    "ADD_SHOWTIME": "Created showtime for movie {movie_id} in hall {hall_id} on {show_date}",
+    "EDIT_SHOWTIME": "Updated showtime ID {id}",
+    "DELETE_SHOWTIME": "Deactivated showtime ID {id}",
+    "UPDATE_SEAT_PRICE": "Updated seat type ID {id} price to LKR {base_price_lkr}",
+    "REGISTER": "New customer registration: {email}",
+    "LOGIN": "User {email} logged in successfully.",
+    "LOGOUT": "User logged out",
+    "UPDATE_USER_ROLE": "Updated user ID {id} role to {role_id}",
+}
+
+
+def audit_text(action: str) -> F.Column:
+    """The text of one action, filled from the columns that it names."""
+    parts = [F.lit(text) if field is None else F.concat(F.lit(text), F.coalesce(
+        F.col(field).cast("string"), F.lit("")))
+        for text, field, _, _ in Formatter().parse(AUDIT_TEXTS[action])]
+    return F.concat(*parts)
+
+
+def admin_audit_events(requests: DataFrame, actions: list[str]) -> DataFrame:
+    """Audit rows for account and back-office requests.
+
+    ``requests`` carries ``action``, the acting ``user_id``, ``ip_address``,
+    ``created_at`` and the fields that the texts of ``actions`` name.
+    """
+    details = F.lit(None).cast("string")
+    for action in actions:
+        details = F.when(F.col("action") == action, audit_text(action)).otherwise(details)
+    return requests.filter(F.col("action").isin(actions)).select(
+        "user_id", "action", details.alias("details"), "ip_address", "created_at")
+
+
+def append_admin_audit(t: Tables, events: DataFrame) -> DataFrame:
+    """New ``audit_logs``: existing rows unchanged, then ``events`` by time,
+    with ids after the largest existing one."""
+    order = [F.col(c).asc() for c in ("created_at", "action", "details")]
+    numbered = with_global_position(events, order, "_n").select(
+        (max_id(t.audit_logs) + F.col("_n")).alias("id"), *events.columns)
+    return t.audit_logs.unionByName(numbered)
+
+
 def audit_trail(t: Tables, limit: int = 100) -> DataFrame:
     """The newest ``limit`` audit rows with the acting user's name and role.
 

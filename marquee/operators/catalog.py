@@ -153,7 +153,7 @@ def schedulable_movies(t: Tables, fallback: int = 5) -> DataFrame:
     )
     chosen = showing.unionByName(spare)
     return with_global_position(chosen, [F.col("movie_id").asc()]).select(
-        "movie_id", "position"
+        "movie_id", F.col("position").cast("int").alias("position")
     )
 
 

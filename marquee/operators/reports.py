@@ -27,6 +27,7 @@ from marquee.functions.exprs import (
     is_false,
     is_live,
     money_sum,
+    strip_ws,
 )
 from marquee.sources.tables import Tables
 
@@ -421,3 +422,61 @@ SELECT sh.id AS showtime_id, sh.movie_id, sh.hall_id, sh.show_date,
 FROM showtimes sh LEFT JOIN cap ON cap.hall_id = sh.hall_id
 LEFT JOIN sold ON sold.showtime_id = sh.id
 """
+
+
+def movie_occupancy(t: Tables) -> DataFrame:
+    """Per movie and week (from Monday): its shows, their halls' seats, the seats
+    sold and the share sold.  Switched-off and unsold shows count too."""
+    return (
+        show_occupancy(t)
+        .groupBy("movie_id", F.date_trunc("week", "show_date").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("shows"), F.sum("seats").alias("hall_seats"),
+             F.sum("sold").alias("seats_sold"))
+        .join(t.movies.select(F.col("id").alias("movie_id"), "title"), "movie_id", "left")
+        .select("movie_id", "week_start", "title", "shows", "hall_seats", "seats_sold",
+                F.when(F.col("hall_seats") > 0, F.col("seats_sold") / F.col("hall_seats"))
+                .alias("occupancy"))
+    )
+
+
+MOVIE_OCCUPANCY_SQL = f"""
+WITH o AS ({SHOW_OCCUPANCY_SQL})
+SELECT o.movie_id, CAST(date_trunc('week', show_date) AS DATE) AS week_start, any_value(m.title),
+       count(*) AS shows, sum(seats) AS hall_seats, sum(sold) AS seats_sold,
+       CASE WHEN sum(seats) > 0 THEN sum(sold) / sum(seats) END AS occupancy
+FROM o LEFT JOIN movies m ON m.id = o.movie_id GROUP BY o.movie_id, week_start
+"""
+
+
+def cashier_cash_up(t: Tables) -> DataFrame:
+    """Per cashier, day and payment method: money taken and given back.
+
+    A refund counts on the day of its payment; so does the payment of a
+    booking cancelled later.  A booking paid twice counts twice.
+    """
+    counter = t.bookings.filter(F.col("booking_source") == "CASHIER").select(
+        F.col("id").alias("booking_id"), F.col("user_id").alias("cashier_id"), "booking_status")
+    returned = (F.col("payment_status") == "REFUNDED") | F.coalesce(
+        F.col("booking_status") == "CANCELLED", F.lit(False))
+    return (
+        t.payments.filter(F.col("payment_status").isin("SUCCESS", "REFUNDED"))
+        .join(counter, "booking_id")
+        .groupBy("cashier_id", F.to_date("paid_at").alias("pay_date"),
+                 F.lower(strip_ws("payment_method")).alias("payment_method"))
+        .agg(F.count(F.lit(1)).alias("payments"), money_sum("amount_lkr").alias("taken"),
+             money_sum(F.when(returned, F.col("amount_lkr"))).alias("refunded"))
+        .withColumn("net", (F.col("taken") - F.col("refunded")).cast(MONEY_SUM))
+    )
+
+
+CASHIER_CASH_UP_SQL = r"""
+SELECT b.user_id AS cashier_id, CAST(p.paid_at AS DATE) AS pay_date,
+       lower(regexp_replace(p.payment_method, '^\s+|\s+$', '', 'g')) AS method,
+       count(*) AS payments, sum(p.amount_lkr) AS taken,
+       coalesce(sum(p.amount_lkr) FILTER (p.payment_status = 'REFUNDED'
+                                          OR b.booking_status = 'CANCELLED'), 0) AS refunded,
+       taken - refunded AS net
+FROM payments p JOIN bookings b ON b.id = p.booking_id
+WHERE p.payment_status IN ('SUCCESS', 'REFUNDED') AND b.booking_source = 'CASHIER'
+GROUP BY b.user_id, pay_date, method
+"""

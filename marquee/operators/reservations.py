@@ -611,6 +611,41 @@ def hold_conversion(r: Resolution) -> DataFrame:
     )
 
 
+HOLD_REASONS = ("NO_SEATS", "BAD_SHOWTIME", "SEAT_NOT_IN_HALL", "ALREADY_BOOKED", "HELD_BY_OTHER")
+
+
+def session_funnel(r: Resolution) -> DataFrame:
+    """Per session: holds tried, accepted and rejected by reason, sales made, and
+    the seconds from its first hold request to its first accepted sale.
+
+    One grouped count over the decided requests; partial counts keep a busy
+    counter's single session from becoming one large group.
+    """
+    hold, sale = F.col("kind") == "HOLD", (F.col("kind") == "BOOK") & F.col("accepted")
+
+    def count(condition: F.Column) -> F.Column:
+        return F.count(F.when(condition, 1))
+
+    micros = F.unix_micros(F.col("ts").cast("timestamp"))
+    waited = F.col("_sale") - F.col("_hold")
+    return (
+        r.parsed.filter(F.col("kind").isin("HOLD", "BOOK") & F.col("session_id").isNotNull())
+        .select("command_id", "kind", "session_id", "ts")
+        .join(r.decisions.select("command_id", "accepted", "reason"), "command_id")
+        .groupBy("session_id")
+        .agg(
+            count(hold).alias("holds_tried"),
+            count(hold & F.col("accepted")).alias("holds_accepted"),
+            *[count(hold & (F.col("reason") == reason)).alias(reason.lower())
+              for reason in HOLD_REASONS],
+            count(sale).alias("sales_made"),
+            F.min(F.when(hold, micros)).alias("_hold"), F.min(F.when(sale, micros)).alias("_sale"),
+        )
+        .withColumn("seconds_to_sale", F.when(waited >= 0, waited / F.lit(1_000_000.0)))
+        .drop("_hold", "_sale")
+    )
+
+
 PURGE_EXPIRED_HOLDS_SQL = """
 SELECT id, showtime_id, seat_id, session_id, expires_at FROM seat_holds
 WHERE expires_at > TIMESTAMP '2026-12-15 12:00:00'

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import date_lit
+from marquee.functions.exprs import date_lit, hms, is_true, max_id
+from marquee.functions.ordering import with_global_position
 from marquee.sources.tables import Tables
 
 ROW_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,25 +57,35 @@ def generate_seats(halls: DataFrame, tiers: DataFrame | dict | None = None) -> D
     )
 
 
+def day_slots(t: Tables, day: date | str) -> DataFrame:
+    """The slots of one day's active shows, as a template for other days."""
+    return t.showtimes.filter(is_true("is_active") & (F.col("show_date") == date_lit(day))).select(
+        "movie_id", "hall_id", "start_time", "end_time")
+
+
 def generate_schedule(slots: DataFrame, start: date | str, days: int = 7) -> DataFrame:
-    """Repeat a daily slot template (``movie_id``, ``hall_id``, ``start_time``,
-    ``end_time``) on each of ``days`` dates from ``start``."""
-    if days <= 0:
-        return slots.select(
-            "movie_id", "hall_id", F.lit(None).cast("date").alias("show_date"), "start_time",
-            "end_time", F.lit(True).alias("is_active"),
-        ).limit(0)
+    """Repeat daily slots (``movie_id``, ``hall_id``, ``start_time``, ``end_time``)
+    on each of ``days`` dates from ``start``.  Equal slots each give their own
+    rows; overlaps are not checked."""
     first = date_lit(start)
-    return slots.select(
-        "movie_id",
-        "hall_id",
-        F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("show_date"),
-        "start_time",
-        "end_time",
+    dates = F.sequence(first, F.date_add(first, max(days, 1) - 1))
+    return slots.filter(F.lit(days > 0)).select(
+        "movie_id", "hall_id", F.explode(dates).alias("show_date"),
+        hms("start_time").alias("start_time"), hms("end_time").alias("end_time"),
         F.lit(True).alias("is_active"),
     )
 
 
+def schedule_rows(t: Tables, programme: DataFrame) -> DataFrame:
+    """``programme`` as ``showtimes`` rows, with ids after the largest existing one."""
+    order = [F.col(c).asc() for c in ("show_date", "hall_id", "start_time", "movie_id")]
+    return with_global_position(programme, order, "_n").select(
+        (max_id(t.showtimes) + F.col("_n")).alias("id"), "movie_id", "hall_id", "show_date",
+        "start_time", "end_time", "is_active",
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+
+
 def seed_tables(
     t: Tables,
     starter: dict[str, DataFrame],
@@ -100,12 +111,7 @@ def seed_tables(
             "hall_id", "seat_number", "row_label", "col_number", "seat_type_id",
         )
     if slots is not None and start is not None and t2.showtimes.isEmpty():
-        shows = generate_schedule(slots, start, days)
-        out["showtimes"] = shows.select(
-            F.xxhash64("movie_id", "hall_id", "show_date", "start_time").alias("id"),
-            "movie_id", "hall_id", "show_date", "start_time", "end_time", "is_active",
-            F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        )
+        out["showtimes"] = schedule_rows(t2, generate_schedule(slots, start, days))
     return t.replace(**out)
 
 
@@ -118,3 +124,11 @@ SELECT hall_id, chr(CAST(65 + i AS INTEGER)) || CAST(c AS VARCHAR) AS seat_numbe
        CAST(c AS INTEGER) AS col_number, CAST(1 AS BIGINT) AS seat_type_id
 FROM (SELECT hall_id, i, unnest(range(1, cols_count + 1)) AS c FROM r)
 """
+
+# The shows of one template day on each of the seven days from New Year.
+GENERATE_SCHEDULE_SQL = """
+SELECT movie_id, hall_id, CAST(DATE '2027-01-01' + CAST(d AS INTEGER) AS DATE) AS show_date,
+       CASE WHEN length(start_time) = 5 THEN start_time || ':00' ELSE start_time END,
+       CASE WHEN length(end_time) = 5 THEN end_time || ':00' ELSE end_time END, true AS is_active
+FROM showtimes, range(7) r(d) WHERE show_date = DATE '2026-12-15' AND is_active
+"""

@@ -15,7 +15,10 @@ from marquee.operators import (
     accounts,
     bookings,
     catalog,
+    customers,
+    forecasting,
     inventory,
+    rebooking,
     reports,
     reservations,
     scheduling,
@@ -382,3 +385,56 @@ def hold_conversion(spark: SparkSession, location: str, folder: str | None = Non
     """Hold-to-sale conversion per show, from the resolved request log."""
     t = load_tables(spark, location)
     return reservations.hold_conversion(reservations.resolve_reservations(t, folder=folder))
+
+
+def session_funnel(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Holds, rejections and sales per session, from the resolved request log."""
+    t = load_tables(spark, location)
+    return reservations.session_funnel(reservations.resolve_reservations(t, folder=folder))
+
+
+def movie_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    return reports.movie_occupancy(load_tables(spark, location))
+
+
+def cashier_cash_up(spark: SparkSession, location: str) -> DataFrame:
+    return reports.cashier_cash_up(load_tables(spark, location))
+
+
+def customer_value(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_value(load_tables(spark, location))
+
+
+def also_watched(spark: SparkSession, location: str) -> DataFrame:
+    return customers.also_watched(load_tables(spark, location))
+
+
+def generate_schedule(
+    spark: SparkSession, location: str, template_day: str = "2026-12-15",
+    start: str = "2027-01-01", days: int = 7,
+) -> DataFrame:
+    """A new programme repeating one day's slots; an empty ``showtimes`` is
+    filled with it in a new snapshot."""
+    t = load_tables(spark, location)
+    programme = seeding.generate_schedule(seeding.day_slots(t, template_day), start, days)
+    if t.showtimes.isEmpty():
+        write_changed(t, work_dir(spark, "programme"),
+                      showtimes=seeding.schedule_rows(t, programme))
+    return programme
+
+
+def rebook_removed_shows(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Move or refund the bookings of removed shows, writing new ``bookings``
+    and ``booking_seats``; returns what happened to each booking."""
+    t = load_tables(spark, location)
+    target = work_dir(spark, "rebooking", folder)
+    rebooking.rebook_removed_shows(t).write.mode("overwrite").parquet(f"{target}/decisions")
+    decisions = spark.read.parquet(f"{target}/decisions")
+    write_changed(t, target, **rebooking.apply_rebooking(t, decisions))
+    return decisions
+
+
+def show_demand_forecast(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Seats sold so far and expected in the end; the model and its error are saved."""
+    t = load_tables(spark, location)
+    return forecasting.forecast_demand(t, work_dir(spark, "demand", folder)).shows
