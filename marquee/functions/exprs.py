@@ -17,6 +17,8 @@ DEFAULT_AS_OF = datetime(2026, 12, 15, 12, 0, 0)
 ONLINE_FEE = "50.00"
 # Lifetime of a seat hold, in seconds.
 HOLD_SECONDS = 300
+# An id that no seat has: the largest bigint.
+NO_SEAT = 2**63 - 1
 
 MONEY = "decimal(10,2)"
 MONEY_SUM = "decimal(20,2)"
@@ -107,12 +109,12 @@ def seat_id_list(seat_list: str | Column) -> Column:
 
     Keeps, in order and with repeats, only tokens made of ASCII digits;
     tokens with blanks, signs, dots or other scripts' digits are dropped.
-    A null or empty list gives an empty array.
+    A number too long for an id becomes ``NO_SEAT``, so that the request fails
+    instead of losing a seat.  A null or empty list gives an empty array.
     """
     tokens = F.split(F.coalesce(col(seat_list), F.lit("")), ",")
     digits = F.filter(tokens, lambda t: t.rlike("^[0-9]+$"))
-    ids = F.transform(digits, lambda t: t.try_cast("bigint"))
-    return F.filter(ids, lambda x: x.isNotNull())
+    return F.transform(digits, lambda t: F.coalesce(t.try_cast("bigint"), F.lit(NO_SEAT)))
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -121,10 +123,6 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(col(c), f"^{ws}+|{ws}+$", "")
 
 
-def blank_to_null(c: str | Column) -> Column:
-    return F.when(col(c) == F.lit(""), F.lit(None).cast("string")).otherwise(col(c))
-
-
 def money_text(c: str | Column) -> Column:
     """Money with two decimals and comma thousands groups, e.g. ``1,750.00``."""
     return F.format_number(col(c), 2)

@@ -128,21 +128,19 @@ def create_bookings(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
 
 
 def create_tickets(
-    t: Tables, accepted: DataFrame, first=None, width=None
+    t: Tables, accepted: DataFrame, after: F.Column | None = None
 ) -> DataFrame:
     """One ticket per distinct seat of each accepted sale, at the tier's current
-    price.  Ticket ids follow the largest existing id: the sale's offset
-    among the new booking ids (from ``first``, default the smallest) times
-    ``width`` (default the widest sale), plus the seat's position in its
-    sale — unique, and the same on every rerun."""
+    price.  Ticket ids follow ``after`` (default the largest existing id): the
+    sale's offset from the smallest new booking id times the widest sale, plus
+    the seat's position in its sale — unique, and the same on every rerun."""
     prices = t.seats.select(F.col("id").alias("seat_id"), "seat_type_id").join(
         F.broadcast(t.seat_types.select(F.col("id").alias("seat_type_id"), "base_price_lkr")),
         "seat_type_id",
     )
-    if first is None:
-        first = accepted.select(F.min("command_id")).scalar()
-    if width is None:
-        width = accepted.select(F.max(F.size(F.array_distinct("seat_ids")))).scalar()
+    first = accepted.select(F.min("command_id")).scalar()
+    width = accepted.select(F.max(F.size(F.array_distinct("seat_ids")))).scalar()
+    after = max_id(t.booking_seats) if after is None else after
     return (
         accepted.select(
             F.col("command_id").alias("booking_id"),
@@ -150,7 +148,7 @@ def create_tickets(
         )
         .join(prices, "seat_id")
         .select(
-            (max_id(t.booking_seats) + (F.col("booking_id") - first) * width + F.col("pos") + 1)
+            (after + (F.col("booking_id") - first) * width + F.col("pos") + 1)
             .alias("id"),
             "booking_id",
             "seat_id",
@@ -187,13 +185,7 @@ def payment_rows(t: Tables, new: DataFrame, first=None) -> DataFrame:
 def append_payments(t: Tables, new: DataFrame) -> DataFrame:
     """New ``payments``: existing rows plus ``new`` payments (one per new
     booking), whose ids follow the largest existing id in booking order."""
-    first = new.select(F.min("booking_id")).scalar()
-    return t.payments.unionByName(
-        new.select(
-            (max_id(t.payments) + F.col("booking_id") - first + 1).alias("id"), "booking_id",
-            "payment_method", "transaction_ref", "amount_lkr", "payment_status", "paid_at",
-        )
-    )
+    return t.payments.unionByName(payment_rows(t, new))
 
 
 def release_holds(t: Tables, accepted: DataFrame) -> DataFrame:
@@ -260,7 +252,7 @@ def append_audit_events(t: Tables, events: DataFrame) -> DataFrame:
     )
 
 
-def accepted_sales(t: Tables, parsed: DataFrame, decisions: DataFrame) -> DataFrame:
+def accepted_sales(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
     """Accepted BOOK requests with their parsed fields and ``total``."""
     ok = decisions.filter(F.col("accepted") & F.col("booking_id").isNotNull()).select(
         "command_id", F.col("total_amount_lkr").alias("total")
@@ -327,6 +319,7 @@ def static_checks(t: Tables, parsed: DataFrame) -> DataFrame:
         F.when(~F.col("valid"), F.col("reason"))
         .when(n == 0, "NO_SEATS")
         .when(F.coalesce("_priced", F.lit(0)) < n, "INVALID_SEATS")
+        .when(F.col("showtime_id").isNull(), "BAD_SHOWTIME")
     )
     online = F.coalesce(F.col("booking_source") == "ONLINE", F.lit(False))
     subtotal = F.coalesce("_subtotal", F.lit(0)).cast("decimal(20,2)")
@@ -353,12 +346,13 @@ _NONE = {
 
 
 def _fold_row(**cols) -> list[F.Column]:
-    """A fold input row: given columns, the rest null, in input order."""
+    """A fold input row: given columns, the rest empty, in input order.  Ids that
+    do not apply are 0, as a null would turn the column into inexact floats."""
     defaults = {
         "showtime_id": _NONE["bigint"], "phase": lambda: F.lit(1), "ts": _NONE["ts"],
-        "command_id": _NONE["bigint"], "kind": _NONE["string"],
+        "command_id": lambda: F.lit(0), "kind": _NONE["string"],
         "seat_ids": lambda: F.array().cast("array<bigint>"), "seat_numbers": _NONE["labels"],
-        "session_id": _NONE["string"], "expires_at": _NONE["ts"], "booking_id": _NONE["bigint"],
+        "session_id": _NONE["string"], "expires_at": _NONE["ts"], "booking_id": lambda: F.lit(0),
         "total": _NONE["total"], "bad_show": lambda: F.lit(False),
         "booking_source": _NONE["string"], "show_end": _NONE["ts"],
     }
@@ -382,12 +376,13 @@ def state_rows(
     live = t.bookings.filter(is_live("booking_status")).select(
         F.col("id").alias("booking_id"), "showtime_id", "created_at", "booking_source",
         "total_amount_lkr",
-    )
-    holds = t.seat_holds
+    ).filter(F.col("showtime_id").isNotNull())
+    holds, tickets = t.seat_holds.filter(F.col("showtime_id").isNotNull()), t.booking_seats
     if shows is not None:
         live = live.join(shows, "showtime_id", "left_semi")
         holds = holds.join(shows, "showtime_id", "left_semi")
-    seats = t.booking_seats.groupBy("booking_id").agg(F.collect_list("seat_id").alias("_seats"))
+        tickets = tickets.join(live.select("booking_id"), "booking_id", "left_semi")
+    seats = tickets.groupBy("booking_id").agg(F.collect_list("seat_id").alias("_seats"))
     sales = live.join(seats, "booking_id", "left")
     return sales.select(*_fold_row(
         showtime_id="showtime_id", phase=F.lit(phase), ts=snap, kind=F.lit("S_BOOKING"),
@@ -462,11 +457,13 @@ def run_fold(rows: DataFrame, horizon=None) -> DataFrame:
 
 @dataclass
 class Resolution:
-    """Outcome of ``resolve_reservations``; every frame reads the persisted fold."""
+    """Outcome of ``resolve_reservations``; every frame reads a written table:
+    the decisions, all fold records, the parsed requests and the accepted sales."""
 
     decisions: DataFrame
     fold: DataFrame
     parsed: DataFrame
+    sales: DataFrame
 
     def fold_records(self, rec: str) -> DataFrame:
         return self.fold.filter(F.col("rec") == rec)
@@ -477,31 +474,32 @@ def resolve_reservations(
 ) -> Resolution:
     """Decide the ordered request log against the snapshot (see module notes).
 
-    The fold output is written to a fresh folder under ``folder`` (default:
-    the session's checkpoint folder) and read back, which cuts lineage and
-    makes every derived table share one set of decisions.  Holds expiring
+    The parsed log, the fold output and the accepted sales are written to a
+    fresh folder under ``folder`` (default: the session's checkpoint folder)
+    and read back, which cuts lineage and makes every derived table share one
+    set of decisions.  Holds expiring
     by the last request time are reported as lapsed.
     """
     spark = t.spark
     parsed = parsed if parsed is not None else parse_requests(t.commands)
-    # The parsed log feeds several branches (checks, routing, decisions);
-    # persisting it once avoids re-reading and re-de-duplicating the log.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    target = work_dir(spark, "reservation-fold", folder)
+    parsed.write.mode("overwrite").parquet(f"{target}/requests")
+    parsed = spark.read.parquet(f"{target}/requests")
     static = static_checks(t, parsed).persist(StorageLevel.MEMORY_AND_DISK)
     rows, decided = command_rows(t, parsed, static=static)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     shows = rows.select("showtime_id").distinct()
     folded = run_fold(state_rows(t, shows).unionByName(rows))
-    target = work_dir(spark, "reservation-fold", folder)
     folded.unionByName(decided.select(
         F.lit("D").alias("rec"), *[F.col(c) for c in DECISION_COLUMNS]
-    ), allowMissingColumns=True).write.mode("overwrite").parquet(target)
-    fold = spark.read.parquet(target)
+    ), allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/fold")
+    fold = spark.read.parquet(f"{target}/fold")
     rows.unpersist()
     static.unpersist()
-    parsed.unpersist()
     decisions = fold.filter(F.col("rec") == "D").select(*DECISION_COLUMNS)
-    return Resolution(decisions=decisions, fold=fold, parsed=parsed)
+    accepted_sales(parsed, decisions).write.mode("overwrite").parquet(f"{target}/sales")
+    return Resolution(decisions=decisions, fold=fold, parsed=parsed,
+                      sales=spark.read.parquet(f"{target}/sales"))
 
 
 def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
@@ -515,8 +513,8 @@ def lapsed_holds(t: Tables, r: Resolution, as_of=None) -> DataFrame:
     untouched = t.seat_holds.join(touched, "showtime_id", "left_anti").select(
         "showtime_id", "seat_id", "session_id", "expires_at", F.lit(True).alias("from_snapshot")
     )
-    # Lapses are reported up to the last request time, the latest decision.
-    horizon = r.fold.filter(F.col("rec") == "D").select(F.max("ts")).scalar()
+    # Lapses are reported up to the last request time.
+    horizon = r.parsed.select(F.max("ts")).scalar()
     remaining = r.fold_records("H").select(
         "showtime_id", "seat_id", "session_id", "expires_at", "from_snapshot"
     )
@@ -532,7 +530,7 @@ def apply_resolution(t: Tables, r: Resolution, prefix: str = "TKT") -> Tables:
     """New snapshot tables from a resolution: bookings (existing ones
     cancelled, new ones created and possibly cancelled later), tickets,
     payments, remaining holds and audit rows."""
-    sales = accepted_sales(t, r.parsed, r.decisions)
+    sales = r.sales
     new_bookings = create_bookings(sales, prefix)
     later_cancel = r.fold_records("C").select(
         F.col("booking_id"), F.lit(True).alias("_late")

@@ -259,8 +259,13 @@ def seat_map_export(spark: SparkSession, location: str, folder: str | None = Non
     )
 
 
-def parse_requests(spark: SparkSession, location: str) -> DataFrame:
-    return requests.parse_requests(load_tables(spark, location).commands)
+def parse_requests(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Typed requests; invalid ones are also set apart, with their reason, in a
+    quarantine folder."""
+    parsed = requests.parse_requests(load_tables(spark, location).commands)
+    parsed.filter(~F.col("valid")).write.mode("overwrite").parquet(
+        work_dir(spark, "quarantine", folder))
+    return parsed
 
 
 def _parsed(spark: SparkSession, location: str):

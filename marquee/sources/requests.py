@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import seat_id_list, strip_ws
+from marquee.functions.exprs import NO_SEAT, seat_id_list, strip_ws
 
 # Counter-sale contact defaults for customers who give no details.
 WALK_IN_NAME = "Walk-in Customer"
@@ -94,10 +94,10 @@ c AS (
   FROM d
 )
 SELECT command_id, ts, kind, showtime_id,
-  list_filter(list_transform(
+  list_transform(
     list_filter(string_split(coalesce(seat_list, ''), ','),
                 lambda x: regexp_full_match(x, '[0-9]+')),
-    lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) AS seat_ids,
+    lambda x: coalesce(TRY_CAST(x AS BIGINT), {NO_SEAT})) AS seat_ids,
   session_id, user_id, booking_source,
   CASE WHEN counter THEN coalesce(n, '{WALK_IN_NAME}') ELSE n END AS customer_name,
   CASE WHEN counter THEN coalesce(e, '{WALK_IN_EMAIL}') ELSE e END AS customer_email,

@@ -16,7 +16,7 @@ def test_session_funnel(spark, tmp_path):
     # tried, accepted, no seats, bad show, other hall, booked, held by other, sales, seconds
     assert got == {
         "s1": (2, 2, 0, 0, 0, 0, 0, 1, 360.0),
-        "s2": (4, 2, 0, 0, 1, 0, 1, 0, None),
+        "s2": (4, 1, 0, 0, 2, 0, 1, 0, None),
         "s3": (3, 2, 1, 0, 0, 0, 0, 0, None),
         "s4": (0, 0, 0, 0, 0, 0, 0, 1, None),
     }
