@@ -158,6 +158,17 @@ def user_booking_history(t: Tables, user_ids: Iterable[int] | None = None) -> Da
     )
 
 
+def _matching(b: DataFrame, search: str | None) -> DataFrame:
+    """Bookings whose reference, customer name or phone contains ``search``."""
+    if not search:
+        return b
+    return b.filter(
+        F.coalesce(contains_ci("booking_ref", search), F.lit(False))
+        | F.coalesce(contains_ci("customer_name", search), F.lit(False))
+        | F.coalesce(contains_ci("customer_phone", search), F.lit(False))
+    )
+
+
 def booking_register(
     t: Tables,
     date_from=None,
@@ -165,19 +176,16 @@ def booking_register(
     search: str | None = None,
     status: str | None = None,
     source: str | None = None,
+    newest: int | None = None,
 ) -> DataFrame:
-    """Back-office register: one row per booking and payment, newest first."""
+    """Back-office register: one row per booking and payment, newest first;
+    with ``newest``, of that many bookings only."""
     b = t.bookings
     if date_from:
         b = b.filter(F.col("created_at") >= date_lit(date_from).cast("timestamp_ntz"))
     if date_to:
         b = b.filter(F.col("created_at") < F.date_add(date_lit(date_to), 1).cast("timestamp_ntz"))
-    if search:
-        b = b.filter(
-            F.coalesce(contains_ci("booking_ref", search), F.lit(False))
-            | F.coalesce(contains_ci("customer_name", search), F.lit(False))
-            | F.coalesce(contains_ci("customer_phone", search), F.lit(False))
-        )
+    b = _matching(b, search)
     if status:
         b = b.filter(F.col("booking_status") == status)
     if source:
@@ -189,7 +197,10 @@ def booking_register(
         F.col("id").alias("booking_id"), "booking_ref", "customer_name", "customer_phone",
         "showtime_id", "booking_status", "booking_source", "total_amount_lkr", "created_at",
     )
-    filtered = any(v for v in (date_from, date_to, search, status, source))
+    if newest is not None:
+        chosen = chosen.join(show_dimension(t), "showtime_id", "left_semi").orderBy(
+            F.col("created_at").desc(), F.col("booking_id").desc()).limit(newest)
+    filtered = any(v for v in (date_from, date_to, search, status, source, newest))
     labels = seat_labels(t, chosen) if filtered else seat_labels(t)
     return (
         chosen
@@ -209,8 +220,9 @@ def booking_register(
 
 
 def recent_bookings(t: Tables, search: str | None = None, k: int = 15) -> DataFrame:
-    """The ``k`` newest register rows (a top-k, not a full sort)."""
-    return booking_register(t, search=search).limit(k).select(
+    """The ``k`` newest register rows.  Every booking has at least one, so only
+    the ``k`` newest bookings meet payments and seats."""
+    return booking_register(t, search=search, newest=k).limit(k).select(
         "booking_id", "payment_id", "booking_ref", "customer_name", "movie_title",
         "booking_status", "total_amount_lkr", "payment_method", "seat_labels", "created_at",
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.exprs import contains_ci, is_false, is_true
 from marquee.functions.ordering import with_global_position
+from marquee.sources.snapshot import apply_column_defaults
 from marquee.sources.tables import Tables
 
 
@@ -180,14 +181,14 @@ def home_shelves(t: Tables, now_showing: int = 6, coming_soon: int = 4) -> DataF
     )
 
 
-def apply_movie_changes(t: Tables, changes: DataFrame) -> DataFrame:
+def apply_movie_changes(t: Tables, changes: DataFrame, as_of=None) -> DataFrame:
     """New ``movies`` table after a batch of adds and edits.
 
     ``changes`` has ``seq``, ``op`` ('ADD' or 'EDIT'), ``id`` and the
     editable fields.  Per id the change with the highest ``seq`` wins.  An
     edit overwrites every editable field, nulls included; an edit of an
     unknown id changes nothing.  Adds of a new id append a movie with the
-    schema defaults for the fields an add does not carry.
+    schema defaults for the fields an add does not carry (created at ``as_of``).
     """
     w = Window.partitionBy("id").orderBy(F.col("seq").desc())
     last = (
@@ -209,17 +210,9 @@ def apply_movie_changes(t: Tables, changes: DataFrame) -> DataFrame:
     added = (
         last.filter(F.col("op") == "ADD")
         .join(movies.select("id"), "id", "left_anti")
-        .select(
-            *[
-                F.col(c) if c in EDITABLE_MOVIE_FIELDS or c == "id"
-                else (F.lit(False) if c == "is_deleted" else F.lit(None)).cast(
-                    movies.schema[c].dataType
-                ).alias(c)
-                for c in movies.columns
-            ]
-        )
+        .select("id", *EDITABLE_MOVIE_FIELDS)
     )
-    return edited.unionByName(added.select(*movies.columns))
+    return edited.unionByName(apply_column_defaults("movies", added, as_of))
 
 
 def archive_movies(

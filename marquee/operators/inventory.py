@@ -110,6 +110,8 @@ def seat_map(
     if from_date is not None:
         shows = shows.filter(F.col("show_date") >= date_lit(from_date))
     layout = hall_seat_layout(t).drop("seat_type_name", "color_code")
+    if showtime_ids is not None or from_date is not None:
+        t = t.replace(bookings=t.bookings.join(shows, "showtime_id", "left_semi"))
     booked = booked_seats(t).withColumn("_booked", F.lit(True))
     holds = active_holds(t, when).select(
         "showtime_id", "seat_id", F.col("session_id").alias("_holder")
@@ -231,7 +233,9 @@ def price_quotes(t: Tables, requests: DataFrame) -> DataFrame:
 def check_hold_requests(t: Tables, requests: DataFrame, as_of=None) -> DataFrame:
     """First failure of each hold request, judged alone against the snapshot."""
     when = as_datetime(as_of)
-    req = requests.select("command_id", "showtime_id", "session_id", "seat_ids")
+    req = requests.select(
+        "command_id", "showtime_id", "session_id", F.size("seat_ids").alias("_listed"),
+        F.explode_outer(F.array_distinct("seat_ids")).alias("seat_id"))
     shows = t.showtimes.select(
         F.col("id").alias("showtime_id"), F.col("hall_id").alias("_show_hall"),
         is_true("is_active").alias("_active"),
@@ -241,24 +245,21 @@ def check_hold_requests(t: Tables, requests: DataFrame, as_of=None) -> DataFrame
     booked = booked_seats(t).withColumn("_booked", F.lit(True))
     holds = active_holds(t, when).select("showtime_id", "seat_id", F.col("session_id").alias("_holder"))
     per_seat = (
-        _request_seats(req)
-        .join(req.select("command_id", "session_id"), "command_id")
-        .join(shows.select("showtime_id", "_show_hall"), "showtime_id", "left")
+        req.join(shows, "showtime_id", "left")
         .join(seats, "seat_id", "left")
         .join(booked, ["showtime_id", "seat_id"], "left")
         .join(holds, ["showtime_id", "seat_id"], "left")
     )
     rival = F.col("_holder").isNotNull() & ~F.col("_holder").eqNullSafe(F.col("session_id"))
-    agg = per_seat.groupBy("command_id").agg(
+    j = per_seat.groupBy("command_id", "_listed", "_active").agg(
         F.count(F.when(F.col("_seat_hall") == F.col("_show_hall"), 1)).alias("_in_hall"),
         F.min_by("seat_number", F.when(F.col("_booked"), F.col("seat_id"))).alias("_booked_seat"),
         F.min_by("seat_number", F.when(rival, F.col("seat_id"))).alias("_held_seat"),
     )
-    j = req.join(shows, "showtime_id", "left").join(agg, "command_id", "left")
     reason = (
-        F.when(F.size("seat_ids") == 0, "NO_SEATS")
+        F.when(F.col("_listed") == 0, "NO_SEATS")
         .when(~F.coalesce("_active", F.lit(False)), "BAD_SHOWTIME")
-        .when(F.coalesce("_in_hall", F.lit(0)) < F.size("seat_ids"), "SEAT_NOT_IN_HALL")
+        .when(F.col("_in_hall") < F.col("_listed"), "SEAT_NOT_IN_HALL")
         .when(F.col("_booked_seat").isNotNull(), "ALREADY_BOOKED")
         .when(F.col("_held_seat").isNotNull(), "HELD_BY_OTHER")
     )

@@ -165,10 +165,10 @@ def shows_per_day(t: Tables, as_of=None, days: int = 7) -> DataFrame:
     )
 
 
-def _intervals(df: DataFrame, id_col: str = "id") -> DataFrame:
+def _intervals(df: DataFrame, *keep: str, id_col: str = "id") -> DataFrame:
     return df.select(
         F.col(id_col).alias("pid"), "hall_id", "show_date",
-        hms("start_time").alias("start"), hms("end_time").alias("end"),
+        hms("start_time").alias("start"), hms("end_time").alias("end"), *keep,
     )
 
 
@@ -227,9 +227,7 @@ def showtime_conflicts(t: Tables, proposals: DataFrame | None = None) -> DataFra
 def admit_showtimes(t: Tables) -> DataFrame:
     """Rebuild the schedule: admit active shows per hall and date in creation
     order (undated last, then id), rejecting overlaps with admitted ones."""
-    proposals = _intervals(_active_shows(t)).join(
-        t.showtimes.select(F.col("id").alias("pid"), "created_at"), "pid"
-    )
+    proposals = _intervals(_active_shows(t), "created_at")
     decided = admit_in_order(
         proposals,
         order=(F.col("created_at").isNull(), F.col("created_at"), F.col("pid")),
@@ -279,8 +277,7 @@ def reschedule_decisions(t: Tables, changes: DataFrame) -> DataFrame:
     conflicts = showtime_conflicts(t, probes)
     clear = known.join(conflicts.filter(F.col("conflicts") == 0), "showtime_id", "left_semi")
     folded = admit_in_order(
-        _intervals(clear, "showtime_id").join(
-            clear.select(F.col("showtime_id").alias("pid"), "seq"), "pid"),
+        _intervals(clear, "seq", id_col="showtime_id"),
         order=(F.col("seq"), F.col("pid")),
     ).select(F.col("pid").alias("showtime_id"), "admitted", F.col("reason").alias("_r2"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.exprs import date_lit, hms, is_true, max_id
 from marquee.functions.ordering import with_global_position
+from marquee.sources.snapshot import apply_column_defaults
 from marquee.sources.tables import Tables
 
 ROW_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -79,11 +80,9 @@ def generate_schedule(slots: DataFrame, start: date | str, days: int = 7) -> Dat
 def schedule_rows(t: Tables, programme: DataFrame) -> DataFrame:
     """``programme`` as ``showtimes`` rows, with ids after the largest existing one."""
     order = [F.col(c).asc() for c in ("show_date", "hall_id", "start_time", "movie_id")]
-    return with_global_position(programme, order, "_n").select(
-        (max_id(t.showtimes) + F.col("_n")).alias("id"), "movie_id", "hall_id", "show_date",
-        "start_time", "end_time", "is_active",
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-    )
+    numbered = with_global_position(programme, order, "_n").select(
+        (max_id(t.showtimes) + F.col("_n")).alias("id"), *programme.columns)
+    return apply_column_defaults("showtimes", numbered)
 
 
 def seed_tables(

@@ -23,12 +23,6 @@ SESSION_CONF: dict[str, str] = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    for k, v in SESSION_CONF.items():
-        spark.conf.set(k, v)
-    return spark
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A local session for tests and benchmarks (no web UI)."""
     b = (
@@ -61,14 +55,3 @@ def work_dir(spark: SparkSession, purpose: str, folder: str | None = None) -> st
             "no shared work folder: set spark.checkpoint.dir or pass a folder explicitly"
         )
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the session's ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    got = spark.sparkContext.getCheckpointDir()
-    if not got:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    return got

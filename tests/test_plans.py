@@ -70,3 +70,17 @@ def test_pushdown_and_pruning(spark, small):
     assert "ReadSchema: struct<total_amount_lkr:decimal(10,2),booking_status:string,created_at" in plan
     plan = _plan(inventory.active_holds(t))
     assert "GreaterThan(expires_at" in plan
+
+
+@pytest.mark.parametrize("fn,table,scans", [
+    (bookings.recent_bookings, "payments", 1), (scheduling.admit_showtimes, "showtimes", 1),
+], ids=["recent_bookings", "admit_showtimes"])
+def test_tables_are_scanned_once(spark, small, fn, table, scans):
+    plan = _plan(fn(load_tables(spark, small)))
+    assert plan.count(f"{table}.parquet") <= scans
+
+
+def test_hold_check_reads_the_log_once(spark, small):
+    t = load_tables(spark, small)
+    plan = _plan(inventory.check_hold_requests(t, parse_requests(t.commands)))
+    assert plan.count("commands.parquet") == 1
