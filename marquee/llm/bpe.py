@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.common import few_at_a_time
+
 #: Words in the lexicon, and words a worker remembers with their ids at a time.
 LEXICON_WORDS = 50_000
 REMEMBERED_WORDS = 300_000
@@ -241,7 +243,7 @@ def frequent_words(docs: DataFrame, settings, most: int = LEXICON_WORDS) -> list
 def _encode(batches: Iterator[pa.RecordBatch], settings, lexicon, text: int) -> Iterator[pa.RecordBatch]:
     ids_of = _remembered(settings.value, lexicon.value)
     vocabulary = ids_of.vocabulary
-    for batch in batches:
+    for batch in few_at_a_time(batches):
         rows = [b"".join([ids_of[w] for w in vocabulary.words(t.as_py() or "")])
                 for t in batch.column(text)]
         ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
@@ -269,7 +271,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _decode(batches: Iterator[pa.RecordBatch], settings, ids: int) -> Iterator[pa.RecordBatch]:
     tokens = np.array(Vocabulary(settings.value).tokens, dtype=object)
-    for batch in batches:
+    for batch in few_at_a_time(batches):
         texts = [" ".join(tokens[row.values.to_numpy()].tolist()) if row.is_valid else None
                  for row in batch.column(ids)]
         yield pa.RecordBatch.from_arrays(

@@ -93,5 +93,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key, rows: int = 200_000) ->
         yield pa.Table.from_batches(held)
 
 
+def few_at_a_time(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches: what a task makes of them, such as
+    the token ids of long texts, is handed on before it adds up."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def column(table: pa.Table, name: str):
     return table.column(name).to_numpy(zero_copy_only=False)
