@@ -36,6 +36,7 @@ REMEMBERED_WORDS = 300_000
 #: Token ids have at most so many bits.
 BITS = 20
 NO_RANK = 1 << 60
+BYTES = [bytes([b]) for b in range(256)]
 
 #: What counts as white space, as part of a character class.
 WHITE_SPACE = r"\t-\r\x20\x85\p{Z}"
@@ -175,14 +176,14 @@ class Lexicon:
         self.labels = at
 
     def get(self, word: str) -> list[int] | None:
+        find, labels, first, targets, skips = self.map.find, self.labels, self.first, self.targets, self.skips
         state, place = self.root, 0
         for byte in word.encode():
-            arc = self.map.find(
-                byte.to_bytes(), self.labels + self.first[state], self.labels + self.first[state + 1])
+            arc = find(BYTES[byte], labels + first[state], labels + first[state + 1]) - labels
             if arc < 0:
                 return None
-            place += self.skips[arc - self.labels]
-            state = self.targets[arc - self.labels]
+            place += skips[arc]
+            state = targets[arc]
         return self.ids[self.ends[place] : self.ends[place + 1]].tolist() if self.finals[state] else None
 
 
