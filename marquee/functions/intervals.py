@@ -25,58 +25,41 @@ def count_overlaps(
     ``show.end > probe.start``.
 
     count = #{start < p.end} - #{start < p.end and end <= p.start}.  For a
-    well-formed show the second condition reduces to ``end <= p.start``
-    (a 1-D running count); the rare shows whose end is not after their
-    start are matched directly on the keys.
+    well-formed show the second condition reduces to ``end <= p.start``, so one
+    sweep over starts, ends and probes counts both.  The rare shows whose end
+    is not after their start are matched on the keys, equal ones as one row.
     Returns ``pid`` and ``overlaps``; probes need ``start < end``.
     """
     k = list(keys)
-    part = Window.partitionBy(*k).orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
+    none = F.lit(None).cast("bigint")
 
-    def sweep(events: DataFrame, queries: DataFrame) -> DataFrame:
-        both = events.unionByName(queries)
-        return (
-            both.withColumn("c", F.sum("w").over(part))
-            .filter(F.col("pid").isNotNull())
-            .select("pid", "c")
-        )
+    def moment(time: str, order: int, started: int = 0, ended: int = 0):
+        return F.struct(F.col(time).alias("t"), F.lit(order).alias("o"),
+                        F.lit(started).alias("started"), F.lit(ended).alias("ended"))
 
-    none = F.lit(None).cast("bigint")
-    # Starts strictly before the probe end: a start at the same time sorts after the probe.
-    starts = shows.select(*k, F.col("start").alias("t"), F.lit(1).alias("o"), F.lit(1).alias("w"),
-                          none.alias("pid"))
-    q_end = probes.select(*k, F.col("end").alias("t"), F.lit(0).alias("o"), F.lit(0).alias("w"),
-                          F.col("pid"))
-    n1 = sweep(starts, q_end).withColumnRenamed("c", "n1")
-    # Well-formed shows ending at or before the probe start: ends sort before the probe.
-    good = shows.filter(F.col("end") > F.col("start"))
-    ends = good.select(*k, F.col("end").alias("t"), F.lit(0).alias("o"), F.lit(1).alias("w"),
-                       none.alias("pid"))
-    q_start = probes.select(*k, F.col("start").alias("t"), F.lit(1).alias("o"),
-                            F.lit(0).alias("w"), F.col("pid"))
-    n2 = sweep(ends, q_start).withColumnRenamed("c", "n2")
-    bad = shows.filter(~(F.col("end") > F.col("start"))).select(
-        *k, F.col("start").alias("bs"), F.col("end").alias("be")
+    # At equal times a probe's end comes first and its start last: shows that
+    # only touch it do not overlap.
+    start, good = moment("start", 1, started=1), F.col("end") > F.col("start")
+    marks = shows.select(*k, none.alias("pid"), F.explode(
+        F.when(good, F.array(start, moment("end", 1, ended=1))).otherwise(F.array(start))).alias("m"))
+    asked = probes.select(*k, "pid", F.explode(
+        F.array(moment("end", 0), moment("start", 2))).alias("m"))
+    so_far = Window.partitionBy(*k).orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
+    swept = (
+        marks.unionByName(asked)
+        .select(*k, "pid", "m.*")
+        .select("pid", F.when(F.col("o") == 0, F.sum("started").over(so_far))
+                .otherwise(-F.sum("ended").over(so_far)).alias("n"))
+        .filter(F.col("pid").isNotNull())
     )
-    n3 = (
-        probes.select("pid", *k, "start", "end")
-        .join(bad, k)
+    bad = shows.filter(~good).groupBy(
+        *k, F.col("start").alias("bs"), F.col("end").alias("be")).agg(F.count(F.lit(1)).alias("n"))
+    before = (
+        probes.join(bad, k)
         .filter((F.col("bs") < F.col("end")) & (F.col("be") <= F.col("start")))
-        .groupBy("pid")
-        .agg(F.count(F.lit(1)).alias("n3"))
-    )
-    return (
-        probes.select("pid")
-        .join(n1, "pid", "left")
-        .join(n2, "pid", "left")
-        .join(n3, "pid", "left")
-        .select(
-            "pid",
-            (F.coalesce("n1", F.lit(0)) - F.coalesce("n2", F.lit(0)) - F.coalesce("n3", F.lit(0)))
-            .cast("bigint")
-            .alias("overlaps"),
-        )
+        .select("pid", (-F.col("n")).alias("n"))
     )
+    return swept.unionByName(before).groupBy("pid").agg(F.sum("n").alias("overlaps"))
 
 
 def admit_in_order(

@@ -315,6 +315,31 @@ SELECT CAST(row_number() OVER (ORDER BY tickets_sold DESC, movie_id) AS INTEGER)
 FROM per_movie ORDER BY tickets_sold DESC, movie_id LIMIT 5
 """
 
+ADMIN_DASHBOARD_SQL = """
+WITH live AS (
+  SELECT * FROM bookings WHERE booking_status IS NOT NULL AND booking_status <> 'CANCELLED'
+), best AS (
+  SELECT m.id, count(*) AS tickets
+  FROM live b
+  JOIN booking_seats bs ON bs.booking_id = b.id
+  JOIN showtimes s ON s.id = b.showtime_id
+  JOIN movies m ON m.id = s.movie_id
+  GROUP BY m.id ORDER BY tickets DESC, m.id LIMIT 1
+)
+SELECT count(*) FILTER (CAST(created_at AS DATE) = DATE '2026-12-15') AS today_bookings,
+       coalesce(sum(total_amount_lkr) FILTER (CAST(created_at AS DATE) = DATE '2026-12-15'), 0)
+         AS today_revenue,
+       (SELECT count(*) FROM users WHERE role_id = 1) AS customers,
+       (SELECT count(*) FROM movies WHERE is_deleted = false AND status = 'NOW SHOWING')
+         AS active_movies,
+       count(*) FILTER (booking_source = 'ONLINE') AS online_count,
+       coalesce(sum(total_amount_lkr) FILTER (booking_source = 'ONLINE'), 0) AS online_total,
+       count(*) FILTER (booking_source = 'CASHIER') AS cashier_count,
+       coalesce(sum(total_amount_lkr) FILTER (booking_source = 'CASHIER'), 0) AS cashier_total,
+       (SELECT id FROM best) AS top_movie_id, (SELECT tickets FROM best) AS top_movie_tickets
+FROM live
+"""
+
 DAILY_SALES_SQL = """
 SELECT CAST(created_at AS DATE) AS sale_date, count(*) AS bookings_count,
        sum(total_amount_lkr) AS revenue

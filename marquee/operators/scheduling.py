@@ -179,48 +179,28 @@ def showtime_conflicts(t: Tables, proposals: DataFrame | None = None) -> DataFra
     ``show_date``, ``start_time``, ``end_time`` and ``exclude_id``; by default
     every showtimes row is probed, excluding itself.
     """
+    active = _intervals(_active_shows(t))
     if proposals is None:
-        probes = t.showtimes.select(
-            F.col("id").alias("showtime_id"), "hall_id", "show_date", "start_time", "end_time",
-            F.col("id").alias("exclude_id"),
-        )
+        # An active show overlaps itself.
+        p = _intervals(t.showtimes, is_true("is_active").alias("own"))
     else:
-        probes = proposals
-    p = probes.select(
-        F.col("showtime_id").alias("pid"), "hall_id", "show_date",
-        hms("start_time").alias("start"), hms("end_time").alias("end"), "exclude_id",
-    )
-    good = p.filter(F.col("end") > F.col("start"))
-    active = _intervals(_active_shows(t))
-    counted = count_overlaps(good, active.withColumnRenamed("pid", "sid"))
-    # The excluded show counts against its own probe when it is active and overlaps.
-    own = (
-        good.select("pid", "exclude_id", "start", "end")
-        .join(
-            active.select(F.col("pid").alias("exclude_id"), F.col("hall_id").alias("_h"),
-                          F.col("show_date").alias("_d"), F.col("start").alias("_s"),
-                          F.col("end").alias("_e")),
-            "exclude_id",
-        )
-        .join(good.select("pid", "hall_id", "show_date"), "pid")
-        .filter(
-            (F.col("_h") == F.col("hall_id")) & (F.col("_d") == F.col("show_date"))
-            & (F.col("_s") < F.col("end")) & (F.col("_e") > F.col("start"))
-        )
-        .select("pid", F.lit(1).alias("_self"))
-    )
-    return (
-        p.select("pid", "start", "end")
-        .join(counted, "pid", "left")
-        .join(own, "pid", "left")
-        .select(
-            F.col("pid").alias("showtime_id"),
-            (~(F.col("end") > F.col("start"))).alias("bad_interval"),
-            F.when(
-                F.col("end") > F.col("start"),
-                (F.coalesce("overlaps", F.lit(0)) - F.coalesce("_self", F.lit(0))).cast("bigint"),
-            ).alias("conflicts"),
+        excluded = active.select(
+            F.col("pid").alias("exclude_id"), F.col("hall_id").alias("_h"),
+            F.col("show_date").alias("_d"), F.col("start").alias("_s"), F.col("end").alias("_e"))
+        p = _intervals(proposals, "exclude_id", id_col="showtime_id").join(
+            excluded, "exclude_id", "left"
+        ).select(
+            "pid", "hall_id", "show_date", "start", "end",
+            ((F.col("_h") == F.col("hall_id")) & (F.col("_d") == F.col("show_date"))
+             & (F.col("_s") < F.col("end")) & (F.col("_e") > F.col("start"))).alias("own"),
         )
+    good = F.col("end") > F.col("start")
+    counted = count_overlaps(p.filter(good), active)
+    own = F.coalesce("own", F.lit(False)).cast("int")
+    return p.join(counted, "pid", "left").select(
+        F.col("pid").alias("showtime_id"),
+        (~good).alias("bad_interval"),
+        F.when(good, (F.coalesce("overlaps", F.lit(0)) - own).cast("bigint")).alias("conflicts"),
     )
 
 

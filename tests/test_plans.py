@@ -74,8 +74,9 @@ def test_pushdown_and_pruning(spark, small):
 
 @pytest.mark.parametrize("fn,table,scans", [
     (bookings.recent_bookings, "payments", 1), (scheduling.admit_showtimes, "showtimes", 1),
-], ids=["recent_bookings", "admit_showtimes"])
-def test_tables_are_scanned_once(spark, small, fn, table, scans):
+    (scheduling.showtime_conflicts, "showtimes", 5),
+], ids=["recent_bookings", "admit_showtimes", "showtime_conflicts"])
+def test_tables_are_scanned_seldom(spark, small, fn, table, scans):
     plan = _plan(fn(load_tables(spark, small)))
     assert plan.count(f"{table}.parquet") <= scans
 

@@ -15,6 +15,7 @@ CASES = [
     (reports.top_movies, reports.TOP_MOVIES_SQL, True),
     (reports.daily_sales, reports.DAILY_SALES_SQL, True),
     (reports.movie_box_office, reports.MOVIE_BOX_OFFICE_SQL, True),
+    (reports.admin_dashboard, reports.ADMIN_DASHBOARD_SQL, False),
     (reports.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL, False),
     (reports.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL, False),
     (reports.show_occupancy, reports.SHOW_OCCUPANCY_SQL, False),
@@ -71,6 +72,8 @@ def test_golden_reports(spark):
     assert [(r.title, r.total_bookings, r.total_tickets, r.total_revenue)
             for r in reports.movie_box_office(t).collect()] == [
         ("Alpha", 2, 4, D("4700.00")), ("Beta", 1, 1, D("1200.00")), ("Delta", 0, 0, D("0.00"))]
+    assert rows(reports.admin_dashboard(t, golden.AS_OF)) == [
+        (2, D("4250.00"), 0, 2, 2, D("3000.00"), 2, D("6600.00"), 1, 4)]
     labels = {r.booking_id: r.seat_labels for r in seat_labels(t).collect()}
     assert labels[1] == "A10, A2"
     assert reports.revenue_reconciliation(t).count() == 0
