@@ -1,10 +1,12 @@
 """Scheduling: listings against SQL, overlap cases and admission order."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.functions.intervals import count_overlaps
 from marquee.operators import scheduling
 from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import Tables, load_tables
@@ -177,3 +179,18 @@ def test_table_jobs_are_idempotent(spark, small):
         once = job(t).cache()
         twice = job(t.replace(**{name: once}))
         assert_same(twice, rows_of(once))
+
+
+def test_overlap_counts_equal_a_comparison_of_every_pair(spark):
+    """Many shows here end before they start or touch each other."""
+    rng = random.Random(5)
+
+    def rows(n):
+        return [(i, rng.randrange(3), "d", *(f"{rng.randrange(9)}" for _ in range(2))) for i in range(n)]
+
+    shows = rows(150)
+    probes = [r for r in rows(150) if r[3] < r[4]]
+    kind = "pid bigint, hall_id bigint, show_date string, start string, end string"
+    got = count_overlaps(spark.createDataFrame(probes, kind), spark.createDataFrame(shows, kind))
+    assert {r.pid: r.overlaps for r in got.collect()} == {
+        p[0]: sum(s[1] == p[1] and s[3] < p[4] and s[4] > p[3] for s in shows) for p in probes}
