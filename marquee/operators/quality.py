@@ -85,7 +85,7 @@ def _constraint_statements() -> str:
                          f"FROM {name} WHERE {c} IS NULL")
         for c, limit in MAX_LENGTH.get(name, {}).items():
             parts.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'TOO_LONG', '{c}' "
-                         f"FROM {name} WHERE length({c}) > {limit}")
+                         f'FROM {name} WHERE length("{c}") > {limit}')
         for key in [("id",), *UNIQUE_KEYS.get(name, [])]:
             cols = ", ".join(key)
             present = " AND ".join(f"{k} IS NOT NULL" for k in key)

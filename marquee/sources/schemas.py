@@ -92,17 +92,20 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 # Character limits checked by the data-quality scan (name, e-mail, phone, seat label,
 # title, genre, language, status, reference, session, action and address columns).
 MAX_LENGTH: dict[str, dict[str, int]] = {
-    "seat_types": {"name": 50},
-    "halls": {"name": 50},
+    "seat_types": {"name": 50, "color_code": 20, "description": 255},
+    "halls": {"name": 50, "hall_type": 50},
     "seats": {"seat_number": 10, "row_label": 5},
-    "movies": {"title": 150, "genre": 100, "language": 50, "status": 20},
+    "movies": {
+        "title": 150, "title_sinhala": 150, "genre": 100, "language": 50, "country": 50,
+        "age_rating": 10, "director": 100, "cast": 255, "status": 20,
+    },
     "users": {"full_name": 100, "email": 120, "phone": 20},
     "seat_holds": {"session_id": 100},
     "bookings": {
-        "booking_ref": 30, "booking_status": 20, "payment_status": 20,
+        "booking_ref": 30, "booking_status": 20, "payment_status": 20, "booking_source": 20,
         "customer_name": 100, "customer_email": 120, "customer_phone": 20,
     },
-    "payments": {"payment_status": 20},
+    "payments": {"payment_method": 50, "transaction_ref": 100, "payment_status": 20},
     "audit_logs": {"action": 100, "ip_address": 45},
 }
 

@@ -24,7 +24,7 @@ def test_planted_violations(spark):
         "seat_types": _frame(spark, "seat_types", [dict(id=1, name="Std", base_price_lkr=Decimal("1"))]),
         "halls": _frame(spark, "halls", [
             dict(id=1, name="H", hall_type="x", capacity=1, rows_count=1, cols_count=1),
-            dict(id=2, name="H", hall_type="x", capacity=1, rows_count=1, cols_count=None),
+            dict(id=2, name="H", hall_type="x" * 51, capacity=1, rows_count=1, cols_count=None),
         ]),
         "seats": _frame(spark, "seats", [
             dict(id=1, hall_id=1, seat_number="A1", row_label="A", col_number=1, seat_type_id=1),
@@ -40,6 +40,8 @@ def test_planted_violations(spark):
         t, ["seat_types", "halls", "seats", "users", "bookings"]).collect()}
     assert ("halls", "1", "DUPLICATE", "name") in got
     assert ("halls", "2", "NOT_NULL", "cols_count") in got
+    assert ("halls", "2", "TOO_LONG", "hall_type") in got
+    assert ("halls", "1", "TOO_LONG", "hall_type") not in got
     assert ("seats", "1", "DUPLICATE", "id") in got
     assert ("seats", "1", "TOO_LONG", "seat_number") in got
     assert ("seats", "1", "FOREIGN_KEY", "hall_id") in got
