@@ -17,9 +17,10 @@ from marquee.llm.common import stored
 
 DAMPING = 0.85
 STEPS = 12
-#: A host is blocked when its distrust less its trust reaches this share of
-#: what it would have if all of its own pages were blocked seeds.
-THRESHOLD = 0.5
+#: A host is blocked when its share of distrust exceeds its share of trust by
+#: this much.  Each is a share of the rank that the host would have if every
+#: page of every host were such a seed, so 1 means that all around it is blocked.
+THRESHOLD = 0.25
 
 #: Hosts that links in HTML name; relative links stay on their host.
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -69,10 +70,12 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS) -> DataFrame:
     """Personalised PageRank of two kinds at once: ``kind``, ``host``, ``rank``.
 
-    ``seeds`` has the same columns.  Rank of kind ``trust`` follows the links,
-    that of ``distrust`` goes from a target back to its sources.  A host that
-    can pass nothing on keeps its rank.
+    ``seeds`` has the same columns; further ones are ranks of their own, which
+    spread alike.  Rank of kind ``trust`` follows the links, that of
+    ``distrust`` goes from a target back to its sources.  A host that can pass
+    nothing on keeps its rank.
     """
+    values = [c for c in seeds.columns if c not in ("kind", "host")]
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n") \
         .union(links.select(F.lit("distrust"), "target", "source", "n"))
     total = ways.groupBy("kind", "host").agg(F.sum("n").alias("total"))
@@ -82,9 +85,9 @@ def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS) -> DataFrame:
     for step in range(1, steps + 1):
         moved = ranks.join(ways, ["kind", "host"], "left").select(
             "kind", F.coalesce("to", "host").alias("host"),
-            (DAMPING * F.col("rank") * F.coalesce("share", F.lit(1.0))).alias("rank"))
-        ranks = moved.union(seeds.withColumn("rank", (1 - DAMPING) * F.col("rank"))) \
-            .groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            *((DAMPING * F.col(v) * F.coalesce("share", F.lit(1.0))).alias(v) for v in values))
+        ranks = moved.union(seeds.select("kind", "host", *(((1 - DAMPING) * F.col(v)).alias(v) for v in values))) \
+            .groupBy("kind", "host").agg(*(F.sum(v).alias(v) for v in values))
         if step % 4 == 0 or step == steps:
             ranks = stored(ranks, "host-ranks")
     return ranks
@@ -107,13 +110,12 @@ def judge_urls(
     own = stored(judged.groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if(F.col("match.verdict") == "allow").alias("trust"),
         F.count_if(F.col("match.verdict") == "block").alias("distrust")), "host-pages")
-    kinds = [own.select(F.lit(k).alias("kind"), "host", F.col(k).cast("double").alias("rank")) for k in
-             ("trust", "distrust")]
-    ranks = spread(reduce(DataFrame.union, kinds).where("rank > 0"), links)
-    balance = ranks.groupBy("host").agg(
-        F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(-F.col("rank"))).alias("balance"))
-    hosts = own.join(balance, "host", "left").select(
-        "host", (F.coalesce("balance", F.lit(0.0)) / F.col("pages")).alias("suspicion"))
+    kinds = [own.select(F.lit(k).alias("kind"), "host", F.col(k).cast("double").alias("rank"),
+                        F.col("pages").cast("double").alias("most")) for k in ("trust", "distrust")]
+    share = F.col("rank") / F.col("most")
+    balance = spread(reduce(DataFrame.union, kinds), links).groupBy("host").agg(
+        F.sum(F.when(F.col("kind") == "distrust", share).otherwise(-share)).alias("suspicion"))
+    hosts = own.select("host").join(balance, "host")
     suspected = (F.col("suspicion") >= threshold) & (F.col("host") != "")
     return judged.join(hosts, "host").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),

@@ -42,6 +42,17 @@ def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
         1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow"}
 
 
+def test_partly_blocked_hosts_with_a_parent_domain(spark):
+    parts = [("some.bad.org", 2, 3), ("few.good.net", 1, 9)]
+    pages = spark.createDataFrame(
+        [(f"http://{host}/{'spam' if i < blocked else 'text'}/{i}", None, i)
+         for host, blocked, others in parts for i in range(blocked + others)],
+        "url string, html string, page_id bigint")
+    rows = urls.judge_urls(pages, [("block", "org/spam/"), ("block", "net/spam/")]).where("rule is null").collect()
+    assert {(r.host, r.verdict) for r in rows} == {("some.bad.org", "block"), ("few.good.net", "allow")}
+    assert {r.host: r.suspicion for r in rows} == pytest.approx({"some.bad.org": 0.4, "few.good.net": 0.1})
+
+
 def test_ranks(spark):
     links = [("a", "b", 1), ("a", "c", 3), ("b", "a", 1), ("c", "d", 2)]
     seeds = [("trust", "a", 2.0), ("distrust", "d", 1.0)]
