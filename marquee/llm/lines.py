@@ -23,7 +23,7 @@ from marquee.llm.simhash import merge_labels
 
 #: Lines may differ by so many inserted, deleted or replaced characters.
 MAX_EDITS = 2
-#: Shorter lines, such as headings, may repeat.
+#: Shorter lines, such as notices and headings, repeat only if they are equal.
 MIN_CHARS = 30
 #: Lines a task remembers as seen, so that frequent ones are indexed once.
 SEEN_LINES = 200_000
@@ -160,10 +160,11 @@ def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordB
             [pa.array(names[moved]), pa.array(names[label[moved]])], ["a", "b"])
 
 
-def _split(docs: DataFrame, least: int) -> DataFrame:
+def _split(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank."""
     return docs.select(
         F.col("doc_id").cast("bigint"), F.posexplode(F.split(F.col("text").cast("string"), "\n"))
-        .alias("place", "text")).where(F.length("text") >= least)
+        .alias("place", "text")).where(F.col("text").rlike(r"\S"))
 
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHARS) -> DataFrame:
@@ -176,7 +177,7 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHARS
         .mapInArrow(_meetings, "met bigint, line bigint"), "lines-met")
     wanted = stored(met.select("line").distinct(), "lines-wanted")
     texts = join_counted(
-        _split(docs, least).select(F.xxhash64("text").alias("line"), "text"), wanted, "line",
+        _split(docs).select(F.xxhash64("text").alias("line"), "text"), wanted, "line",
         "left_semi", 16).groupBy("line").agg(F.min("text").alias("text"))
     links = met.join(texts, "line").select("met", "line", "text").repartition("met") \
         .sortWithinPartitions("met").mapInArrow(partial(_links, edits=edits), "a bigint, b bigint")
@@ -188,7 +189,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHA
     """Lines that repeat an earlier one: ``doc_id``, ``place`` (from 0) and
     ``first``, the doc_id and place where their class occurs first."""
     lines = stored(
-        _split(docs, least).select("doc_id", "place", F.xxhash64("text").alias("line")), "lines")
+        _split(docs).select("doc_id", "place", F.xxhash64("text").alias("line")), "lines")
     classes = stored(line_classes(docs, edits, least), "line-classes")
     entries = join_counted(
         lines.groupBy("line").agg(
@@ -206,7 +207,8 @@ def dedupe_lines(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHARS
     counted anew where there is such a column, and ``removed`` lists each line
     that went as (place, first).  Columns of that name are replaced.
 
-    Lines of fewer than ``least`` characters and null texts stay as they are.
+    Lines of fewer than ``least`` characters go only if an equal one came
+    earlier.  Blank lines and null texts stay as they are.
     Rows that repeat a doc_id count as the same document.  A document whose
     every line went has an empty text.
     """

@@ -49,19 +49,20 @@ def test_probes_meet_every_close_line():
 def test_first_of_every_class_stays(spark, documents):
     rng = random.Random(3)
     base = ["".join(rng.choices("abcdefgh ", k=rng.choice([30, 45, 200]))) for _ in range(25)]
-    texts = [None, "", "short\nshort", "\n\n"]
+    texts = [None, "", "short\nshort", "\n\n", "shorts\n \n ", "new\nshort"]
     for _ in range(60):
         texts.append("\n".join(
             _edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 9])) for _ in range(rng.randrange(1, 5))))
     places = [(d, p, t) for d, text in enumerate(texts) for p, t in enumerate((text or "").split("\n"))
-              if len(t) >= lines.MIN_CHARS]
+              if t.strip()]
     group = list(range(len(places)))
-    near = [[j for j, q in enumerate(places) if _distance(p[2], q[2]) <= 2] for p in places]
+    near = [[j for j, q in enumerate(places) if p[2] == q[2] or min(len(p[2]), len(q[2])) >= lines.MIN_CHARS
+             and _distance(p[2], q[2]) <= 2] for p in places]
     while (new := [min(group[j] for j in row) for row in near]) != group:
         group = new
     gone = {(p[0], p[1]) for i, p in enumerate(places) if group[i] != i}
     cleaned = lines.dedupe_lines(documents(texts)).orderBy("doc_id").collect()
-    assert {(r.doc_id, x.place) for r in cleaned for x in r.removed or []} == gone
+    assert {(r.doc_id, x.place) for r in cleaned for x in r.removed or []} == gone >= {(2, 1), (5, 1)}
     for row, text in zip(cleaned, texts, strict=True):
         want = text and "\n".join(t for p, t in enumerate(text.split("\n")) if (row.doc_id, p) not in gone)
         assert row.text == want and row.n_chars == (None if want is None else len(want))
