@@ -1,14 +1,22 @@
-"""Repeated lines across documents, also with a few typing differences.
+"""Repeated lines across documents, also with a few typing differences or, in
+longer lines, a few other words.
 
 Two lines within ``edits`` edits of each other share a segment when one of
 them is cut into ``edits + 1`` segments.  Lines put the segments of their own
 length into an index and probe it with the substrings that a shorter or equal
 line could share; lines that meet are compared by banded bit-parallel edit
-distance.  Of every class of linked lines, only the first occurrence stays.
+distance.
+
+In longer lines the number of words that may differ grows with the length, one
+for every ``RUN`` words after the first ``RUN``.  So two such lines share a run
+of ``RUN`` words, wherever it is, and with it the smallest hash of the shorter
+runs in it.  Lines that meet there are compared by the edit distance of their
+words.  Of every class of linked lines, only the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -18,13 +26,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import column, components, join_counted, stored, whole_groups
+from marquee.llm.common import column, components, few_at_a_time, join_counted, stored, whole_groups
 from marquee.llm.simhash import merge_labels
 
 #: Lines may differ by so many inserted, deleted or replaced characters.
 MAX_EDITS = 2
 #: Shorter lines, such as notices and headings, repeat only if they are equal.
 MIN_CHARS = 30
+#: Lines that differ by fewer edited words than they have runs of so many words
+#: repeat too.
+RUN = 10
+#: Words of the shorter runs that are hashed.
+GRAM = 7
+#: Chinese and Japanese write no spaces: each character counts as a word.
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\s\u3040-\u30ff\u3400-\u9fff]+")
 #: Lines a task remembers as seen, so that frequent ones are indexed once.
 SEEN_LINES = 200_000
 
@@ -51,8 +66,36 @@ def probes(length: int, edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``.
+def words_of(line: str) -> list[str]:
+    return line.split() if line.isascii() else WORD.findall(line)
+
+
+def word_edits(words):
+    """How many words may differ if the shorter line has so many."""
+    return words // RUN - (words >= RUN)
+
+
+def word_keys(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Of every run of ``RUN`` words, the smallest hash of its runs of ``GRAM``
+    words, and the index of the line it is in."""
+    own = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
+    if len(own) < RUN:
+        return np.empty(0, dtype=np.uint64), own[:0]
+    codes = np.array([xxhash.xxh64_intdigest(w.encode(), 1) for words in lines for w in words], dtype=np.uint64)
+    grams = np.zeros(len(own) - GRAM + 1, dtype=np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(6364136223846793005) + codes[i : i + len(grams)]
+    size = len(own) - RUN + 1
+    low = np.minimum.reduce([grams[i : i + size] for i in range(RUN - GRAM + 1)])
+    inside = own[:size] == own[RUN - 1 :]
+    low, own = low[inside], own[:size][inside]
+    new = np.ones(len(low), dtype=bool)
+    new[1:] = (low[1:] != low[:-1]) | (own[1:] != own[:-1])
+    return low[new], own[new]
+
+
+def within_edits(a: str | list[str], b: str | list[str], edits: int) -> bool:
+    """Whether the edit distance, in characters or listed words, is at most ``edits``.
 
     Only the band of ``2 * edits + 1`` cells around the diagonal is kept, one
     bit a cell, and moves down one row with each column.  The distance is read
@@ -95,65 +138,96 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Index and probe entries of every line: ``key`` is odd for a probe."""
+    """Index and probe entries of every line: the last bit of ``key`` is set for
+    a probe, the one before it for a run of words, which needs no probe."""
     digest = xxhash.xxh64_intdigest
     seen: set[int] = set()
-    for batch in batches:
-        keys, names, counts = [], [], []
+    for batch in few_at_a_time(batches):
+        keys, names, counts, long, long_names = [], [], [], [], []
         for text in batch.column(0):
             for line in (text.as_py() or "").split("\n"):
                 size = len(line)
                 if size < least or (name := digest(line.encode(), 42)) in seen:
                     continue
                 seen.add(name)
+                if word_edits(len(words := words_of(line))):
+                    long.append(words)
+                    long_names.append(name)
+                    # One edited character changes at most three words and adds or takes
+                    # two, so close lines of this length meet by their words in any case.
+                    if word_edits(len(words) - 2 * edits) >= 3 * edits:
+                        continue
                 base = size * (edits + 1)
-                own = [digest(line[s:e].encode(), base + i) & -2 for i, (s, e) in
+                own = [digest(line[s:e].encode(), base + i) & -4 for i, (s, e) in
                        enumerate(segments(size, edits))]
-                own += {digest(line[s:e].encode(), seed) | 1 for seed, s, e in probes(size, edits)}
+                own += {digest(line[s:e].encode(), seed) & -4 | 1 for seed, s, e in probes(size, edits)}
                 keys += own
                 names.append(name)
                 counts.append(len(own))
             if len(seen) > SEEN_LINES:
                 seen.clear()
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
-            pa.array(np.repeat(np.array(names, dtype=np.uint64).view(np.int64), counts))],
-            ["key", "line"])
+        runs, at = word_keys(long)
+        key = np.r_[np.array(keys, dtype=np.uint64), runs & ~np.uint64(3) | np.uint64(2)]
+        line = np.r_[np.repeat(np.array(names, dtype=np.uint64), counts), np.array(long_names, dtype=np.uint64)[at]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(line.view(np.int64))], ["key", "line"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the sorted entries, those whose key different lines put in and probe."""
+    """Of the sorted entries, those whose key different lines put in and probe,
+    or share as a run of words.  ``met`` stands for the lines that met, so that
+    they are compared once however many keys they share; it is odd for words."""
     for rows in whole_groups(batches, lambda t: column(t, "key") >> 1):
         key, line = column(rows, "key"), column(rows, "line")
         starts = np.flatnonzero(np.r_[True, key[1:] >> 1 != key[:-1] >> 1])
         sizes = np.diff(np.r_[starts, len(key)])
         both = np.bitwise_or.reduceat(key & 1, starts) & 1 - np.bitwise_and.reduceat(key & 1, starts)
+        both |= key[starts] >> 1 & 1
         several = np.minimum.reduceat(line, starts) != np.maximum.reduceat(line, starts)
         met = np.repeat((both == 1) & several, sizes)
-        pairs = np.unique(np.stack([key[met] >> 1, line[met]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["met", "line"])
+        if not met.any():
+            continue
+        key, line = np.unique(np.stack([key[met] >> 1, line[met]]), axis=1)
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        name = np.add.reduceat(line, starts) & -2 | key[starts] & 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(name, np.diff(np.r_[starts, len(key)]))), pa.array(line)], ["met", "line"])
 
 
-def _letters(line: str) -> int:
-    """Which letters, of 64 kinds, are there an odd number of times: one edit
-    changes at most two of the bits."""
-    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32) & 63, minlength=64)
+def _parity(codes: np.ndarray) -> int:
+    """Which characters or words, of 64 kinds, are there an odd number of times:
+    one edit changes at most two of the bits."""
+    counts = np.bincount(codes & 63, minlength=64)
     return int(np.packbits(counts & 1).view("<u8")[0])
 
 
 def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Compare the lines that met; as many links as join them, at most one a line."""
     for rows in whole_groups(batches, lambda t: column(t, "met"), 20_000):
-        met, line, text = column(rows, "met"), column(rows, "line"), rows.column("text").to_pylist()
-        names, at = np.unique(line, return_inverse=True)
+        met = column(rows, "met")
+        names, first, at = np.unique(column(rows, "line"), return_index=True, return_inverse=True)
+        texts = rows.column("text").take(pa.array(first)).to_pylist()
         label = np.arange(len(names))
-        letters = np.array([_letters(t) for t in text], dtype=np.uint64)
+        by_words = np.zeros(len(names), dtype=bool)
+        by_words[at[met & 1 == 1]] = True
+        words = [words_of(t) if need else [] for t, need in zip(texts, by_words.tolist(), strict=True)]
+        # For characters and for words: the lines, their parities and the edits allowed.
+        kinds = [
+            (texts, [_parity(np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32)) for t in texts],
+             np.full(len(texts), edits)),
+            (words, [_parity(np.fromiter(map(hash, w), np.int64, len(w))) for w in words],
+             word_edits(np.array([len(w) for w in words])))]
+        kinds = [(lines, np.array(parity, dtype=np.uint64)[at], most[at]) for lines, parity, most in kinds]
         starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]]).tolist()
         for start, end in zip(starts, [*starts[1:], len(met)], strict=True):
+            lines, parity, allowed = kinds[met[start] & 1]
             for i in range(start, end - 1):
-                close = np.bitwise_count(letters[i + 1 : end] ^ letters[i]) <= 2 * edits
+                most = np.minimum(allowed[i + 1 : end], allowed[i])
+                close = (np.bitwise_count(parity[i + 1 : end] ^ parity[i]) <= 2 * most) & (
+                    label[at[i + 1 : end]] != label[at[i]])
                 for j in (i + 1 + np.flatnonzero(close)).tolist():
-                    if label[at[i]] != label[at[j]] and within_edits(text[i], text[j], edits):
+                    if label[at[i]] != label[at[j]] and within_edits(
+                            lines[at[i]], lines[at[j]], int(min(allowed[i], allowed[j]))):
                         label = merge_labels(label, at[[i]], at[[j]])
         moved = np.flatnonzero(label != np.arange(len(names)))
         yield pa.RecordBatch.from_arrays(
@@ -168,13 +242,13 @@ def _split(docs: DataFrame) -> DataFrame:
 
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHARS) -> DataFrame:
-    """Different lines that are within ``edits`` edits of another, directly or
-    over further lines: ``line`` and ``class``, both 64-bit hashes of lines."""
+    """Different lines that are within ``edits`` edits of another, or as many
+    edited words as their length allows, directly or over further lines: ``line`` and ``class``, both 64-bit hashes of lines."""
     entries = docs.select(F.col("text").cast("string")).mapInArrow(
         partial(_keys, edits=edits, least=max(least, edits + 1)), "key bigint, line bigint")
     met = stored(
         entries.repartition(F.shiftright("key", 1)).sortWithinPartitions("key")
-        .mapInArrow(_meetings, "met bigint, line bigint"), "lines-met")
+        .mapInArrow(_meetings, "met bigint, line bigint").distinct(), "lines-met")
     wanted = stored(met.select("line").distinct(), "lines-wanted")
     texts = join_counted(
         _split(docs).select(F.xxhash64("text").alias("line"), "text"), wanted, "line",

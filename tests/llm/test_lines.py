@@ -67,3 +67,32 @@ def test_first_of_every_class_stays(spark, documents):
         want = text and "\n".join(t for p, t in enumerate(text.split("\n")) if (row.doc_id, p) not in gone)
         assert row.text == want and row.n_chars == (None if want is None else len(want))
     assert lines.dedupe_lines(documents([])).count() == 0
+
+
+def test_long_lines_with_other_words_repeat(spark, documents):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    kept, gone = [], []
+    for size in (20, 59, 150):
+        line = rng.choices(words, k=size)
+        for edits, into in ((0, kept), (size // lines.RUN - 1, gone), (size // lines.RUN, kept)):
+            other = list(line)
+            for i in range(edits):
+                other[(i + 1) * size // (edits + 1)] = f"replaced{edits}x{i}"
+            into.append(" ".join(other))
+    # The third line of each size is close to neither of the others.
+    found = lines.dedupe_lines(documents(kept + gone)).where("removed is not null").collect()
+    assert {r.doc_id for r in found} == set(range(len(kept), len(kept + gone)))
+
+
+def test_close_long_lines_share_a_run():
+    rng = random.Random(5)
+    for _ in range(500):
+        a = [str(rng.randrange(50)) for _ in range(rng.randrange(20, 90))]
+        b = list(a)
+        for _ in range(lines.word_edits(len(a))):
+            i = rng.randrange(len(b))
+            b[i : i + rng.randrange(2)] = rng.choice([[], ["new"]])
+        if _distance(a, b) <= lines.word_edits(min(len(a), len(b))):
+            keys, own = lines.word_keys([a, b])
+            assert set(keys[own == 0]) & set(keys[own == 1])
