@@ -9,6 +9,7 @@ text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -70,6 +71,7 @@ def blocks(html: str | None) -> list[Block]:
     html = html or ""
     found, block, at, links = [], Block(OPEN), 0, 0
     stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()  # how many of each name are on the stack
 
     def add(text: str) -> None:
         if text:
@@ -89,15 +91,17 @@ def blocks(html: str | None) -> list[Block]:
         around = stack[-1][1] if stack else OPEN
         if tag[2]:
             # A closing tag ends what it names and all that was left open in it.
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            ended = "" if opened[name] else name
+            while ended != name:
+                ended = stack.pop()[0]
+                opened[ended] -= 1
         elif name not in VOID and not (tag[4] or "").endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()  # its closing tag was left out
+                opened[name] -= 1
                 around = stack[-1][1] if stack else OPEN
             stack.append((name, _around(name, tag[4] or "", around)))
+            opened[name] += 1
         now = stack[-1][1] if stack else OPEN
         if name not in INLINE or now != block.around:
             found.append(block)

@@ -33,6 +33,12 @@ def test_layouts(spark):
     assert html.extract_text(pages.limit(0)).count() == 0
 
 
+def test_closing_tags_end_elements_opened_long_before():
+    page = html.blocks(f"<nav>{'<dd>menu' * 1000}</nav></nav><article>{'<b>x' * 1000}</article><p>{PROSE}</p>")
+    assert [b.around for b in page if b.text == PROSE] == [html.OPEN]
+    assert [b.around for b in page if b.text.startswith("xx")] == [html.INSIDE]
+
+
 def test_tree_learns_its_table():
     table = np.array(html.LABELLED)
     tree = html.train(table[:, :-1], table[:, -1])
