@@ -113,7 +113,7 @@ def seat_id_list(seat_list: str | Column) -> Column:
     instead of losing a seat.  A null or empty list gives an empty array.
     """
     tokens = F.split(F.coalesce(col(seat_list), F.lit("")), ",")
-    digits = F.filter(tokens, lambda t: t.rlike("^[0-9]+$"))
+    digits = F.filter(tokens, lambda t: t.rlike(r"\A[0-9]+\z"))
     return F.transform(digits, lambda t: F.coalesce(t.try_cast("bigint"), F.lit(NO_SEAT)))
 
 

@@ -260,12 +260,12 @@ def seat_map_export(spark: SparkSession, location: str, folder: str | None = Non
 
 
 def parse_requests(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Typed requests; invalid ones are also set apart, with their reason, in a
-    quarantine folder."""
+    """Typed requests, written once, the invalid ones apart: their folder
+    (``valid=false``) is the quarantine, with the reason of each."""
     parsed = requests.parse_requests(load_tables(spark, location).commands)
-    parsed.filter(~F.col("valid")).write.mode("overwrite").parquet(
-        work_dir(spark, "quarantine", folder))
-    return parsed
+    target = work_dir(spark, "requests", folder)
+    parsed.write.partitionBy("valid").parquet(target)
+    return spark.read.schema(parsed.schema).parquet(target).select(parsed.columns)
 
 
 def _parsed(spark: SparkSession, location: str):

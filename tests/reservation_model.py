@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-DIGITS = re.compile(r"^[0-9]+$")
+DIGITS = re.compile(r"[0-9]+")
 WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"
 
 
@@ -29,7 +29,7 @@ def parse(location):
             continue
         seen.add(c["command_id"])
         tokens = (c["seat_list"] or "").split(",")
-        c["seat_ids"] = [int(x) for x in tokens if DIGITS.match(x)]
+        c["seat_ids"] = [int(x) for x in tokens if DIGITS.fullmatch(x)]
         name, email, phone = (_strip(c[k]) for k in ("customer_name", "customer_email", "customer_phone"))
         c["valid"], c["reason"] = True, None
         if c["kind"] == "BOOK" and c["booking_source"] == "ONLINE":

@@ -115,3 +115,14 @@ def test_hold_conversion_golden(spark):
     # s1, s2 and s3 held seats; only s1 bought, six minutes after its first hold.
     assert (row.holding_sessions, row.buying_sessions) == (3, 1)
     assert row.median_seconds == 360.0
+
+
+def test_parsed_log_is_written_once_with_the_invalid_apart(spark, small, tmp_path):
+    from marquee.plans import jobs
+
+    parsed = jobs.parse_requests(spark, small, str(tmp_path))
+    assert parsed.count() == load_tables(spark, small).commands.select("command_id").distinct().count()
+    (folder,) = tmp_path.glob("requests-*")
+    apart = spark.read.parquet(str(folder / "valid=false"))
+    assert {r.reason for r in apart.collect()} == {"MISSING_CONTACT"}
+    assert apart.count() == parsed.where("not valid").count()
