@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, html, kdtree, lines, merkle, quality, simhash, urls
+from marquee.llm import bpe, decontaminate, html, kdtree, lines, merkle, phrases, quality, simhash, urls
 from marquee.llm.common import read_table
 
 
@@ -99,3 +99,8 @@ def extracted_pages(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every page."""
     return html.extract_text(read_table(spark, location, "pages")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, location, "documents"))
