@@ -8,7 +8,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, html, kdtree, lines, merkle, phrases, quality, simhash, urls
+from marquee.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    html,
+    kdtree,
+    languages,
+    lines,
+    merkle,
+    phrases,
+    quality,
+    simhash,
+    urls,
+)
 from marquee.llm.common import read_table
 
 
@@ -104,3 +117,16 @@ def extracted_pages(spark: SparkSession, location: str) -> DataFrame:
 def collocations(spark: SparkSession, location: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.mine_phrases(read_table(spark, location, "documents"))
+
+
+def document_languages(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """The language that each document's text is written in.  The pieces come
+    from the multilingual rank file in ``folder`` or where TOKENIZER_DIR points."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return languages.identify_languages(
+        read_table(spark, location, "documents"), languages.read_pieces(path))
+
+
+def differing_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Per language how far its sources differ, and in which terms."""
+    return divergence.audit_sources(read_table(spark, location, "documents"))
