@@ -225,7 +225,7 @@ def audit_events(accepted: DataFrame, prefix: str = "TKT") -> DataFrame:
     booking id they record."""
     details = F.concat(
         F.lit("Booking "), booking_ref(prefix, F.col("ts"), F.col("command_id")),
-        F.lit(" created for "), F.col("customer_name"),
+        F.lit(" created for "), F.coalesce("customer_name", F.lit("None")),
         F.lit(" ("), F.size("seat_ids").cast("string"), F.lit(" seats, Total: LKR "),
         F.col("total").cast(MONEY).cast("string"), F.lit(")"),
     )
@@ -354,7 +354,7 @@ def _fold_row(**cols) -> list[F.Column]:
         "seat_ids": lambda: F.array().cast("array<bigint>"), "seat_numbers": _NONE["labels"],
         "session_id": _NONE["string"], "expires_at": _NONE["ts"], "booking_id": lambda: F.lit(0),
         "total": _NONE["total"], "bad_show": lambda: F.lit(False),
-        "booking_source": _NONE["string"], "show_end": _NONE["ts"],
+        "booking_source": _NONE["string"], "closes_at": _NONE["ts"],
     }
     out = []
     for f in FOLD_INPUT.fields:
