@@ -28,9 +28,9 @@ from marquee.llm.common import column, join_counted, stored
 from marquee.llm.words import PHRASES, coded_words, grouped_texts
 
 #: Phrases counted before a task hands on its filters.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 21
 #: Phrases, repeats included, for which one more filter is used.
-PER_FILTER = 1 << 24
+PER_FILTER = 1 << 22
 #: A counter of one byte; this value means that the count stands in the list behind.
 LARGE = 255
 
@@ -73,14 +73,16 @@ class Packing:
         return high >> part, b, low & ((np.uint64(1) << (part + part)) - np.uint64(1))
 
 
-def summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple:
-    """Each different pair once, in order, with the sum of its counts."""
+def summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray | None = None) -> tuple:
+    """Each different pair once, in order, with the sum of its counts (or of its rows)."""
     order = np.lexsort((low, high))
-    high, low, counts = high[order], low[order], counts[order]
-    if not len(high):
-        return high, low, counts
-    first = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
-    return high[first], low[first], np.add.reduceat(counts, first)
+    high, low = high[order], low[order]
+    first = np.flatnonzero(np.r_[len(high) > 0, (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
+    if counts is None:
+        counts = np.diff(first, append=len(high))
+    elif len(first):
+        counts = np.add.reduceat(counts[order], first)
+    return high[first], low[first], counts
 
 
 def write_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, width: int) -> bytes:
@@ -161,7 +163,8 @@ def _count_phrases(packing: Packing, leading: int):
 
     def handed_on(held: list) -> Iterator[pa.RecordBatch]:
         high, low = (np.concatenate(x) for x in zip(*held))
-        high, low, counts = summed(high, low, np.ones(len(high), np.int64))
+        held.clear()
+        high, low, counts = summed(high, low)
         leads = (high >> np.uint64(rest)).astype(np.int64)
         starts = np.flatnonzero(np.diff(leads, prepend=-1))
         within = high & ((np.uint64(1) << np.uint64(rest)) - np.uint64(1))
@@ -184,7 +187,7 @@ def _count_phrases(packing: Packing, leading: int):
                 size += len(a)
                 if size >= AT_ONCE:
                     yield from handed_on(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield from handed_on(held)
 

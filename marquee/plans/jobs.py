@@ -18,6 +18,7 @@ from marquee.operators import (
     customers,
     forecasting,
     inventory,
+    publishing,
     rebooking,
     reports,
     reservations,
@@ -443,3 +444,8 @@ def show_demand_forecast(spark: SparkSession, location: str, folder: str | None
     """Seats sold so far and expected in the end; the model and its error are saved."""
     t = load_tables(spark, location)
     return forecasting.forecast_demand(t, work_dir(spark, "demand", folder)).shows
+
+
+def hourly_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """The request log applied and published hour by hour."""
+    return publishing.hourly_snapshots(load_tables(spark, location))
