@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import quality, scheduling
 from marquee.session import work_dir
-from marquee.sources.snapshot import write_tables
+from marquee.sources.snapshot import publish_tables
 from marquee.sources.tables import load_tables, table_row_counts
 
 
@@ -32,11 +32,11 @@ def check_constraints(spark: SparkSession, location: str, folder: str | None = N
 
 
 def write_table_snapshot(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Copy every table except the request log to a new snapshot folder."""
+    """Copy every table except the request log to a new folder, as a version
+    that readers see once all its tables are complete (``Versions(...).read``);
+    reports the rows written per table."""
     t = load_tables(spark, location)
-    target = work_dir(spark, "snapshot", folder)
-    names = [n for n in t.names() if n != "commands"]
-    return write_tables(t, target, names)
+    return publish_tables(t, work_dir(spark, "snapshot", folder), [n for n in t.names() if n != "commands"])
 
 
 def schedule_maintenance(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import as_datetime, ts_lit
 from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import Tables
+from marquee.sources.versions import Versions
 
 # Column defaults declared by the schema DDL (``now`` is the insert time).
 NOW = object()
@@ -54,29 +56,20 @@ def _inside(path: str, folder: str) -> bool:
     return p == f or p.startswith(f.rstrip("/") + "/")
 
 
-def write_tables(t: Tables, target: str, names=None) -> DataFrame:
-    """Write each table to ``<target>/<name>.parquet`` and report the rows written.
-
-    Each table is written with overwrite semantics, so a rerun into the same
-    target after a failure replaces any partial output and never appends.
+def publish_tables(t: Tables, target: str, names=None, version: int = 0) -> DataFrame:
+    """Write tables as one version of those kept in ``target`` and report the
+    rows written.  Readers keep seeing the version before until all tables are
+    complete; a rerun after a stop replaces partial output and never appends.
     The source location is never a valid target.
     """
     if t.location and (_inside(target, t.location) or _inside(t.location, target)):
         raise ValueError("the snapshot target must not overlap the input location")
-    spark: SparkSession = t.spark
     names = list(names or t.names())
-    counts = []
-    for name in names:
-        path = f"{target.rstrip('/')}/{name}.parquet"
-        t[name].write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("table_name"), "rows_written")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    versions = Versions(t.spark, target)
+    versions.commit(version, replaced={name: t[name] for name in names}, whole=True)
+    counts = [versions.read(name, version).agg(F.count("*").alias("rows_written")).select(
+        F.lit(name).alias("table_name"), "rows_written") for name in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def write_changed(t: Tables, target: str, **frames: DataFrame) -> Tables:

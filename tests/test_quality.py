@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import quality
 from marquee.sources.schemas import SCHEMAS
-from marquee.sources.snapshot import apply_column_defaults, write_tables
+from marquee.sources.snapshot import apply_column_defaults, publish_tables
+from marquee.sources.versions import Versions
 from marquee.sources.tables import Tables, load_tables, read_table
 
 
@@ -56,14 +57,18 @@ def test_snapshot_round_trip(spark, small):
     t = load_tables(spark, small)
     target = tempfile.mkdtemp(prefix="marquee-snap-")
     names = ["movies", "bookings", "seat_holds"]
-    first = {r.table_name: r.rows_written for r in write_tables(t, target, names).collect()}
-    again = {r.table_name: r.rows_written for r in write_tables(t, target, names).collect()}
+    first = {r.table_name: r.rows_written for r in publish_tables(t, target, names).collect()}
+    again = {r.table_name: r.rows_written for r in publish_tables(t, target, names).collect()}
     assert first == again
     for n in names:
-        back = read_table(spark, target, n, verify=True)
+        back = Versions(spark, target).tables()[n]
         assert back.schema == t[n].schema
         assert back.exceptAll(t[n]).count() == 0 and t[n].exceptAll(back).count() == 0
         assert first[n] == t[n].count()
+    # A later snapshot replaces all rows, also those of months that it no longer has.
+    publish_tables(t.replace(bookings=t.bookings.limit(1)), target, ["bookings"], version=1)
+    assert Versions(spark, target).read("bookings").count() == 1
+    assert Versions(spark, target).read("bookings", 0).count() == first["bookings"]
 
 
 def test_defaults_keep_explicit_nulls(spark):
