@@ -201,6 +201,13 @@ def _parity(codes: np.ndarray) -> int:
     return int(np.packbits(counts & 1).view("<u8")[0])
 
 
+def _kinds(words: list[str]) -> np.ndarray:
+    """How many words there are of each of 256 kinds: one edit changes at most two
+    of the counts, by one.  Unlike parities, these tell long lines apart."""
+    codes = np.fromiter(map(hash, words), np.int64, len(words))
+    return np.minimum(np.bincount(codes & 255, minlength=256), 255).astype(np.int16)
+
+
 def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Compare the lines that met; as many links as join them, at most one a line."""
     for rows in whole_groups(batches, lambda t: column(t, "met"), 20_000):
@@ -218,6 +225,7 @@ def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordB
             (words, [_parity(np.fromiter(map(hash, w), np.int64, len(w))) for w in words],
              word_edits(np.array([len(w) for w in words])))]
         kinds = [(lines, np.array(parity, dtype=np.uint64)[at], most[at]) for lines, parity, most in kinds]
+        counts = np.array([_kinds(w) for w in words])
         starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]]).tolist()
         for start, end in zip(starts, [*starts[1:], len(met)], strict=True):
             lines, parity, allowed = kinds[met[start] & 1]
@@ -225,7 +233,11 @@ def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordB
                 most = np.minimum(allowed[i + 1 : end], allowed[i])
                 close = (np.bitwise_count(parity[i + 1 : end] ^ parity[i]) <= 2 * most) & (
                     label[at[i + 1 : end]] != label[at[i]])
-                for j in (i + 1 + np.flatnonzero(close)).tolist():
+                near = np.flatnonzero(close)
+                if met[i] & 1 and len(near):
+                    apart = np.abs(counts[at[i + 1 + near]] - counts[at[i]]).sum(axis=1)
+                    near = near[apart <= 2 * most[near]]
+                for j in (i + 1 + near).tolist():
                     if label[at[i]] != label[at[j]] and within_edits(
                             lines[at[i]], lines[at[j]], int(min(allowed[i], allowed[j]))):
                         label = merge_labels(label, at[[i]], at[[j]])
