@@ -8,13 +8,8 @@ number of shows, never with the number of pairs.
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def count_overlaps(
@@ -74,73 +69,32 @@ def admit_in_order(
     blocks later ones; a proposal whose end is not after its start is
     rejected as BAD_INTERVAL.
 
-    Runs as a streaming fold over rows sorted by key and order: the state is
-    the admitted intervals of the current group, which never overlap, so it
-    is bounded by the length of a day.  Returns ``pid``, ``admitted``,
-    ``reason``.
+    A group's proposals are gathered in order and folded by one expression.  It
+    carries the admitted intervals, which never overlap, so that they are
+    bounded by the length of a day.  Returns ``pid``, ``admitted``, ``reason``.
     """
-    k = list(keys)
-    rows = proposals.select("pid", *k, "start", "end", *[o.alias(f"_o{i}") for i, o in
-                                                      enumerate(order)], F.lit(1).alias("_kind"))
+    taken = "array<struct<at:int,start:string,end:string>>"
+    times = [F.col(c).cast("string").alias(c) for c in ("start", "end")]
+    ordered = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    rows = proposals.select(*keys, F.struct(*ordered, "pid", *times).alias("_new"))
     if blocked is not None:
-        extra = [F.lit(None).alias(f"_o{i}") for i in range(len(order))]
-        b = blocked.select(F.lit(None).cast("bigint").alias("pid"), *k, "start", "end", *extra,
-                           F.lit(0).alias("_kind"))
-        rows = rows.unionByName(b)
-    sort_cols = [*k, "_kind", *[f"_o{i}" for i in range(len(order))]]
-    prepared = rows.repartition(*k).sortWithinPartitions(*sort_cols).select(
-        "pid", *[F.to_json(F.struct(*k)).alias("_g")], "start", "end", "_kind"
-    )
-    schema = T.StructType([
-        T.StructField("pid", T.LongType()),
-        T.StructField("admitted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ])
+        rows = rows.unionByName(
+            blocked.select(*keys, F.struct(F.lit(-1).alias("at"), *times).alias("_old")), allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("_old", F.lit(None).cast("struct<at:int,start:string,end:string>"))
+    groups = rows.groupBy(*keys).agg(
+        F.array_sort(F.collect_list("_new")).alias("_new"), F.collect_list("_old").cast(taken).alias("_old"))
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        starts: list[str] = []  # admitted intervals, disjoint, by start
-        ends: list[str] = []
-        fixed: list[tuple[str, str]] = []  # blocking intervals of the group
-        fixed_starts: list[str] = []
-        fixed_reach: list[str] = []  # running maximum of their ends
-        for pdf in batches:
-            out_pid, out_ok, out_reason = [], [], []
-            for pid, g, s, e, kind in zip(pdf["pid"], pdf["_g"], pdf["start"], pdf["end"],
-                                          pdf["_kind"]):
-                if g != group:
-                    group, starts, ends, fixed = g, [], [], []
-                    fixed_starts, fixed_reach = [], []
-                if kind == 0:
-                    fixed.append((s, e))
-                    continue
-                if fixed and not fixed_starts:
-                    fixed.sort()
-                    reach = ""
-                    for fs, fe in fixed:
-                        reach = max(reach, fe)
-                        fixed_starts.append(fs)
-                        fixed_reach.append(reach)
-                if not (e > s):
-                    out_pid.append(pid)
-                    out_ok.append(False)
-                    out_reason.append("BAD_INTERVAL")
-                    continue
-                i = bisect.bisect_left(starts, e)  # admitted ones starting before this end
-                clash = i > 0 and ends[i - 1] > s
-                j = bisect.bisect_left(fixed_starts, e)
-                clash = clash or (j > 0 and fixed_reach[j - 1] > s)
-                out_pid.append(pid)
-                if clash:
-                    out_ok.append(False)
-                    out_reason.append("OVERLAP")
-                else:
-                    starts.insert(i, s)
-                    ends.insert(i, e)
-                    out_ok.append(True)
-                    out_reason.append(None)
-            yield pd.DataFrame({"pid": pd.Series(out_pid, dtype="int64"),
-                                "admitted": pd.Series(out_ok, dtype="bool"),
-                                "reason": pd.Series(out_reason, dtype="object")})
+    def admit(admitted, x):
+        free = ~F.exists(admitted, lambda a: (a["start"] < x["end"]) & (a["end"] > x["start"]))
+        return F.when((x["end"] > x["start"]) & free, F.concat(admitted, F.array(x))).otherwise(admitted).cast(taken)
 
-    return prepared.mapInPandas(fold, schema)
+    numbered = F.transform("_new", lambda x, i: F.struct(
+        i.cast("int").alias("at"), x["start"].alias("start"), x["end"].alias("end")))
+    decided = groups.select("_new", F.aggregate(numbered, F.col("_old"), admit).alias("_admitted")).select(
+        F.posexplode("_new").alias("_at", "_row"), F.col("_admitted.at").alias("_admitted"))
+    admitted = F.array_contains("_admitted", F.col("_at"))
+    return decided.select(
+        F.col("_row.pid").alias("pid"), admitted.alias("admitted"),
+        F.when(~F.coalesce(F.col("_row.end") > F.col("_row.start"), F.lit(False)), "BAD_INTERVAL")
+        .when(~admitted, "OVERLAP").alias("reason"))

@@ -1,6 +1,5 @@
-"""Physical plans: no cartesian products or nested-loop joins, Python only
-where the ordered folds need it, and filters and column pruning reaching
-the Parquet scans."""
+"""Physical plans: no cartesian products or nested-loop joins, no Python, and
+filters and column pruning reaching the Parquet scans."""
 
 import pytest
 
@@ -30,12 +29,11 @@ PLAIN = [
     scheduling.showtime_details, scheduling.showtimes_for_movie, scheduling.showtime_listing,
     scheduling.showtimes_by_date, scheduling.shows_per_day, scheduling.showtime_conflicts,
     scheduling.deactivate_showtimes, scheduling.expire_showtimes,
+    scheduling.admit_showtimes, scheduling.fill_schedule, catalog.schedulable_movies,
     inventory.active_holds, inventory.hall_seat_layout, inventory.booked_seats,
     inventory.double_sold_seats, inventory.seat_map, inventory.seat_grid,
     inventory.seat_status_counts, inventory.seat_map_records,
 ]
-# Jobs whose ordered folds or global numbering run as Arrow-batched pandas code.
-FOLDS = [catalog.schedulable_movies, scheduling.admit_showtimes, scheduling.fill_schedule]
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -44,13 +42,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fn", PLAIN + FOLDS, ids=[f.__name__ for f in PLAIN + FOLDS])
+@pytest.mark.parametrize("fn", PLAIN, ids=[f.__name__ for f in PLAIN])
 def test_no_pairs_and_python_only_in_folds(spark, small, fn):
     plan = _plan(fn(load_tables(spark, small)))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    if fn in PLAIN:
-        assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_request_checks_stay_on_the_jvm(spark, small):
