@@ -31,6 +31,8 @@ from marquee.llm.words import PHRASES, coded_words, grouped_texts
 AT_ONCE = 1 << 21
 #: Phrases, repeats included, for which one more filter is used.
 PER_FILTER = 1 << 22
+#: Parts in which the phrases of a language are ranked at first.
+PARTS = 256
 #: A counter of one byte; this value means that the count stands in the list behind.
 LARGE = 255
 
@@ -312,7 +314,11 @@ def mine_phrases(
         F.when(F.col("early") <= F.col("late"), F.col("fa")).otherwise(F.col("ab")).alias("l"),
         F.when(F.col("early") <= F.col("late"), F.col("bc")).otherwise(F.col("fc")).alias("r"),
         F.least("early", "late").alias("score"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = pairs.union(triples).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # A language's phrases are ranked in parts first: only the best of each meet in one task.
+    found = pairs.union(triples).withColumn("part", F.xxhash64("phrase") % PARTS)
+    for keys in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = found
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
