@@ -48,6 +48,29 @@ def customer_value(t: Tables) -> DataFrame:
     )
 
 
+def customer_retention(t: Tables) -> DataFrame:
+    """Per month of first purchase (``cohort``) and month since: how many of its
+    customers bought again, which share that is, and what they spent.  A month
+    without purchases has a row too, up to the latest purchase of all."""
+    bought = (
+        online_purchases(t).where("created_at is not null")
+        .groupBy("email", F.trunc("created_at", "month").alias("month"))
+        .agg(F.sum("total_amount_lkr").alias("spent"))
+    )
+    first = Window.partitionBy("email")
+    by_month = bought.withColumn("cohort", F.min("month").over(first)).groupBy("cohort", "month").agg(
+        F.count("*").alias("active"), F.sum("spent").alias("spent"))
+    latest = Window.partitionBy()  # one row per cohort and month by now
+    months = by_month.withColumn("latest", F.max("month").over(latest)).where("month = cohort").select(
+        "cohort", F.col("active").alias("customers"),
+        F.explode(F.sequence("cohort", "latest", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    active = F.coalesce("active", F.lit(0))
+    return months.join(by_month, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "customers",
+        active.alias("active"), (active / F.col("customers")).alias("retention"),
+        F.coalesce("spent", F.lit(0)).cast(MONEY_SUM).alias("spent"))
+
+
 def also_watched(t: Tables, k: int = 10) -> DataFrame:
     """For each movie, the ``k`` movies whose audience overlaps most with its own.
 
@@ -110,6 +133,21 @@ SELECT email,
 FROM p LEFT JOIN n USING (booking_id) GROUP BY email
 """
 
+CUSTOMER_RETENTION_SQL = rf"""
+WITH p AS (SELECT email, date_trunc('month', created_at)::DATE AS month, total_amount_lkr
+           FROM ({_PURCHASES_SQL}) WHERE created_at IS NOT NULL),
+c AS (SELECT email, min(month) AS cohort FROM p GROUP BY email),
+n AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(generate_series(
+           cohort, (SELECT max(month) FROM p), INTERVAL 1 MONTH))::DATE AS month FROM n),
+a AS (SELECT cohort, month, count(DISTINCT email) AS active, sum(total_amount_lkr) AS spent
+      FROM p JOIN c USING (email) GROUP BY ALL)
+SELECT cohort, datediff('month', cohort, month)::INT AS months_later, customers,
+       coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention,
+       coalesce(spent, 0)::DECIMAL(20, 2) AS spent
+FROM grid LEFT JOIN a USING (cohort, month)
+"""
+
 ALSO_WATCHED_SQL = f"""
 WITH w AS (
   SELECT DISTINCT p.email, s.movie_id FROM ({_PURCHASES_SQL}) p

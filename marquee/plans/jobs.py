@@ -16,6 +16,7 @@ from marquee.operators import (
     bookings,
     catalog,
     customers,
+    erasure,
     forecasting,
     inventory,
     publishing,
@@ -449,3 +450,18 @@ def show_demand_forecast(spark: SparkSession, location: str, folder: str | None
 def hourly_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The request log applied and published hour by hour."""
     return publishing.hourly_snapshots(load_tables(spark, location))
+
+
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_retention(load_tables(spark, location))
+
+
+def erase_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Erase long inactive customers, writing the new accounts, bookings and
+    audit log; returns the rows that were cleaned."""
+    t = load_tables(spark, location)
+    target = work_dir(spark, "erased")
+    erasure.rows_to_erase(t, erasure.inactive_people(t)).write.parquet(f"{target}/rows")
+    rows = spark.read.parquet(f"{target}/rows")
+    write_changed(t, target, **erasure.erase(t, rows))
+    return rows

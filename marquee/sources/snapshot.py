@@ -92,3 +92,21 @@ def export_json(df: DataFrame, folder: str) -> None:
     """Write every row of ``df`` as one JSON object per line into ``folder``
     (overwriting it), e.g. seat maps or search results for other clients."""
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(folder)
+
+
+#: Tables that are mostly joined by booking, and their column with its id.
+BY_BOOKING = {"bookings": "id", "booking_seats": "booking_id", "payments": "booking_id"}
+
+
+def cluster_by_booking(t: Tables, folder: str, prefix: str, buckets: int = 200) -> Tables:
+    """Save the tables that are joined by booking in buckets of it, sorted, as
+    catalog tables ``<prefix>_<name>`` with their files in ``folder``; returns the
+    bundle that reads them.  Jobs over it join bookings, tickets and payments
+    where they lie, without a shuffle.  Choose ``buckets`` so that one fits a task."""
+    saved = {}
+    for name, key in BY_BOOKING.items():
+        table = f"{prefix}_{name}"
+        t[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite").option(
+            "path", f"{folder.rstrip('/')}/{name}").saveAsTable(table)
+        saved[name] = t.spark.table(table)
+    return t.replace(**saved)

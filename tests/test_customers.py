@@ -8,6 +8,7 @@ from tests.conftest import assert_same, duck
 
 CASES = [
     (jobs.customer_value, customers.CUSTOMER_VALUE_SQL),
+    (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (jobs.also_watched, customers.ALSO_WATCHED_SQL),
     (jobs.movie_occupancy, reports.MOVIE_OCCUPANCY_SQL),
     (jobs.cashier_cash_up, reports.CASHIER_CASH_UP_SQL),

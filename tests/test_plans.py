@@ -13,6 +13,7 @@ from marquee.operators import (
     tickets,
 )
 from marquee.sources.requests import parse_requests
+from marquee.sources.snapshot import BY_BOOKING, cluster_by_booking
 from marquee.sources.tables import load_tables
 
 PLAIN = [
@@ -82,3 +83,18 @@ def test_hold_check_reads_the_log_once(spark, small):
     t = load_tables(spark, small)
     plan = _plan(inventory.check_hold_requests(t, parse_requests(t.commands)))
     assert plan.count("commands.parquet") == 1
+
+
+def test_clustered_tables_join_without_a_shuffle(spark, small, tmp_path):
+    t = load_tables(spark, small)
+    clustered = cluster_by_booking(t, str(tmp_path), "clustered", buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seats = inventory.booked_seats(clustered)
+        join = _plan(seats).split("SortMergeJoin", 1)[1]
+        assert "Exchange" not in join and "bookings" in join
+        assert sorted(map(tuple, seats.collect())) == sorted(map(tuple, inventory.booked_seats(t).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name in BY_BOOKING:
+            spark.sql(f"DROP TABLE clustered_{name}")
