@@ -19,6 +19,7 @@ from marquee.operators import (
     erasure,
     forecasting,
     inventory,
+    offers,
     publishing,
     rebooking,
     reports,
@@ -465,3 +466,9 @@ def erase_customers(spark: SparkSession, location: str) -> DataFrame:
     rows = spark.read.parquet(f"{target}/rows")
     write_changed(t, target, **erasure.erase(t, rows))
     return rows
+
+
+def offer_other_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Other seats for the online buyers of the request log who came too late."""
+    t = load_tables(spark, location)
+    return offers.offer_other_seats(t, reservations.resolve_reservations(t))
