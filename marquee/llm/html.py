@@ -44,6 +44,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
 OPEN, INSIDE, BESIDE = 0, 1, 2
+#: Beside the article going by a class, id or role alone.
+NAMED = 3
 
 
 @dataclass
@@ -61,17 +63,25 @@ def _around(name: str, attributes: str, outer: int) -> int:
     words = {w for found in NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower())}
     if outer == BESIDE or name in ASIDE and not (name == "header" and outer == INSIDE):
         return BESIDE
-    if words & ASIDE_NAMES and name not in MAIN | {"body", "html"} or HIDDEN.search(attributes):
+    if HIDDEN.search(attributes):
         return BESIDE
+    if outer == NAMED or words & ASIDE_NAMES and name not in MAIN | {"body", "html"}:
+        return NAMED
     return INSIDE if name in MAIN else outer
 
 
 def blocks(html: str | None) -> list[Block]:
-    """The page's text blocks in order, with white space made single spaces."""
+    """The page's text blocks in order, with white space made single spaces.
+
+    What holds the page's first article is not beside it, whatever its class
+    says (``no-sidebar``).  Later articles in such a part are readers' comments
+    or teasers.
+    """
     html = html or ""
     found, block, at, links = [], Block(OPEN), 0, 0
     stack: list[tuple[str, int]] = []
     opened: Counter[str] = Counter()  # how many of each name are on the stack
+    article = False
 
     def add(text: str) -> None:
         if text:
@@ -100,9 +110,13 @@ def blocks(html: str | None) -> list[Block]:
                 stack.pop()  # its closing tag was left out
                 opened[name] -= 1
                 around = stack[-1][1] if stack else OPEN
+            if name in MAIN and around == NAMED and not article:
+                stack = [(n, OPEN if a == NAMED else a) for n, a in stack]
+                around = OPEN
             stack.append((name, _around(name, tag[4] or "", around)))
             opened[name] += 1
-        now = stack[-1][1] if stack else OPEN
+            article |= stack[-1][1] == INSIDE
+        now = min(stack[-1][1], BESIDE) if stack else OPEN
         if name not in INLINE or now != block.around:
             found.append(block)
             block = Block(now)
@@ -129,13 +143,28 @@ LABELLED = [
     (1, 0, 0.0, 8, 0.0, 60, 0.0, 1), (1, 8, 0.0, 60, 0.0, 45, 0.1, 1), (1, 60, 0.0, 1, 0.0, 30, 0.0, 1),
     (1, 45, 0.1, 30, 0.2, 2, 0.0, 1), (1, 30, 0.0, 2, 0.0, 9, 0.0, 1), (1, 9, 1.0, 12, 0.0, 9, 1.0, 1),
     (1, 5, 0.0, 6, 1.0, 40, 0.0, 1), (1, 2, 1.0, 3, 0.0, 2, 1.0, 1), (1, 1, 0.0, 1, 0.0, 0, 0.0, 1),
-    (1, 120, 0.0, 200, 0.0, 9, 0.0, 1), (1, 0, 0.0, 1, 0.0, 0, 0.0, 1), (1, 1, 1.0, 15, 0.6, 3, 0.0, 1),
+    (1, 120, 0.0, 200, 0.0, 9, 0.0, 1), (1, 0, 0.0, 1, 0.0, 0, 0.0, 1), (1, 20, 0.1, 15, 0.6, 3, 0.0, 1),
+    (1, 50, 0.0, 3, 1.0, 4, 1.0, 0), (1, 3, 1.0, 4, 1.0, 2, 1.0, 0), (1, 4, 1.0, 2, 1.0, 0, 0.0, 0),
+    (1, 0, 0.0, 1, 1.0, 1, 1.0, 0), (1, 5, 1.0, 9, 1.0, 70, 0.0, 0), (1, 1, 1.0, 1, 1.0, 1, 1.0, 0),
+    (1, 60, 0.0, 12, 1.0, 10, 0.9, 0), (1, 8, 0.9, 6, 1.0, 8, 1.0, 0), (1, 70, 0.0, 8, 1.0, 35, 0.1, 1),
+    (1, 45, 0.0, 5, 1.0, 50, 0.0, 1), (1, 12, 0.0, 2, 1.0, 80, 0.1, 1), (1, 30, 0.1, 9, 0.9, 6, 0.0, 1),
+    (1, 90, 0.0, 4, 1.0, 9, 0.0, 1), (1, 7, 0.0, 3, 1.0, 25, 0.0, 1), (1, 25, 0.0, 6, 0.8, 40, 0.0, 1),
+    (1, 35, 0.0, 5, 1.0, 5, 1.0, 0), (1, 6, 1.0, 3, 1.0, 40, 0.0, 0), (1, 9, 0.0, 2, 1.0, 3, 1.0, 0),
+    (1, 2, 1.0, 7, 1.0, 12, 0.0, 0), (1, 4, 1.0, 5, 0.0, 30, 0.0, 1), (1, 3, 1.0, 40, 0.0, 2, 0.0, 1),
+    (1, 6, 1.0, 2, 0.0, 0, 0.0, 1), (1, 9, 1.0, 10, 0.1, 4, 1.0, 1), (1, 5, 1.0, 3, 0.0, 5, 0.0, 1),
+    (1, 2, 0.0, 3, 0.0, 4, 0.0, 1), (1, 3, 0.0, 11, 0.0, 3, 1.0, 1), (1, 2, 1.0, 1, 0.0, 6, 1.0, 1),
+    (1, 10, 0.0, 4, 0.0, 8, 1.0, 1), (1, 80, 0.0, 5, 0.0, 3, 1.0, 1), (1, 0, 0.0, 4, 0.0, 5, 1.0, 1),
+    (1, 5, 1.0, 40, 0.3, 20, 0.0, 1), (1, 60, 0.0, 25, 0.4, 4, 1.0, 1), (1, 3, 1.0, 18, 0.5, 3, 1.0, 1),
+    (1, 0, 0.0, 8, 1.0, 3, 0.0, 1), (1, 0, 0.0, 5, 1.0, 2, 0.0, 1), (1, 40, 0.0, 6, 1.0, 0, 0.0, 1),
+    (1, 30, 0.0, 15, 1.0, 20, 0.0, 1), (1, 4, 0.0, 13, 0.9, 4, 0.0, 1),
     (2, 0, 0.0, 1, 1.0, 1, 1.0, 0), (2, 1, 1.0, 2, 1.0, 9, 0.0, 0), (2, 2, 1.0, 9, 0.0, 60, 0.0, 0),
     (2, 60, 0.0, 40, 0.0, 30, 0.0, 0), (2, 40, 0.0, 90, 0.0, 60, 0.0, 0), (2, 9, 0.0, 5, 0.2, 0, 0.0, 0),
     (2, 30, 0.0, 12, 0.5, 12, 0.0, 0), (2, 0, 0.0, 25, 0.0, 0, 0.0, 0), (2, 15, 0.0, 1, 0.0, 70, 0.1, 0),
     (0, 3, 1.0, 70, 0.0, 50, 0.0, 1), (0, 50, 0.0, 40, 0.1, 3, 0.0, 1), (0, 70, 0.0, 25, 0.0, 30, 0.0, 1),
     (0, 45, 0.0, 6, 0.0, 60, 0.0, 1), (0, 30, 0.1, 3, 0.0, 55, 0.1, 1), (0, 2, 0.0, 35, 0.0, 2, 1.0, 1),
-    (0, 35, 0.0, 20, 0.0, 0, 0.0, 1), (0, 0, 0.0, 18, 0.0, 0, 0.0, 1), (0, 0, 0.0, 3, 0.0, 0, 0.0, 0),
+    (0, 35, 0.0, 20, 0.0, 0, 0.0, 1), (0, 0, 0.0, 18, 0.0, 0, 0.0, 1), (0, 40, 0.0, 35, 0.3, 20, 0.0, 1),
+    (0, 3, 1.0, 50, 0.4, 60, 0.1, 1), (0, 0, 0.0, 2, 1.0, 20, 0.0, 0),
+    (0, 30, 0.0, 1, 1.0, 0, 0.0, 0), (0, 60, 0.0, 3, 1.0, 40, 0.0, 0), (0, 0, 0.0, 3, 0.0, 0, 0.0, 0),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 2, 1.0, 4, 1.0, 50, 0.0, 0), (0, 3, 1.0, 3, 0.0, 4, 1.0, 0),
     (0, 40, 0.0, 5, 1.0, 4, 1.0, 0), (0, 4, 1.0, 30, 0.9, 5, 1.0, 0), (0, 5, 1.0, 6, 0.3, 0, 0.0, 0),
     (0, 9, 0.9, 25, 0.8, 30, 0.0, 0), (0, 60, 0.0, 20, 0.9, 2, 1.0, 0), (0, 3, 0.5, 7, 0.0, 2, 0.5, 0),

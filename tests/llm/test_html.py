@@ -39,6 +39,29 @@ def test_closing_tags_end_elements_opened_long_before():
     assert [b.around for b in page if b.text.startswith("xx")] == [html.INSIDE]
 
 
+def test_link_density_and_neighbours_decide_within_an_article():
+    tree = html.train(np.array(html.LABELLED)[:, :-1], np.array(html.LABELLED)[:, -1])
+    links = "".join(f"<li><a href=/{i}>More of this</a>" for i in range(4))
+    plain = links.replace("<a href", "<b id").replace("</a>", "</b>")
+
+    def text(middle):
+        return html.main_text(f"<article><p>{PROSE}</p>{middle}<p>{PROSE}</p></article>", tree)
+
+    assert text(f"<ul>{links}</ul>") == f"{PROSE} {PROSE}"
+    assert text(f"<ul>{plain}</ul>") == f"{PROSE} {'More of this ' * 4}{PROSE}"
+    assert text("<h2><a href=/1>A linked title</a></h2>") == f"{PROSE} A linked title {PROSE}"
+    assert text("<h2><a href=/1>A linked title</a></h2><p>By us</p>") == f"{PROSE} A linked title By us {PROSE}"
+
+
+def test_a_part_that_holds_the_first_article_is_not_beside_it():
+    tree = html.train(np.array(html.LABELLED)[:, :-1], np.array(html.LABELLED)[:, -1])
+    comments = f"<div class=comments><article>I agree. {PROSE}</article></div>"
+    article = f"<article><p>{PROSE}</p></article>"
+    assert html.main_text(f'<div class="content no-sidebar">{article}{comments}</div>', tree) == PROSE
+    assert html.main_text(f"{article}{comments}", tree) == PROSE
+    assert html.main_text(f"<div hidden>{article}</div><nav>{article}</nav>", tree) == ""
+
+
 def test_tree_learns_its_table():
     table = np.array(html.LABELLED)
     tree = html.train(table[:, :-1], table[:, -1])
