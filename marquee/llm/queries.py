@@ -74,18 +74,22 @@ def fingerprinted_documents(spark: SparkSession, location: str) -> DataFrame:
     against that of the same text with its last quarter replaced."""
     pairs = merkle.with_edited_text(merkle.with_next_text(read_table(spark, location, "documents")))
     parts = pairs.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"),
+        "doc_id", "text", "edited", "next_text", F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         merkle.tree(F.col("text")).alias("tree"), merkle.tree(F.col("edited")).alias("edited_tree"),
-        merkle.sketch(F.col("text")).alias("leaves"), merkle.sketch(F.col("edited")).alias("edited_leaves"),
-        merkle.sketch(F.col("next_text")).alias("next_leaves"))
+        merkle.root(merkle.tree(F.col("next_text"))).alias("next_root"))
+    parts = parts.withColumns({
+        "root": merkle.root(F.col("tree")), "edited_root": merkle.root(F.col("edited_tree"))})
+    parts = parts.withColumns({
+        "nodes": merkle.nodes(F.col("text"), F.col("root")),
+        "edited_nodes": merkle.nodes(F.col("edited"), F.col("edited_root")),
+        "next_nodes": merkle.nodes(F.col("next_text"), F.col("next_root"))})
     return parts.select(
         "doc_id", "n_chars", "edited_sha256",
-        merkle.fingerprint(merkle.root(F.col("tree")), F.col("leaves")).alias("fingerprint"),
-        merkle.fingerprint(merkle.root(F.col("edited_tree")), F.col("edited_leaves"))
-        .alias("edited_fingerprint"),
-        merkle.likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
-        merkle.likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
+        merkle.fingerprint(F.col("root"), F.col("nodes")).alias("fingerprint"),
+        merkle.fingerprint(F.col("edited_root"), F.col("edited_nodes")).alias("edited_fingerprint"),
+        merkle.likeness(F.col("nodes"), F.col("edited_nodes")).alias("near_edited"),
+        merkle.likeness(F.col("nodes"), F.col("next_nodes")).alias("near_next"),
         F.get(merkle.edited_branches(F.col("tree"), F.col("edited_tree")), F.lit(0))
         .alias("first_edit"))
 

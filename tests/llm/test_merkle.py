@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import xxhash
 from pyspark.sql import functions as F
 
 from marquee.llm import merkle
@@ -23,17 +26,38 @@ def test_next_and_edited_texts(spark, documents, monkeypatch):
     assert merkle.with_next_text(documents(["x"])).first().next_text == "x"
 
 
+def plain_nodes(text: str) -> set:
+    """The whole text, for the root, and its leaves as tuples of words."""
+    found = {text}
+    for paragraph in text.split("\n"):
+        leaf = []
+        for word in re.findall(merkle.WORD, paragraph):
+            leaf.append(word)
+            if xxhash.xxh64_intdigest(word.encode(), 42) % merkle.LEAF_WORDS == 0:
+                found.add(tuple(leaf))
+                leaf = []
+        found |= {tuple(leaf)} if leaf else set()
+    return found
+
+
 def test_roots_and_likeness(spark, documents):
+    words = [f"word{i}" for i in range(400)]
+    texts = [*TEXTS, " ".join(words), " ".join(["new", *words]), " ".join([*words[:-1], "end"]),
+             " ".join(words * 50), " ".join(words * 50 + ["end"]), "日本語の文章です。" * 3, "\n \n"]
     text = F.coalesce("text", F.lit(""))
-    rows = documents(TEXTS).select(
-        "doc_id", merkle.root(merkle.tree(text)).alias("root"), merkle.sketch(text).alias("s")).cache()
+    rows = documents(texts).select("doc_id", text.alias("text"), merkle.root(merkle.tree(text)).alias("root"))
+    rows = rows.select("doc_id", "root", merkle.nodes(F.col("text"), F.col("root")).alias("n")).cache()
     root = {r.doc_id: r.root for r in rows.collect()}
-    assert root[0] == root[6] and root[1] == root[2] and len(set(root.values())) == 6
+    assert root[0] == root[6] and root[1] == root[2] and len(set(root.values())) == len(texts) - 2
     pairs = rows.alias("a").crossJoin(rows.alias("b")).select(
-        F.col("a.doc_id"), F.col("b.doc_id"), merkle.likeness(F.col("a.s"), F.col("b.s")))
+        F.col("a.doc_id"), F.col("b.doc_id"), merkle.likeness(F.col("a.n"), F.col("b.n")))
     near = {(a, b): v for a, b, v in pairs.collect()}
-    assert near[0, 6] == near[1, 2] == 1 and near[0, 1] == 0
-    assert near[4, 5] == near[5, 4] == 3 / 5
+    plain = [plain_nodes(t or "") for t in texts]
+    for (a, b), value in near.items():
+        assert abs(value - len(plain[a] & plain[b]) / len(plain[a] | plain[b])) < 1e-9
+        assert (value == 1) == (root[a] == root[b])
+    first = len(TEXTS)
+    assert near[first, first + 1] > 0.9 and near[first, first + 2] > 0.9
 
 
 def test_edits_are_located(spark):
