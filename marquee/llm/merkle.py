@@ -15,8 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A word ends a leaf if its hash is a multiple of this power of two: the usual
-#: number of words in a leaf.
+#: A word ends a leaf if its hash is a multiple of this power of two, the usual
+#: number of words in a leaf, or if it repeats the word before.
 LEAF_WORDS = 4
 #: Chinese and Japanese write no spaces, so each character counts as a word;
 #: longer strings than 20 characters are several words.
@@ -48,7 +48,8 @@ def _leaves(paragraph: Column) -> Column:
     def ends(words: Column) -> Column:
         last = F.size(words) - 1
         return F.filter(F.transform(words, lambda w, i: F.when(
-            (F.xxhash64(w).bitwiseAND(LEAF_WORDS - 1) == 0) | (i == last), i)), lambda i: i.isNotNull())
+            (F.xxhash64(w).bitwiseAND(LEAF_WORDS - 1) == 0) | (i == last) | (w == F.get(words, i - 1)), i)),
+            lambda i: i.isNotNull())
 
     def runs(words: Column, ends: Column) -> Column:
         def run(end: Column, i: Column) -> Column:

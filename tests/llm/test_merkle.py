@@ -30,12 +30,13 @@ def plain_nodes(text: str) -> set:
     """The whole text, for the root, and its leaves as tuples of words."""
     found = {text}
     for paragraph in text.split("\n"):
-        leaf = []
+        leaf, before = [], None
         for word in re.findall(merkle.WORD, paragraph):
             leaf.append(word)
-            if xxhash.xxh64_intdigest(word.encode(), 42) % merkle.LEAF_WORDS == 0:
+            if xxhash.xxh64_intdigest(word.encode(), 42) % merkle.LEAF_WORDS == 0 or word == before:
                 found.add(tuple(leaf))
                 leaf = []
+            before = word
         found |= {tuple(leaf)} if leaf else set()
     return found
 
