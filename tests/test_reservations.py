@@ -117,6 +117,19 @@ def test_hold_conversion_golden(spark):
     assert row.median_seconds == 360.0
 
 
+@pytest.mark.parametrize("times", [300, 600, 3000, 10000])
+def test_repeated_times_beside_nulls_stay_as_they_are(times):
+    from marquee.operators import fold
+
+    state = fold.ShowState(1)
+    micros = [1_800_000_000_000_000 + i // 2 for i in range(times)] + [None] * 3
+    for value in micros:
+        state.emit("D", expires_at=value)
+    got = fold.to_frame(state.take())["expires_at"]
+    assert got.isna().tolist() == [value is None for value in micros]
+    assert got[:times].astype("int64").tolist() == micros[:times]
+
+
 def test_parsed_log_is_written_once_with_the_invalid_apart(spark, small, tmp_path):
     from marquee.plans import jobs
 
