@@ -139,3 +139,14 @@ def test_parsed_log_is_written_once_with_the_invalid_apart(spark, small, tmp_pat
     apart = spark.read.parquet(str(folder / "valid=false"))
     assert {r.reason for r in apart.collect()} == {"MISSING_CONTACT"}
     assert apart.count() == parsed.where("not valid").count()
+
+
+def test_accepted_holds_are_decided_once(spark, small, tmp_path):
+    from marquee.plans import jobs
+
+    placed = jobs.place_holds(spark, small, str(tmp_path))
+    (folder,) = tmp_path.glob("place-holds-*")
+    t = load_tables(spark, small)
+    want = reservations.place_holds(t, spark.read.parquet(str(folder / "accepted")))
+    assert sorted(map(tuple, placed.collect()), key=repr) == sorted(
+        map(tuple, want.select(placed.columns).collect()), key=repr)
