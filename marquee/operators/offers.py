@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import Decimal
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,13 +23,18 @@ class FreeSeats:
 
     def __init__(self) -> None:
         self.rows: dict[str, list[tuple[int, int, Decimal]]] = {}
+        #: So many seats side by side are no longer free anywhere.
+        self.too_many: float = inf
 
     def add(self, row: str, column: int, seat: int, price: Decimal) -> None:
         self.rows.setdefault(row, []).append((column, seat, price))
+        self.too_many = inf
 
     def take(self, n: int, listed: Decimal) -> tuple[list[int], Decimal] | None:
         """``n`` seats side by side whose total price is nearest to ``listed``, then
         in the first row by name, then leftmost; with the difference in price."""
+        if n >= self.too_many:
+            return None  # seats are only taken, so a sold-out show is not searched for each buyer
         best = None
         for row, seats in self.rows.items():
             for i in range(len(seats) - n + 1):
@@ -37,6 +43,7 @@ class FreeSeats:
                     choice = abs(change), row, i, change
                     best = choice if best is None else min(best, choice)
         if best is None:
+            self.too_many = n
             return None
         _, row, i, change = best
         taken = [seat for _, seat, _ in self.rows[row][i:i + n]]

@@ -1,5 +1,7 @@
 """Offers of other seats against a serial search over every run of seats."""
 
+from decimal import Decimal
+
 import pytest
 
 from marquee.operators import inventory, offers, reservations
@@ -63,3 +65,14 @@ def test_nearest_price_then_row_then_column():
     assert free.take(2, 10) == ([11, 21], 0)
     assert free.take(2, 10) is None
     assert free.take(1, 8) == ([10], 1)
+
+
+def test_a_sold_out_show_is_not_searched_again():
+    free = offers.FreeSeats()
+    for column in (1, 2, 4):
+        free.add("A", column, column, Decimal(100))
+    assert free.take(3, Decimal(300)) is None
+    rows, free.rows = free.rows, None
+    assert free.take(3, Decimal(300)) is None and free.take(4, Decimal(400)) is None
+    free.rows = rows
+    assert free.take(2, Decimal(200)) == ([1, 2], 0)
