@@ -16,6 +16,26 @@ CHECKED_TABLES = (
 )
 
 
+#: The tables that grow with every sale and sign-up.
+GROWING = ("users", "bookings", "booking_seats", "payments", "audit_logs")
+
+
+def _spread(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+    """The rows of a growing ``table`` by ``key`` in a fixed number of partitions.  They
+    are otherwise joined by their compressed size, at which many millions of ids fit
+    into one task.  Ids are short, so a quarter of the shuffle partitions will do."""
+    if table not in GROWING:
+        return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(1, partitions // 4), *key)
+
+
+def repeated_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+    """The values of ``key`` without nulls that more than one row of ``table`` has."""
+    present = df.select(*key).dropna()
+    return _spread(present, table, key).groupBy(*key).count().filter(F.col("count") > 1).drop("count")
+
+
 def _breach(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
@@ -28,7 +48,7 @@ def check_constraints(t: Tables, tables=CHECKED_TABLES) -> DataFrame:
 
     Each rule is a filter, an aggregate or an anti join over one table, so
     every check scans only the columns it needs.  Duplicate keys are found
-    with a grouped count (partial aggregation first) and a semi join back.
+    with a grouped count and, other than ids, a semi join back.
     """
     parts: list[DataFrame] = []
     for name in tables:
@@ -51,20 +71,17 @@ def check_constraints(t: Tables, tables=CHECKED_TABLES) -> DataFrame:
                     F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"),
                 )
             )
-        for key in [("id",), *UNIQUE_KEYS.get(name, [])]:
+        parts.append(_breach(repeated_keys(df, name, ["id"]), name, "DUPLICATE", "id"))
+        for key in UNIQUE_KEYS.get(name, []):
             cols = list(key)
-            cond = F.col(cols[0]).isNotNull()
-            for k in cols[1:]:
-                cond = cond & F.col(k).isNotNull()
-            present = df.filter(cond)
-            dups = present.groupBy(*cols).count().filter(F.col("count") > 1).drop("count")
-            parts.append(_breach(present.join(dups, cols, "left_semi"), name, "DUPLICATE",
-                                 "+".join(cols)))
+            rows = df.join(repeated_keys(df, name, cols), cols, "left_semi")
+            parts.append(_breach(rows, name, "DUPLICATE", "+".join(cols)))
     for child, column, parent in FOREIGN_KEYS:
         if child not in tables or parent not in t:
             continue
         ids = t[parent].select(F.col("id").alias(column)).filter(F.col(column).isNotNull())
-        orphans = t[child].filter(F.col(column).isNotNull()).join(ids, column, "left_anti")
+        orphans = t[child].filter(F.col(column).isNotNull()).join(
+            _spread(ids, parent, [column]), column, "left_anti")
         parts.append(_breach(orphans, child, "FOREIGN_KEY", column))
     out = parts[0]
     for p in parts[1:]:

@@ -53,6 +53,19 @@ def test_planted_violations(spark):
     assert summary[("seats", "DUPLICATE")] == 1
 
 
+def test_keys_of_a_growing_table_stay_in_several_tasks(spark):
+    """However small the ids compress, no task gets all of them."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        payments = spark.range(2000).select((F.col("id") % 1000).alias("id"))
+        repeated = quality.repeated_keys(payments, "payments", ["id"])
+        assert repeated.count() == 1000
+        assert repeated.select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_snapshot_round_trip(spark, small):
     t = load_tables(spark, small)
     target = tempfile.mkdtemp(prefix="marquee-snap-")
