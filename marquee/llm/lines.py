@@ -19,6 +19,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import column, components, few_at_a_time, join_counted, stored, whole_groups
-from marquee.llm.simhash import merge_labels
+from marquee.llm.common import column, components, join_counted, stored, whole_groups
 
 #: Lines may differ by so many inserted, deleted or replaced characters.
 MAX_EDITS = 2
@@ -40,8 +41,14 @@ RUN = 10
 GRAM = 7
 #: Chinese and Japanese write no spaces: each character counts as a word.
 WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\s\u3040-\u30ff\u3400-\u9fff]+")
+UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 #: Lines a task remembers as seen, so that frequent ones are indexed once.
 SEEN_LINES = 200_000
+#: Characters of lines that are indexed at once, and pairs of lines compared at once.
+CHARS, PAIRS = 1 << 18, 1 << 16
+#: Odd factor of the hashes, and the number that undoes it in 64 bits.
+FACTOR = 6364136223846793005
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 @lru_cache(maxsize=100_000)
@@ -66,8 +73,48 @@ def probes(length: int, edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
+@lru_cache(maxsize=20_000)
+def _cuts(length: int, edits: int) -> np.ndarray:
+    """Seeds, starts, ends and whether they are only probes, of the substrings
+    that stand for a line.  Its own segments are not listed again as probes."""
+    own = [(length * (edits + 1) + i, s, e) for i, (s, e) in enumerate(segments(length, edits))]
+    others = sorted(set(probes(length, edits)).difference(own))
+    return np.array([(*c, 0) for c in own] + [(*c, 1) for c in others]).T
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers over all their bits."""
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
+def _hashes(text: str, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of many substrings: differences of one running sum over all
+    characters, moved to where the substring would stand first."""
+    chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    factors = np.repeat(np.array([[FACTOR], [INVERSE]], dtype=np.uint64), len(chars) + 1, axis=1)
+    factors[:, 0] = 1
+    powers, back = np.multiply.accumulate(factors, axis=1)
+    sums = np.zeros(len(chars) + 1, dtype=np.uint64)
+    np.cumsum(_mixed(chars + np.uint64(FACTOR)) * powers[:-1], out=sums[1:])
+    return _mixed((sums[end] - sums[start]) * back[start])
+
+
+def substring_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the substrings that stand for each line, the last bit set for a
+    probe, and the index of the line."""
+    if not lines:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    cuts = [_cuts(len(line), edits) for line in lines]
+    own = np.repeat(np.arange(len(lines)), [c.shape[1] for c in cuts])
+    seed, start, end, probe = np.concatenate(cuts, axis=1)
+    first = np.cumsum([0, *map(len, lines)])[own]
+    key = _mixed(_hashes("".join(lines), start + first, end + first) + seed.astype(np.uint64))
+    return key & ~np.uint64(3) | probe.astype(np.uint64), own
+
+
 def words_of(line: str) -> list[str]:
-    return line.split() if line.isascii() else WORD.findall(line)
+    return WORD.findall(line) if not line.isascii() and UNSPACED.search(line) else line.split()
 
 
 def word_edits(words):
@@ -81,10 +128,13 @@ def word_keys(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     own = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
     if len(own) < RUN:
         return np.empty(0, dtype=np.uint64), own[:0]
-    codes = np.array([xxhash.xxh64_intdigest(w.encode(), 1) for words in lines for w in words], dtype=np.uint64)
+    every = list(chain.from_iterable(lines))
+    sizes = np.fromiter(map(len, every), np.int64, len(every))
+    ends = np.cumsum(sizes)
+    codes = _hashes("".join(every), ends - sizes, ends)
     grams = np.zeros(len(own) - GRAM + 1, dtype=np.uint64)
     for i in range(GRAM):
-        grams = grams * np.uint64(6364136223846793005) + codes[i : i + len(grams)]
+        grams = grams * np.uint64(FACTOR) + codes[i : i + len(grams)]
     size = len(own) - RUN + 1
     low = np.minimum.reduce([grams[i : i + size] for i in range(RUN - GRAM + 1)])
     inside = own[:size] == own[RUN - 1 :]
@@ -103,6 +153,8 @@ def within_edits(a: str | list[str], b: str | list[str], edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    if len(a) == len(b) and sum(map(ne, a, b)) <= edits:
+        return True
     skip, most = 0, min(len(a), len(b))
     while skip < most and a[skip] == b[skip]:
         skip += 1
@@ -137,54 +189,60 @@ def within_edits(a: str | list[str], b: str | list[str], edits: int) -> bool:
     return True
 
 
-def _keys(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Index and probe entries of every line: the last bit of ``key`` is set for
-    a probe, the one before it for a run of words, which needs no probe."""
-    digest = xxhash.xxh64_intdigest
+def _new_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[tuple[int, str]]]:
+    """Lines with their hashes, so many at a time; most repeated ones come once."""
     seen: set[int] = set()
-    for batch in few_at_a_time(batches):
-        keys, names, counts, long, long_names = [], [], [], [], []
+    found, size = [], 0
+    for batch in batches:
         for text in batch.column(0):
             for line in (text.as_py() or "").split("\n"):
-                size = len(line)
-                if size < least or (name := digest(line.encode(), 42)) in seen:
+                if len(line) < least or (name := xxhash.xxh64_intdigest(line.encode(), 42)) in seen:
                     continue
                 seen.add(name)
-                if word_edits(len(words := words_of(line))):
-                    long.append(words)
-                    long_names.append(name)
-                    # One edited character changes at most three words and adds or takes
-                    # two, so close lines of this length meet by their words in any case.
-                    if word_edits(len(words) - 2 * edits) >= 3 * edits:
-                        continue
-                base = size * (edits + 1)
-                own = [digest(line[s:e].encode(), base + i) & -4 for i, (s, e) in
-                       enumerate(segments(size, edits))]
-                own += {digest(line[s:e].encode(), seed) & -4 | 1 for seed, s, e in probes(size, edits)}
-                keys += own
-                names.append(name)
-                counts.append(len(own))
+                found.append((name, line))
+                size += len(line)
+                if size >= CHARS:
+                    yield found
+                    found, size = [], 0
             if len(seen) > SEEN_LINES:
                 seen.clear()
+    yield found
+
+
+def _keys(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Index and probe entries of every line: the last bit of ``key`` is set for
+    a probe, the one before it for a run of words, which needs no probe."""
+    for found in _new_lines(batches, least):
+        short, short_names, long, long_names = [], [], [], []
+        for name, line in found:
+            if word_edits(len(words := words_of(line))):
+                long.append(words)
+                long_names.append(name)
+                # One edited character changes at most three words and adds or takes
+                # two, so close lines of this length meet by their words in any case.
+                if word_edits(len(words) - 2 * edits) >= 3 * edits:
+                    continue
+            short.append(line)
+            short_names.append(name)
+        keys, own = substring_keys(short, edits)
         runs, at = word_keys(long)
-        key = np.r_[np.array(keys, dtype=np.uint64), runs & ~np.uint64(3) | np.uint64(2)]
-        line = np.r_[np.repeat(np.array(names, dtype=np.uint64), counts), np.array(long_names, dtype=np.uint64)[at]]
+        key = np.r_[keys, runs & ~np.uint64(3) | np.uint64(2)]
+        line = np.r_[np.array(short_names, dtype=np.uint64)[own], np.array(long_names, dtype=np.uint64)[at]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(key.view(np.int64)), pa.array(line.view(np.int64))], ["key", "line"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the sorted entries, those whose key different lines put in and probe,
-    or share as a run of words.  ``met`` stands for the lines that met, so that
+    """Of the sorted entries, those whose key one line put in and others put in
+    or probe.  ``met`` stands for the lines that met, so that
     they are compared once however many keys they share; it is odd for words."""
     for rows in whole_groups(batches, lambda t: column(t, "key") >> 1):
         key, line = column(rows, "key"), column(rows, "line")
         starts = np.flatnonzero(np.r_[True, key[1:] >> 1 != key[:-1] >> 1])
         sizes = np.diff(np.r_[starts, len(key)])
-        both = np.bitwise_or.reduceat(key & 1, starts) & 1 - np.bitwise_and.reduceat(key & 1, starts)
-        both |= key[starts] >> 1 & 1
+        put_in = np.bitwise_and.reduceat(key & 1, starts) == 0
         several = np.minimum.reduceat(line, starts) != np.maximum.reduceat(line, starts)
-        met = np.repeat((both == 1) & several, sizes)
+        met = np.repeat(put_in & several, sizes)
         if not met.any():
             continue
         key, line = np.unique(np.stack([key[met] >> 1, line[met]]), axis=1)
@@ -194,18 +252,49 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(np.repeat(name, np.diff(np.r_[starts, len(key)]))), pa.array(line)], ["met", "line"])
 
 
-def _parity(codes: np.ndarray) -> int:
-    """Which characters or words, of 64 kinds, are there an odd number of times:
-    one edit changes at most two of the bits."""
-    counts = np.bincount(codes & 63, minlength=64)
-    return int(np.packbits(counts & 1).view("<u8")[0])
-
-
-def _kinds(words: list[str]) -> np.ndarray:
-    """How many words there are of each of 256 kinds: one edit changes at most two
-    of the counts, by one.  Unlike parities, these tell long lines apart."""
-    codes = np.fromiter(map(hash, words), np.int64, len(words))
-    return np.minimum(np.bincount(codes & 255, minlength=256), 255).astype(np.int16)
+def _kinds(codes: np.ndarray) -> np.ndarray:
+    """How many characters or words there are of each of 256 kinds: one edit
+    changes at most two of the counts, by one.  Counts wrap at 16 bits, which
+    can only make a difference look smaller."""
+    return np.bincount(codes & 255, minlength=256).astype(np.int16)
+
+
+def _pairs(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of every two rows of the same sorted ``group``, some at a time."""
+    after = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
+    upto = np.r_[0, np.cumsum(after)]
+    start = 0
+    while start < len(group):
+        stop = max(start + 1, int(np.searchsorted(upto, upto[start] + PAIRS, side="right")) - 1)
+        left = np.repeat(np.arange(start, stop), after[start:stop])
+        yield left, left + 1 + np.arange(upto[start], upto[stop]) - upto[left]
+        start = stop
+
+
+def _join_close(lines: list, codes: list[np.ndarray], allowed: np.ndarray, label: np.ndarray,
+                group: np.ndarray, at: np.ndarray) -> None:
+    """Give lines of a group that are within the allowed edits the same ``label``,
+    the smallest of theirs.  ``at`` is the line of each row."""
+    used, at = np.unique(at, return_inverse=True)
+    counts = np.array([_kinds(codes[i]) for i in used.tolist()], dtype=np.int16).reshape(-1, 256)
+    # Which of 64 kinds are there an odd number of times.
+    odd = np.bitwise_xor.reduce(counts.reshape(-1, 4, 64) & 1, axis=1).astype(np.uint8)
+    parity = np.packbits(odd, axis=1).view(np.uint64)[:, 0]
+    allowed = allowed[used]
+    for left, right in _pairs(group):
+        a, b = at[left], at[right]
+        close = (np.bitwise_count(parity[a] ^ parity[b]) <= 2 * np.minimum(allowed[a], allowed[b])) & (
+            label[used[a]] != label[used[b]])
+        # Lines that met several times are compared once.
+        a, b = np.divmod(np.unique(np.minimum(a, b)[close] * len(used) + np.maximum(a, b)[close]), len(used))
+        for start in range(0, len(a), 4096):
+            i, j = a[start : start + 4096], b[start : start + 4096]
+            most = np.minimum(allowed[i], allowed[j])
+            near = np.abs(counts[i] - counts[j]).sum(axis=1) <= 2 * most
+            for x, y, edits in zip(used[i[near]].tolist(), used[j[near]].tolist(), most[near].tolist(), strict=True):
+                low, high = sorted((label[x], label[y]))
+                if low != high and within_edits(lines[x], lines[y], edits):
+                    label[label == high] = low
 
 
 def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
@@ -215,32 +304,16 @@ def _links(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordB
         names, first, at = np.unique(column(rows, "line"), return_index=True, return_inverse=True)
         texts = rows.column("text").take(pa.array(first)).to_pylist()
         label = np.arange(len(names))
-        by_words = np.zeros(len(names), dtype=bool)
-        by_words[at[met & 1 == 1]] = True
-        words = [words_of(t) if need else [] for t, need in zip(texts, by_words.tolist(), strict=True)]
-        # For characters and for words: the lines, their parities and the edits allowed.
-        kinds = [
-            (texts, [_parity(np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32)) for t in texts],
-             np.full(len(texts), edits)),
-            (words, [_parity(np.fromiter(map(hash, w), np.int64, len(w))) for w in words],
-             word_edits(np.array([len(w) for w in words])))]
-        kinds = [(lines, np.array(parity, dtype=np.uint64)[at], most[at]) for lines, parity, most in kinds]
-        counts = np.array([_kinds(w) for w in words])
-        starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]]).tolist()
-        for start, end in zip(starts, [*starts[1:], len(met)], strict=True):
-            lines, parity, allowed = kinds[met[start] & 1]
-            for i in range(start, end - 1):
-                most = np.minimum(allowed[i + 1 : end], allowed[i])
-                close = (np.bitwise_count(parity[i + 1 : end] ^ parity[i]) <= 2 * most) & (
-                    label[at[i + 1 : end]] != label[at[i]])
-                near = np.flatnonzero(close)
-                if met[i] & 1 and len(near):
-                    apart = np.abs(counts[at[i + 1 + near]] - counts[at[i]]).sum(axis=1)
-                    near = near[apart <= 2 * most[near]]
-                for j in (i + 1 + near).tolist():
-                    if label[at[i]] != label[at[j]] and within_edits(
-                            lines[at[i]], lines[at[j]], int(min(allowed[i], allowed[j]))):
-                        label = merge_labels(label, at[[i]], at[[j]])
+        by_words = met & 1 == 1
+        words: list = [[]] * len(texts)
+        chars = words.copy()
+        for i in np.unique(at[by_words]).tolist():
+            words[i] = words_of(texts[i])
+        for i in np.unique(at[~by_words]).tolist():
+            chars[i] = np.frombuffer(texts[i].encode("utf-32-le"), dtype=np.uint32)
+        _join_close(texts, chars, np.full(len(texts), edits), label, met[~by_words], at[~by_words])
+        _join_close(words, [np.fromiter(map(hash, w), np.int64, len(w)) for w in words],
+                    word_edits(np.array([len(w) for w in words])), label, met[by_words], at[by_words])
         moved = np.flatnonzero(label != np.arange(len(names)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(names[moved]), pa.array(names[label[moved]])], ["a", "b"])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from marquee.llm import lines
 
 
@@ -96,3 +98,25 @@ def test_close_long_lines_share_a_run():
         if _distance(a, b) <= lines.word_edits(min(len(a), len(b))):
             keys, own = lines.word_keys([a, b])
             assert set(keys[own == 0]) & set(keys[own == 1])
+
+
+def test_close_lines_share_a_key():
+    rng = random.Random(6)
+    for _ in range(500):
+        a = "".join(rng.choices("abcd é", k=rng.randrange(10, 60)))
+        b = _edited(rng, a, rng.randrange(3))
+        keys, own = lines.substring_keys(["before", a, b], 2)
+        first, second = ({int(k) for k in keys[own == i]} for i in (1, 2))
+        # One of them put the key in, the other did so too or probes it.
+        assert any(k & ~1 in first | second for k in {k & ~1 for k in first} & {k & ~1 for k in second})
+        assert len(keys[own == 1]) == len(first)
+
+
+def test_lines_that_meet_often_are_compared_once(monkeypatch):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join(words[::-1])]
+    compared = []
+    monkeypatch.setattr(lines, "within_edits", lambda a, b, edits: compared.append(edits))
+    met = pa.RecordBatch.from_pydict({"met": [1, 1, 3, 3, 5, 5], "line": [7, 8] * 3, "text": texts * 3})
+    assert sum(b.num_rows for b in lines._links(iter([met]), 2)) == 0
+    assert compared == [3]
