@@ -46,6 +46,8 @@ UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 SEEN_LINES = 200_000
 #: Characters of lines that are indexed at once, and pairs of lines compared at once.
 CHARS, PAIRS = 1 << 18, 1 << 16
+#: Larger sets of lines that met are spread over all tasks.
+FEW = 64
 #: Odd factor of the hashes, and the number that undoes it in 64 bits.
 FACTOR = 6364136223846793005
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -234,8 +236,9 @@ def _keys(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the sorted entries, those whose key one line put in and others put in
-    or probe.  ``met`` stands for the lines that met, so that
-    they are compared once however many keys they share; it is odd for words."""
+    or probe.  ``met`` stands for the lines that met, so that they are compared
+    once however many keys they share; it is odd for words.  Where few lines met,
+    its upper half is that of the smallest, so that sets that overlap come together."""
     for rows in whole_groups(batches, lambda t: column(t, "key") >> 1):
         key, line = column(rows, "key"), column(rows, "line")
         starts = np.flatnonzero(np.r_[True, key[1:] >> 1 != key[:-1] >> 1])
@@ -247,9 +250,12 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         key, line = np.unique(np.stack([key[met] >> 1, line[met]]), axis=1)
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        name = np.add.reduceat(line, starts) & -2 | key[starts] & 1
+        sizes = np.diff(np.r_[starts, len(key)])
+        name, low = np.add.reduceat(line, starts), (1 << 32) - 1
+        name = np.where(sizes > FEW, name, np.minimum.reduceat(line, starts) & ~low | name & low)
+        name = name & -2 | key[starts] & 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(name, np.diff(np.r_[starts, len(key)]))), pa.array(line)], ["met", "line"])
+            [pa.array(np.repeat(name, sizes)), pa.array(line)], ["met", "line"])
 
 
 def _kinds(codes: np.ndarray) -> np.ndarray:
@@ -338,7 +344,7 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, least: int = MIN_CHARS
     texts = join_counted(
         _split(docs).select(F.xxhash64("text").alias("line"), "text"), wanted, "line",
         "left_semi", 16).groupBy("line").agg(F.min("text").alias("text"))
-    links = met.join(texts, "line").select("met", "line", "text").repartition("met") \
+    links = met.join(texts, "line").select("met", "line", "text").repartition(F.shiftright("met", 32)) \
         .sortWithinPartitions("met").mapInArrow(partial(_links, edits=edits), "a bigint, b bigint")
     return components(links, "line-links").select(
         F.col("node").alias("line"), F.col("component").alias("class"))
